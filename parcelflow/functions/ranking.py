@@ -8,6 +8,10 @@ profile) does the same for each of its groups.  :func:`ordered_positions` instea
 2. numbers rows inside each partition in one pass (``mapInPandas`` keeps a running counter
    across the Arrow batches of a partition),
 3. turns per-partition row counts (one small number per partition) into offsets.
+
+The numbered rows are checkpointed (reliably, into the session's checkpoint directory) before
+they are counted: range bounds come from sampling, so two evaluations could cut partitions
+differently, and the counts must describe exactly the rows that get the offsets.
 """
 
 from __future__ import annotations
@@ -19,6 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from parcelflow.sources.storage import cut_lineage
+
 
 def _number_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     seen = 0
@@ -41,7 +47,7 @@ def ordered_positions(df: DataFrame, order: list[Column], name: str = "position"
     ranged = df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
     ranged = ranged.withColumn("_part", F.spark_partition_id())
     schema = T.StructType(ranged.schema.fields + [T.StructField("_local", T.LongType(), False)])
-    numbered = ranged.mapInPandas(_number_rows, schema)
+    numbered = cut_lineage(ranged.mapInPandas(_number_rows, schema))
     counts = (numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).collect())
     offsets, running = [], 0
     for row in sorted(counts, key=lambda r: r["_part"]):

@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelflow.functions.derived import RESIDENTIAL_LAND_USE, sale_date
+from parcelflow.plans.sqlparts import (DISTINCT_SALES, RESIDENTIAL_CODES, SALE_DATE,
+                                       lookup_descriptions, lookup_joins)
 from parcelflow.operators.relational import (dedupe_columns, latest_per_key, lookup_join,
                                              unmatched_codes)
 from parcelflow.sources.cache import cached
 from parcelflow.sources.storage import output_path, write_table
 from parcelflow.sources.tables import (LOOKUPS, PROPERTY_COLUMNS, read_lookups, read_properties,
                                        read_sales, read_table)
-
 PROPERTY_NAMES = [name for name, _ in PROPERTY_COLUMNS]
 LOOKUP_DESCRIPTIONS = [desc for _, desc in LOOKUPS.values()]
 ACQUIRED_COLUMNS = PROPERTY_NAMES + ["sale_id", "logerror", "transactiondate"] + LOOKUP_DESCRIPTIONS
@@ -182,3 +183,82 @@ def acquisition_paths(spark: SparkSession, data_dir: str) -> dict[str, str]:
     return {"table": output_path(spark, "acquire_latest_sales", data_dir),
             "cache": output_path(spark, "acquire_cache", data_dir),
             "root": os.path.dirname(output_path(spark, "acquire_latest_sales", data_dir))}
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB statements of what the jobs above return, over views named like the tables.
+
+LATEST_SALE_PER_PARCEL = f"""
+SELECT parcelid, id AS sale_id, sale_date, logerror
+FROM (SELECT *, {SALE_DATE} AS sale_date FROM {DISTINCT_SALES})
+WHERE parcelid IS NOT NULL AND sale_date IS NOT NULL
+QUALIFY sale_date = max(sale_date) OVER (PARTITION BY parcelid)
+"""
+
+LATEST_SALE_DATE_PER_PARCEL = f"""
+SELECT parcelid, max(sale_date) AS latest_sale_date, count(*) AS n_sales
+FROM (SELECT *, {SALE_DATE} AS sale_date FROM {DISTINCT_SALES})
+WHERE parcelid IS NOT NULL AND sale_date IS NOT NULL
+GROUP BY parcelid
+"""
+
+LATEST_2017_SALES_WITH_LOOKUPS = f"""
+WITH latest AS (
+  SELECT * FROM (SELECT *, {SALE_DATE} AS sale_date FROM {DISTINCT_SALES})
+  WHERE parcelid IS NOT NULL AND sale_date IS NOT NULL
+  QUALIFY sale_date = max(sale_date) OVER (PARTITION BY parcelid))
+SELECT p.*, s.id AS sale_id, s.logerror, s.transactiondate, {lookup_descriptions()}
+FROM latest s JOIN properties_2017 p ON p.parcelid = s.parcelid
+{lookup_joins()}
+WHERE (p.latitude IS NOT NULL OR p.longitude IS NOT NULL)
+  AND p.propertylandusetypeid IN ({RESIDENTIAL_CODES}) AND year(s.sale_date) = 2017
+"""
+
+LATEST_SALES_FILTERED_AS_WRITTEN = f"""
+WITH latest AS (
+  SELECT * FROM {DISTINCT_SALES}
+  WHERE parcelid IS NOT NULL AND transactiondate IS NOT NULL
+  QUALIFY transactiondate = max(transactiondate) OVER (PARTITION BY parcelid))
+SELECT p.*, s.id AS sale_id, s.logerror, s.transactiondate, {lookup_descriptions()}
+FROM latest s JOIN properties_2017 p ON p.parcelid = s.parcelid
+{lookup_joins()}
+WHERE p.latitude IS NOT NULL
+   OR (p.longitude IS NOT NULL AND p.propertylandusetypeid IN ({RESIDENTIAL_CODES})
+       AND s.transactiondate LIKE '2017%')
+"""
+
+SALES_WITH_PARCEL_ATTRIBUTES = f"""
+SELECT s.id AS sale_id, s.parcelid, s.transactiondate, s.logerror, p.fips, p.regionidcity,
+       p.bedroomcnt, p.bathroomcnt, p.calculatedfinishedsquarefeet, p.taxvaluedollarcnt,
+       p.yearbuilt
+FROM {DISTINCT_SALES} s JOIN properties_2017 p ON p.parcelid = s.parcelid
+"""
+
+PARCEL_LOOKUP_LABELS = f"""
+SELECT p.parcelid, {", ".join(f"p.{code}, {name}.{desc}" for name, (code, desc) in LOOKUPS.items())}
+FROM properties_2017 p
+{lookup_joins()}
+"""
+
+UNMATCHED_LOOKUP_CODES = "\nUNION ALL\n".join(f"""
+SELECT '{name}' AS lookup, p.{code}::INTEGER AS code, count(*) AS n_parcels
+FROM properties_2017 p
+WHERE p.{code} IS NOT NULL AND p.{code} NOT IN (SELECT {code} FROM {name})
+GROUP BY p.{code}""" for name, (code, _) in LOOKUPS.items())
+
+ORPHAN_SALES = f"""
+SELECT id AS sale_id, parcelid, transactiondate, logerror FROM {DISTINCT_SALES} s
+WHERE NOT EXISTS (SELECT 1 FROM properties_2017 p WHERE p.parcelid = s.parcelid)
+"""
+
+LATEST_ORDERS_PER_CUSTOMER = """
+WITH latest AS (
+  SELECT * FROM orders WHERE o_custkey IS NOT NULL AND o_orderdate IS NOT NULL
+  QUALIFY o_orderdate = max(o_orderdate) OVER (PARTITION BY o_custkey))
+SELECT c.c_custkey, o.o_orderkey, o.o_orderdate, o.o_totalprice, c.c_mktsegment, n.n_name,
+       r.r_name
+FROM latest o JOIN customer c ON c.c_custkey = o.o_custkey
+LEFT JOIN nation n ON n.n_nationkey = c.c_nationkey
+LEFT JOIN region r ON r.r_regionkey = n.n_regionkey
+WHERE c.c_mktsegment IN ('AUTOMOBILE', 'BUILDING', 'HOUSEHOLD') AND year(o.o_orderdate) = 2001
+"""

@@ -3,6 +3,8 @@ analysis table and its CSV export."""
 
 from __future__ import annotations
 
+from parcelflow.plans.acquire import LATEST_2017_SALES_WITH_LOOKUPS
+from parcelflow.plans import sqlparts as q
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -159,3 +161,124 @@ def csv_export_analysis(spark: SparkSession, data_dir: str, folder: str | None =
 
 def sales_with_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return dated_sales(read_sales(spark, data_dir))
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB statements of what the jobs above return, over views named like the tables.
+_COLUMNS = q.PROPERTY_COLUMNS
+
+SPARSE_COLUMN_REPORT = "SELECT column_name, n_present, threshold, n_present >= threshold AS kept " \
+    "FROM (" + "\nUNION ALL\n".join(
+        f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE NOT {q.missing(c, t)}) AS n_present, "
+        f"round_even(0.7 * count(*), 0)::BIGINT AS threshold FROM properties_2017"
+        for c, t in _COLUMNS) + ")"
+
+_KEPT = ", ".join(
+    f"(count(*) FILTER (WHERE NOT {q.missing(c, t)}) >= round_even(0.7 * count(*), 0))::INTEGER "
+    f"AS k_{c}" for c, t in _COLUMNS)
+DENSE_ROWS = f"""
+WITH kept AS (SELECT {_KEPT} FROM properties_2017),
+counted AS (
+  SELECT p.parcelid,
+         ({" + ".join(f"k_{c} * (NOT {q.missing('p.' + c, t)})::INTEGER" for c, t in _COLUMNS)})
+           AS n_present,
+         round_even(0.7 * ({" + ".join(f"k_{c}" for c, _ in _COLUMNS)}), 0) AS threshold
+  FROM properties_2017 p, kept)
+SELECT parcelid, n_present::INTEGER AS n_present FROM counted WHERE n_present >= threshold
+"""
+
+MODE_IMPUTED = "SELECT parcelid, " + ", ".join(
+    f"coalesce({q.present(c)}, (SELECT v FROM (SELECT {q.present(c)} AS v FROM properties_2017) "
+    f"WHERE v IS NOT NULL GROUP BY v ORDER BY count(*) DESC, v LIMIT 1)) AS {c}"
+    for c in MODE_COLUMNS) + " FROM properties_2017"
+
+MEDIAN_IMPUTED = "SELECT parcelid, " + ", ".join(
+    f"coalesce({q.present(c)}, (SELECT quantile_cont({q.present(c)}, 0.5) FROM properties_2017)) "
+    f"AS {c}" for c in MEDIAN_COLUMNS) + " FROM properties_2017"
+
+MEAN_IMPUTED = "SELECT parcelid, " + ", ".join(
+    f"coalesce({q.present(c)}, (SELECT avg({q.present(c)}) FROM properties_2017)) AS {c}"
+    for c in MEDIAN_COLUMNS) + " FROM properties_2017"
+
+
+def _fence_chain() -> str:
+    steps = ["s0 AS (SELECT parcelid, " + ", ".join(f"{q.present(c)} AS {c}" for c in FENCE_COLUMNS)
+             + " FROM properties_2017)"]
+    for i, c in enumerate(FENCE_COLUMNS):
+        steps.append(
+            f"s{i + 1} AS (SELECT s{i}.* FROM s{i}, (SELECT quantile_cont({c}, 0.25) AS q1, "
+            f"quantile_cont({c}, 0.75) AS q3 FROM s{i}) f WHERE {c} >= q1 - 1.5 * (q3 - q1) "
+            f"AND {c} <= q3 + 1.5 * (q3 - q1))")
+    return "WITH " + ",\n".join(steps) + f"\nSELECT parcelid FROM s{len(FENCE_COLUMNS)}"
+
+
+SEQUENTIAL_FENCE_SURVIVORS = _fence_chain()
+
+_FIPS_TEXT = "printf('%.1f', (CASE WHEN isnan(fips) THEN NULL ELSE fips END))"
+COUNTY_LABELS = f"""
+SELECT parcelid, CASE WHEN starts_with({_FIPS_TEXT}, '6') THEN 'California' END AS state,
+       CASE WHEN contains({_FIPS_TEXT}, '059') THEN 'Orange'
+            WHEN contains({_FIPS_TEXT}, '037') THEN 'Los Angeles'
+            WHEN contains({_FIPS_TEXT}, '111') THEN 'Ventura' END AS county
+FROM properties_2017
+"""
+
+_TV, _AREA, _TAX = q.present("taxvaluedollarcnt"), q.present("calculatedfinishedsquarefeet"), \
+    q.present("taxamount")
+PARCEL_DERIVED_MEASURES = f"""
+SELECT parcelid, {_TAX} / NULLIF({_TV}, 0) * 100 AS tax_rate,
+       round_even({_TV} / NULLIF({_AREA}, 0), 2) AS price_per_sqft,
+       2017 - {q.present("yearbuilt")} AS home_age
+FROM properties_2017
+"""
+
+_DIGITS = "replace(replace(transactiondate, ' ', ''), '-', '')"
+_KEY = f"(CASE WHEN regexp_full_match({_DIGITS}, '[0-9]{{8}}') THEN {_DIGITS}::INTEGER END)"
+
+
+def _quadrimester(key: str) -> str:
+    return (f"(CASE WHEN {key} > 20170100 AND {key} <= 20170500 THEN 1 "
+            f"WHEN {key} > 20170500 AND {key} <= 20170900 THEN 2 "
+            f"WHEN {key} > 20170900 AND {key} <= 20171230 THEN 3 END)")
+
+
+SALE_PERIOD = f"""
+SELECT id AS sale_id, {_KEY} AS date_key, {_quadrimester(_KEY)} AS quadrimester
+FROM {q.DISTINCT_SALES}
+"""
+
+ROOM_FLAGS = f"""
+SELECT parcelid, coalesce(b < 4, false)::INTEGER AS three_bed_less,
+       coalesce(b > 3, false)::INTEGER AS four_bed_more,
+       coalesce(t < 3, false)::INTEGER AS twohalf_bath_less,
+       coalesce(t >= 3, false)::INTEGER AS three_bath_more
+FROM (SELECT parcelid, {q.present("bedroomcnt")} AS b, {q.present("bathroomcnt")} AS t
+      FROM properties_2017)
+"""
+
+COMMON_ZIP_PARCELS = """
+SELECT parcelid, regionidzip FROM properties_2017
+QUALIFY count(*) OVER (PARTITION BY regionidzip) >= 3
+"""
+
+ANALYSIS_TABLE = f"""
+WITH acquired AS ({LATEST_2017_SALES_WITH_LOOKUPS}),
+derived AS (
+  SELECT parcelid, sale_id, {q.present("bedroomcnt")} AS num_bedroom,
+         {q.present("bathroomcnt")} AS num_bathroom,
+         {q.present("calculatedfinishedsquarefeet")} AS finished_sqft,
+         {q.present("lotsizesquarefeet")} AS total_lot_sqft,
+         {q.present("latitude")} AS latitude, {q.present("longitude")} AS longitude,
+         {q.present("structuretaxvaluedollarcnt")} AS structure_tax_value,
+         {_TV} AS tax_value, {_TAX} AS tax_amount,
+         {_TAX} / NULLIF({_TV}, 0) * 100 AS tax_rate,
+         round_even({_TV} / NULLIF({_AREA}, 0), 2) AS price_per_sqft,
+         2017 - {q.present("yearbuilt")} AS home_age,
+         {q.present("logerror")} AS log_error, abs({q.present("logerror")}) AS abs_logerr,
+         propertylandusedesc AS home_type, {q.county_case()} AS county,
+         {_quadrimester(_KEY.replace("transactiondate", "trim(transactiondate)"))} AS quadrimester
+  FROM acquired
+  WHERE propertylandusedesc IN ('Single Family Residential',
+                                'Manufactured, Modular, Prefabricated Homes', 'Condominium'))
+SELECT * FROM derived QUALIFY count(*) OVER (PARTITION BY county) >= 3
+"""

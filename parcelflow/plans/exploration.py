@@ -3,6 +3,7 @@ features over parcels and their sales."""
 
 from __future__ import annotations
 
+from parcelflow.plans import sqlparts as q
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -240,3 +241,57 @@ def driver_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
                                             "value double")
     report = corr.unionByName(tests_df)
     return write_table(report, output_path(spark, "driver_analysis", data_dir))
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB statements of what the jobs above return, over views named like the tables.
+_SOLD = f"""(SELECT s.id AS sale_id, s.logerror, abs(s.logerror) AS abs_logerr,
+       2017 - {q.present("p.yearbuilt", "double")} AS home_age, p.*
+     FROM {q.DISTINCT_SALES} s JOIN properties_2017 p ON p.parcelid = s.parcelid
+     WHERE s.logerror IS NOT NULL)"""
+
+
+def _pearson(a: str, b: str) -> str:
+    both = f"{a} IS NOT NULL AND {b} IS NOT NULL"
+    return (f"count(*) FILTER (WHERE {both}) AS n, CASE WHEN count(*) FILTER (WHERE {both}) >= 2 "
+            f"THEN regr_sxy({a}, {b}) / NULLIF(sqrt(regr_sxx({a}, {b}) * regr_syy({a}, {b})), 0) "
+            f"END AS r")
+
+
+CORRELATION_LOWER_TRIANGLE = "\nUNION ALL\n".join(
+    f"SELECT '{a}' AS col_a, '{b}' AS col_b, {_pearson('x', 'y')} "
+    f"FROM (SELECT {q.present(a)} AS x, {q.present(b)} AS y FROM properties_2017)"
+    for i, a in enumerate(MATRIX_COLUMNS) for b in MATRIX_COLUMNS[:i])
+
+TARGET_CORRELATION = "SELECT column_name, n, r, row_number() OVER (ORDER BY r ASC NULLS LAST, " \
+    "column_name)::INTEGER AS position FROM (" + "\nUNION ALL\n".join(
+        f"SELECT '{c}' AS column_name, {_pearson('x', 'y')} FROM (SELECT "
+        f"(CASE WHEN isnan({c}) THEN NULL ELSE {c} END) AS x, abs_logerr AS y FROM {_SOLD})"
+        for c in TARGET_MEASURES) + ")"
+
+BEDROOM_COHORT_MOMENTS = f"""
+SELECT cohort, count(*) AS n, avg(abs_logerr) AS mean_abs, var_samp(abs_logerr) AS var_abs
+FROM (SELECT CASE WHEN bedroomcnt < 4 THEN 'lt4' ELSE 'gt3' END AS cohort, abs_logerr
+      FROM {_SOLD} WHERE bedroomcnt IS NOT NULL AND NOT isnan(bedroomcnt))
+GROUP BY cohort
+"""
+
+
+def _bin(v: str, lo: str, w: str) -> str:
+    b = f"least(greatest(floor(({v} - {lo}) / {w})::INTEGER + 1, 1), 10)"
+    return (f"(CASE WHEN {v} < {lo} + ({b} - 1) * {w} AND {b} > 1 THEN {b} - 1 "
+            f"WHEN {v} >= {lo} + {b} * {w} AND {b} < 10 THEN {b} + 1 ELSE {b} END)")
+
+
+AGE_ERROR_JOINT_BINS = f"""
+WITH pts AS (SELECT home_age AS x, abs_logerr AS y FROM {_SOLD}
+             WHERE home_age IS NOT NULL AND NOT isnan(home_age)),
+rng AS (SELECT CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS xlo,
+               CASE WHEN min(x) = max(x) THEN 1.0 / 10 ELSE (max(x) - min(x)) / 10 END AS xw,
+               CASE WHEN min(y) = max(y) THEN min(y) - 0.5 ELSE min(y) END AS ylo,
+               CASE WHEN min(y) = max(y) THEN 1.0 / 10 ELSE (max(y) - min(y)) / 10 END AS yw
+        FROM pts)
+SELECT x_bin, y_bin, count(*) AS n
+FROM (SELECT {_bin("x", "xlo", "xw")} AS x_bin, {_bin("y", "ylo", "yw")} AS y_bin FROM pts, rng)
+GROUP BY CUBE (x_bin, y_bin)
+"""

@@ -3,6 +3,7 @@ preparation of raw tables into scaled train, validate and test splits."""
 
 from __future__ import annotations
 
+from parcelflow.plans import sqlparts as q
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -102,3 +103,42 @@ def prepare_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(df, output_path(spark, "prepare_splits", data_dir))
 
 
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB statements of what the jobs above return, over views named like the tables.
+SEEDED_SPLIT = """
+WITH h AS (
+  SELECT parcelid, ('0x' || substr(md5('123:' || parcelid::VARCHAR), 1, 15))::BIGINT AS h
+  FROM properties_2017),
+sized AS (SELECT count(*) AS n, ceil(0.2 * count(*)) AS n_test FROM h),
+cuts AS (SELECT n_test, n_test + ceil(0.3 * (n - n_test)) AS n_first FROM sized),
+ranked AS (SELECT parcelid, row_number() OVER (ORDER BY h, parcelid::VARCHAR) - 1 AS pos FROM h)
+SELECT parcelid, CASE WHEN pos < n_test THEN 'test' WHEN pos < n_first THEN 'validate'
+                      ELSE 'train' END AS split
+FROM ranked, cuts
+"""
+
+_SCALED = ", ".join(
+    f"({q.present(c)} - lo_{c}) / CASE WHEN hi_{c} = lo_{c} THEN 1 ELSE hi_{c} - lo_{c} END AS {c}"
+    for c in SCALED_COLUMNS)
+_RANGES = ", ".join(f"min({q.present(c)}) AS lo_{c}, max({q.present(c)}) AS hi_{c}"
+                    for c in SCALED_COLUMNS)
+MINMAX_SCALED = f"""
+SELECT parcelid, {q.split_case()} AS split, {_SCALED}
+FROM properties_2017,
+     (SELECT {_RANGES} FROM properties_2017 WHERE {q.split_case()} = 'train') r
+"""
+
+FIPS_INDICATORS = """
+SELECT parcelid, coalesce(fips = 6059, false)::INTEGER AS fips_6059,
+       coalesce(fips = 6111, false)::INTEGER AS fips_6111
+FROM properties_2017
+"""
+
+ROOM_POLYNOMIAL_TERMS = f"""
+SELECT parcelid, 1.0 AS p_1, a AS p_a, b AS p_b, c AS p_c, a * a AS p_aa, a * b AS p_ab,
+       a * c AS p_ac, b * b AS p_bb, b * c AS p_bc, c * c AS p_cc
+FROM (SELECT parcelid, {q.present("bedroomcnt")} AS a, {q.present("bathroomcnt")} AS b,
+             {q.present("roomcnt")} AS c FROM properties_2017)
+"""

@@ -9,6 +9,7 @@ parcel's sales all fall in the same split.
 
 from __future__ import annotations
 
+from parcelflow.plans import sqlparts as q
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,16 +66,18 @@ def _train(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("split") == "train")
 
 
-def fit_candidate(rows: DataFrame, name: str) -> LinearModel:
+def fit_candidate(rows: DataFrame, name: str, features: list[str] = FEATURES,
+                  label: str = LABEL, ridge: float = 0.0) -> LinearModel:
+    """Fit one candidate on the train rows: 'linear', 'lasso', 'poly2' or 'poly3'."""
     train = _train(rows)
     if name == "linear":
-        return fit_least_squares(train, FEATURES, LABEL, name="linear")
+        return fit_least_squares(train, features, label, name="linear", ridge=ridge)
     if name == "lasso":
-        return fit_lasso(train, FEATURES, LABEL, LASSO_ALPHA)[0]
+        return fit_lasso(train, features, label, LASSO_ALPHA)[0]
     if name in ("poly2", "poly3"):
-        scaler = MinMaxScaler.fit(train, FEATURES)
-        return fit_least_squares(train, FEATURES, LABEL, degree=int(name[-1]), scaler=scaler,
-                                 name=name)
+        scaler = MinMaxScaler.fit(train, features)
+        return fit_least_squares(train, features, label, degree=int(name[-1]), scaler=scaler,
+                                 name=name, ridge=ridge)
     raise ValueError(name)
 
 
@@ -118,19 +121,21 @@ def polynomial_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def _compare(rows: DataFrame, splits: list[str]) -> tuple[DataFrame, dict[str, LinearModel]]:
-    base = MeanBaseline.fit(_train(rows), LABEL)
+def _compare(rows: DataFrame, splits: list[str], features: list[str] = FEATURES,
+             label: str = LABEL, ridge: float = 0.0
+             ) -> tuple[DataFrame, dict[str, LinearModel]]:
+    base = MeanBaseline.fit(_train(rows), label)
     scored = rows.withColumn("pred_baseline", base.prediction())
     models = {}
     for name in CANDIDATES:
-        models[name] = fit_candidate(rows, name)
+        models[name] = fit_candidate(rows, name, features, label, ridge)
         scored = models[name].transform(scored, name=f"pred_{name}")
     scored = scored.where(F.col("split").isin(splits))
     # One aggregate scores every model on every split.
     names = ["baseline", *CANDIDATES]
     agg = scored.groupBy("split").agg(
         F.count(F.lit(1)).alias("n"),
-        *[F.sqrt(F.avg((F.col(f"pred_{m}") - F.col(LABEL)) ** 2)).alias(m) for m in names])
+        *[F.sqrt(F.avg((F.col(f"pred_{m}") - F.col(label)) ** 2)).alias(m) for m in names])
     long = agg.select("split", "n", F.explode(F.array(*[
         F.struct(F.lit(m).alias("model"), F.col(m).alias("rmse")) for m in names])).alias("_m"))
     return long.select("_m.model", "split", "n", "_m.rmse"), models
@@ -184,3 +189,93 @@ def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.col(f"mean_{LABEL}").alias("mean_actual"),
                         F.col("mean_predicted"),
                         F.lit(base.mean).cast("double").alias("baseline"))
+
+
+# Model report: six scaled measures, four room flags and indicators of sale period and of the
+# age / tax-rate cluster, predicting the signed log error of the prepared analysis rows.
+REPORT_SCALED = ["home_age", "structure_tax_value", "longitude", "tax_amount", "tax_value",
+                 "price_per_sqft"]
+REPORT_FLAGS = ["three_bed_less", "four_bed_more", "twohalf_bath_less", "three_bath_more"]
+REPORT_LABEL = "log_error"
+# Complementary flags make the design singular; a negligible ridge keeps the solve direct.
+REPORT_RIDGE = 1e-9
+
+
+def report_rows(prepared: DataFrame) -> DataFrame:
+    """Prepared splits to the report's model matrix (rows with any missing input dropped)."""
+    from parcelflow.operators.features import OneHot
+    from parcelflow.plans.exploration import KMEANS_SEED
+    from parcelflow.operators.cluster import fit_kmeans
+
+    rows = prepared.withColumns({
+        "three_bed_less": derived.flag(F.col("num_bedroom") < 4),
+        "four_bed_more": derived.flag(F.col("num_bedroom") > 3),
+        "twohalf_bath_less": derived.flag(F.col("num_bathroom") < 3),
+        "three_bath_more": derived.flag(F.col("num_bathroom") >= 3),
+    })
+    train = rows.where(F.col("split") == "train")
+    clustering = fit_kmeans(train.where(F.col("home_age").isNotNull()
+                                        & F.col("tax_rate").isNotNull()),
+                            ["home_age", "tax_rate"], 4, seed=KMEANS_SEED)
+    rows = clustering.transform(rows, "age_tr_cluster")
+    train = rows.where(F.col("split") == "train")
+    period = OneHot.fit(train, "quadrimester")
+    cluster = OneHot.fit(train, "age_tr_cluster")
+    rows = cluster.transform(period.transform(rows))
+    features = [f"{c}_scaled" for c in REPORT_SCALED] + REPORT_FLAGS + period.names() + \
+        cluster.names()
+    cond = F.col(REPORT_LABEL).isNotNull()
+    for f in features:
+        cond = cond & F.col(f).isNotNull()
+    return rows.where(cond).select("parcelid", "sale_id", "split", REPORT_LABEL, *features), \
+        features
+
+
+def model_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Baseline and four regressions on the prepared splits; the candidate with the lowest
+    validate RMSE is also scored on test.  Rows: (model, split, n, rmse, chosen)."""
+    from parcelflow.plans.features import prepared_splits
+    from parcelflow.sources.tables import read_lookups
+
+    prepared = prepared_splits(read_properties(spark, data_dir), read_sales(spark, data_dir),
+                               read_lookups(spark, data_dir))
+    prepared = write_table(prepared, output_path(spark, "model_report", data_dir, "prepared"))
+    rows, features = report_rows(prepared)
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    table, models = _compare(rows, ["train", "validate"], features, REPORT_LABEL, REPORT_RIDGE)
+    scores = {r["model"]: r["rmse"] for r in table.where(F.col("split") == "validate").collect()}
+    winner = min(CANDIDATES, key=lambda m: (scores.get(m) if scores.get(m) is not None
+                                            else float("inf"), CANDIDATES.index(m)))
+    test = rmse_by_split(models[winner].transform(rows.where(F.col("split") == "test")),
+                         REPORT_LABEL, "prediction").select(
+        F.lit(winner).alias("model"), "split", "n", "rmse")
+    report = table.unionByName(test).withColumn("chosen", F.col("model") == F.lit(winner))
+    return write_table(report, output_path(spark, "model_report", data_dir, "report"))
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB statements of what the jobs above return, over views named like the tables.
+MODEL_ROWS = f"""(
+  SELECT s.id AS sale_id, s.parcelid, s.logerror, {q.split_case("s.parcelid")} AS split
+  FROM {q.DISTINCT_SALES} s JOIN properties_2017 p ON p.parcelid = s.parcelid
+  WHERE s.logerror IS NOT NULL AND year({q.SALE_DATE.replace("transactiondate", "s.transactiondate")}) = 2017
+    AND isfinite(2017 - p.yearbuilt) AND isfinite(p.structuretaxvaluedollarcnt)
+    AND isfinite(p.taxamount) AND isfinite(p.taxvaluedollarcnt) AND isfinite(p.longitude)
+    AND isfinite(p.taxvaluedollarcnt / NULLIF(p.calculatedfinishedsquarefeet, 0)))"""
+
+MEAN_BASELINE_SCORES = f"""
+WITH m AS {MODEL_ROWS},
+b AS (SELECT avg(logerror) AS baseline FROM m WHERE split = 'train')
+SELECT split, count(*) AS n, any_value(baseline) AS baseline,
+       sqrt(avg((baseline - logerror) * (baseline - logerror))) AS rmse
+FROM m, b GROUP BY split
+"""
+
+# At penalty 1 on unit-norm features every lasso weight is zero, so it predicts the train mean.
+LASSO_AT_FULL_PENALTY = f"""
+WITH m AS {MODEL_ROWS},
+b AS (SELECT avg(logerror) AS baseline FROM m WHERE split = 'train')
+SELECT split, count(*) AS n, sqrt(avg((baseline - logerror) * (baseline - logerror))) AS rmse,
+       0 AS n_nonzero
+FROM m, b GROUP BY split
+"""

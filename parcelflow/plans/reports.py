@@ -12,6 +12,7 @@ from parcelflow.operators.profile import duplicate_summary
 from parcelflow.operators.relational import lookup_join
 from parcelflow.plans.acquire import dated_sales, distinct_sales
 from parcelflow.sources.tables import read_properties, read_sales, read_table
+from parcelflow.plans.sqlparts import DISTINCT_SALES, SALE_DATE, county_case
 
 
 def duplicate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,3 +79,43 @@ def city_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
                              F.col("q0").alias("median_value"))
     joined = counts.join(medians, counts["regionidcity"].eqNullSafe(medians["_city"]), "left")
     return joined.select("regionidcity", "n_parcels", "n_valued", "median_value", "mean_value")
+
+
+# --------------------------------------------------------------------------- reference SQL
+
+DUPLICATE_SALE_SUMMARY = f"""
+SELECT n_rows, n_distinct, n_rows - n_distinct AS extra_copies,
+       n_rows > n_distinct AS has_duplicates
+FROM (SELECT (SELECT count(*) FROM predictions_2017) AS n_rows,
+             (SELECT count(*) FROM {DISTINCT_SALES}) AS n_distinct)
+"""
+
+DISTINCT_SALE_ROWS = f"SELECT * FROM {DISTINCT_SALES}"
+
+SALES_BY_COUNTY_MONTH = f"""
+SELECT {county_case('p.fips')} AS county, date_trunc('month', s.sale_date)::DATE AS month,
+       count(*) AS n_sales, avg(s.logerror) AS mean_logerror,
+       avg(abs(s.logerror)) AS mean_abs_logerror
+FROM (SELECT *, {SALE_DATE} AS sale_date FROM {DISTINCT_SALES}) s
+JOIN properties_2017 p ON p.parcelid = s.parcelid
+WHERE s.sale_date IS NOT NULL
+GROUP BY ALL
+"""
+
+LOGERROR_BY_LAND_USE = f"""
+SELECT l.propertylandusedesc, count(*) AS n_sales, avg(s.logerror) AS mean_logerror,
+       stddev_samp(s.logerror) AS sd_logerror, avg(abs(s.logerror)) AS mean_abs_logerror
+FROM {DISTINCT_SALES} s JOIN properties_2017 p ON p.parcelid = s.parcelid
+LEFT JOIN propertylandusetype l ON l.propertylandusetypeid = p.propertylandusetypeid
+WHERE s.logerror IS NOT NULL
+GROUP BY l.propertylandusedesc
+"""
+
+CITY_VALUE_PROFILE = """
+SELECT regionidcity, count(*) AS n_parcels, count(v) AS n_valued,
+       quantile_cont(v, 0.5) AS median_value, avg(v) AS mean_value
+FROM (SELECT regionidcity,
+             CASE WHEN isnan(taxvaluedollarcnt) THEN NULL ELSE taxvaluedollarcnt END AS v
+      FROM properties_2017)
+GROUP BY regionidcity
+"""

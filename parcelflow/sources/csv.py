@@ -1,9 +1,9 @@
-"""Lossless CSV folders: header line, declared types on read, text kept byte for byte.
+r"""Lossless CSV folders: header line, declared types on read, text kept byte for byte.
 
-Spark's CSV defaults trim surrounding spaces on write and use a backslash escape; both lose
-information.  These options keep spaces, double embedded quotes (RFC 4180), write NULL as an
-empty field and an empty string as ``""``, and read multi-line fields.  Doubles are written with
-Java's shortest round-trip form, so they read back to the same bits; NaN reads back as NaN.
+Spark's CSV defaults trim surrounding spaces on write, use a backslash escape and read both an
+empty field and ``""`` as NULL; all three lose information.  These options keep spaces, double
+embedded quotes (RFC 4180), write NULL as ``\N`` and an empty string as ``""``, and read
+multi-line fields.  Doubles are written with Java's shortest round-trip form, so they read back to the same bits; NaN reads back as NaN.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ CSV_OPTIONS = {
     "quote": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
+    "nullValue": "\\N",
     "emptyValue": '""',
     "nanValue": "NaN",
     "encoding": "UTF-8",

@@ -103,10 +103,14 @@ ORDER_TABLES: dict[str, list[tuple[str, str]]] = {
 }
 
 
+# Type names used above; resolved without a JVM so the module imports inside Python workers.
+_TYPES = {"bigint": T.LongType(), "int": T.IntegerType(), "double": T.DoubleType(),
+          "string": T.StringType(), "timestamp_ntz": T.TimestampNTZType(),
+          "date": T.DateType()}
+
+
 def _struct(columns: list[tuple[str, str]]) -> T.StructType:
-    return T.StructType(
-        [T.StructField(name, T._parse_datatype_string(dtype), True) for name, dtype in columns]
-    )
+    return T.StructType([T.StructField(name, _TYPES[dtype], True) for name, dtype in columns])
 
 
 SCHEMAS: dict[str, T.StructType] = {
