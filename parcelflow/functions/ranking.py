@@ -16,15 +16,22 @@ differently, and the counts must describe exactly the rows that get the offsets.
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parcelflow.sources.storage import cut_lineage
 
+# Functions of this module run inside Python workers; pickle them by value so executors do not
+# need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _number_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     seen = 0

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import time
 import uuid
 from urllib.parse import urlparse
 
@@ -58,17 +59,47 @@ def fresh_path(spark: SparkSession, job: str, data_dir: str) -> str:
 
 
 def write_table(df: DataFrame, path: str, *, partitions: int | None = None) -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` (replacing it) and return the table read back.
+    """Publish ``df`` as a new Parquet version of the table at ``path``; return it read back.
 
     Reading back cuts the lineage: downstream jobs start from the written files instead of
     re-running the plan that produced them.
     """
+    version = f"version={int(time.time() * 1000):014d}-{uuid.uuid4().hex[:8]}"
+    target = os.path.join(path, version)
     out = df if partitions is None else df.repartition(partitions)
-    out.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    out.write.mode("errorifexists").parquet(target)
+    return df.sparkSession.read.schema(df.schema).parquet(target)
+
+
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    """Folder of the newest complete version of the table at ``path`` (None if there is none)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(conf)
+    if not fs.exists(root):
+        return None
+    names = sorted((st.getPath().getName() for st in fs.listStatus(root)
+                    if st.getPath().getName().startswith("version=")), reverse=True)
+    for name in names:
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{name}/_SUCCESS")):
+            return f"{path.rstrip('/')}/{name}"
+    return None
+
+
+def read_latest(spark: SparkSession, path: str) -> DataFrame:
+    """The table at ``path``: its newest complete version."""
+    folder = latest_version(spark, path)
+    if folder is None:
+        raise FileNotFoundError(f"no complete version under {path}")
+    return spark.read.parquet(folder)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint into the session's checkpoint directory (survives executor loss)."""
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise ``df`` as Parquet in a fresh folder under the shared work root and return it
+    read back: a reliable checkpoint (it survives executor loss) that keeps the columnar
+    format, unlike ``DataFrame.checkpoint``'s serialized rows."""
+    spark = df.sparkSession
+    path = os.path.join(work_root(spark), "parcelflow", "_materialised", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

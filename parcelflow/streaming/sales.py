@@ -19,10 +19,13 @@ newest version of each key.
 
 from __future__ import annotations
 
+import sys
+
 import json
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +36,10 @@ from parcelflow.operators.relational import latest_per_key
 from parcelflow.plans.ingest import checked_sales, rejected_sales, valid_sales
 from parcelflow.sources.tables import SCHEMAS
 
+# Functions of this module run inside Python workers; pickle them by value so executors do not
+# need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 SALES_FILE = "predictions_2017.parquet"
 LATEST_SCHEMA = "parcelid bigint, sale_id bigint, sale_date date, logerror double"
 
