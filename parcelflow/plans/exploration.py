@@ -206,15 +206,13 @@ def _sales_with_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_cohort_ttest(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each clustering and cluster: Welch test of absolute log error of its sales (train
     parcels) against the sales of the other clusters; rejects when the cluster's mean error is
-    larger at 95% confidence."""
+    larger at 95% confidence.  One grouped aggregate per clustering gives every test."""
     sold = _sales_with_clusters(spark, data_dir).where(F.col("split") == "train").persist()
     rows = []
-    for name, (_, _, k) in CLUSTERINGS.items():
-        for c in range(k):
-            label = F.col(name)
-            res = stats.ttest(sold, "abs_logerr", label == c, label.isNotNull() & (label != c),
-                              equal_var=False, alpha=ALPHA, rule="two_sided_positive")
-            rows.append((name, c) + res.as_row())
+    for name in CLUSTERINGS:
+        tests = stats.one_vs_rest_tests(sold, "abs_logerr", F.col(name), alpha=ALPHA)
+        rows += [(name, int(c)) + tests[c].as_row() for c in sorted(tests)]
+    sold.unpersist()
     return spark.createDataFrame(rows, "clustering string, cluster int, " + stats.TTEST_SCHEMA)
 
 
