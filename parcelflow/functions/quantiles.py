@@ -296,6 +296,16 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float], *,
     """
     if not columns:
         return {}
+    if max_rows is not None and max_rows <= buffer_limit:
+        # Every column holds at most max_rows values: one wide exact aggregate, no reshaping.
+        exprs = []
+        for c in columns:
+            val = F.col(c).cast("double")
+            present = F.when(val.isNotNull() & ~F.isnan(val), val)
+            exprs.append(F.percentile(present, [float(p) for p in probs]).alias(c))
+        row = df.agg(*exprs).first()
+        return {c: (list(row[c]) if row[c] is not None else [None] * len(probs))
+                for c in columns}
     long = unpivot_present(df, columns)
     res = grouped_exact_quantiles(long, ["column_name"], "value", probs, accuracy=accuracy,
                                   collect_limit=collect_limit, max_group_size=max_rows,

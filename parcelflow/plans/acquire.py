@@ -27,8 +27,10 @@ ACQUIRED_COLUMNS = PROPERTY_NAMES + ["sale_id", "logerror", "transactiondate"] +
 
 
 def distinct_sales(sales: DataFrame) -> DataFrame:
-    """One row per sale ``id``; repeated records are exact copies, so any copy will do."""
-    return sales.dropDuplicates(["id"])
+    """One row per sale ``id``.  Repeated records are exact copies, so de-duplicating whole
+    rows gives one row per id; it plans as a hash aggregate on all columns (partially
+    aggregated, spread by the whole row, so no key can concentrate in one task)."""
+    return sales.distinct()
 
 
 def dated_sales(sales: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from parcelflow.plans.acquire import build_latest_sales
 from parcelflow.plans.cleaning import (ANALYSIS_COLUMNS, MEDIAN_COLUMNS, MODE_COLUMNS,
                                        SPARSE_PROPORTION, analysis_table)
 from parcelflow.plans.profiling import FENCE_COLUMNS
-from parcelflow.sources.storage import output_path, write_table
+from parcelflow.sources.storage import cut_lineage, output_path, write_table
 from parcelflow.sources.tables import read_lookups, read_properties, read_sales
 
 SPLIT_SEED = 123
@@ -73,7 +73,8 @@ def prepared_splits(parcels: DataFrame, sales: DataFrame, lookups: dict[str, Dat
     columns; fill mode and median columns; trim 1.5-IQR outliers column by column; derive the
     analysis table; split 56/24/20 at random with exact sizes; scale on train.
     """
-    acquired = build_latest_sales(parcels, sales, lookups)
+    # Every fit below reads these rows; materialise them once instead of re-running the joins.
+    acquired = cut_lineage(build_latest_sales(parcels, sales, lookups))
     rows, kept = clean.drop_sparse_rows(acquired, SPARSE_PROPORTION, SPARSE_PROPORTION)
     keep = set(kept) | {"parcelid", "sale_id", "transactiondate", "logerror",
                         "propertylandusedesc", "fips", "yearbuilt"}

@@ -163,7 +163,7 @@ def read_latest_table(spark: SparkSession, output: str) -> DataFrame:
 
 def dated_distinct(sales: DataFrame) -> DataFrame:
     """Records with a real sale date, one per id, as (parcelid, sale_id, sale_date, logerror)."""
-    dated = sales.dropDuplicates(["id"]).withColumn("sale_date", sale_date("transactiondate"))
+    dated = sales.distinct().withColumn("sale_date", sale_date("transactiondate"))
     return dated.where(F.col("sale_date").isNotNull() & F.col("parcelid").isNotNull()).select(
         "parcelid", F.col("id").alias("sale_id"), "sale_date", "logerror")
 
@@ -177,7 +177,7 @@ def merge_latest(existing: DataFrame, batch: DataFrame) -> DataFrame:
     touched = batch.select("parcelid").distinct()
     untouched = existing.join(touched, "parcelid", "left_anti")
     candidates = existing.join(touched, "parcelid", "left_semi").unionByName(batch)
-    candidates = candidates.dropDuplicates(["parcelid", "sale_id"])
+    candidates = candidates.distinct()
     return untouched.unionByName(latest_per_key(candidates, "parcelid", "sale_date"))
 
 
