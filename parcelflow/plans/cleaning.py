@@ -282,3 +282,10 @@ derived AS (
                                 'Manufactured, Modular, Prefabricated Homes', 'Condominium'))
 SELECT * FROM derived QUALIFY count(*) OVER (PARTITION BY county) >= 3
 """
+
+ERROR_BY_PERIOD_AND_HOME_TYPE = f"""
+SELECT quadrimester, home_type, count(*) AS n_sales, avg(log_error) AS mean_logerror,
+       avg(abs_logerr) AS mean_abs_logerror
+FROM ({ANALYSIS_TABLE})
+GROUP BY quadrimester, home_type
+"""

@@ -81,6 +81,64 @@ def city_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.select("regionidcity", "n_parcels", "n_valued", "median_value", "mean_value")
 
 
+def _sales_with_parcel(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Distinct sale records with a log error whose parcel exists, with parcel columns."""
+    sales = distinct_sales(read_sales(spark, data_dir)).where(F.col("logerror").isNotNull())
+    parcels = _known_parcels(spark, data_dir, *columns)
+    return sales.join(parcels, sales["parcelid"] == parcels["_pid"], "inner").drop("_pid")
+
+
+# Absolute log error above which a valuation counts as a large miss.
+LARGE_MISS = 0.1
+
+
+def zip_error_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ZIP code (NULL is a group): sales, mean and exact median absolute log error, and the
+    share of sales whose absolute error exceeds 0.1 - where the valuation misses most."""
+    sold = _sales_with_parcel(spark, data_dir, "regionidzip").withColumn(
+        "abs_err", F.abs("logerror"))
+    stats = sold.groupBy("regionidzip").agg(
+        F.count(F.lit(1)).alias("n_sales"), F.avg("abs_err").alias("mean_abs_logerror"),
+        F.avg(F.when(F.col("abs_err") > LARGE_MISS, 1.0).otherwise(0.0)).alias(
+            "share_large_miss"))
+    medians = grouped_exact_quantiles(sold.where(~F.isnan("abs_err")), ["regionidzip"],
+                                      "abs_err", [0.5])
+    medians = medians.select(F.col("regionidzip").alias("_zip"),
+                             F.col("q0").alias("median_abs_logerror"))
+    joined = stats.join(medians, stats["regionidzip"].eqNullSafe(medians["_zip"]), "left")
+    return joined.select("regionidzip", "n_sales", "mean_abs_logerror", "median_abs_logerror",
+                         "share_large_miss")
+
+
+DECILES = [i / 10 for i in range(1, 10)]
+
+
+def county_error_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact deciles of the signed log error per county (unknown FIPS form a NULL group).
+
+    One county holds most parcels; the deciles are computed without gathering any county's
+    errors into one buffer.
+    """
+    sold = _sales_with_parcel(spark, data_dir, "fips").withColumn(
+        "county", county_from_fips("fips"))
+    sold = sold.where(~F.isnan("logerror"))
+    q = grouped_exact_quantiles(sold, ["county"], "logerror", DECILES)
+    return q.select("county", F.col("n").alias("n_sales"),
+                    *[F.col(f"q{i}").alias(f"p{int(round(p * 100))}")
+                      for i, p in enumerate(DECILES)])
+
+
+def error_by_period_and_home_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales, mean signed and mean absolute log error of the analysis table per four-month
+    sale period and home type."""
+    from parcelflow.plans.cleaning import build_analysis_table
+
+    table = build_analysis_table(spark, data_dir)
+    return table.groupBy("quadrimester", "home_type").agg(
+        F.count(F.lit(1)).alias("n_sales"), F.avg("log_error").alias("mean_logerror"),
+        F.avg("abs_logerr").alias("mean_abs_logerror"))
+
+
 # --------------------------------------------------------------------------- reference SQL
 
 DUPLICATE_SALE_SUMMARY = f"""
@@ -119,3 +177,20 @@ FROM (SELECT regionidcity,
       FROM properties_2017)
 GROUP BY regionidcity
 """
+
+ZIP_ERROR_PROFILE = f"""
+SELECT p.regionidzip, count(*) AS n_sales, avg(abs(s.logerror)) AS mean_abs_logerror,
+       quantile_cont(abs(s.logerror), 0.5) AS median_abs_logerror,
+       avg(CASE WHEN abs(s.logerror) > 0.1 THEN 1.0 ELSE 0.0 END) AS share_large_miss
+FROM {DISTINCT_SALES} s JOIN properties_2017 p ON p.parcelid = s.parcelid
+WHERE s.logerror IS NOT NULL
+GROUP BY p.regionidzip
+"""
+
+COUNTY_ERROR_DECILES = f"""
+SELECT {county_case('p.fips')} AS county, count(*) AS n_sales,
+       """ + ", ".join(f"quantile_cont(s.logerror, {i / 10}) AS p{i * 10}" for i in range(1, 10)) + f"""
+FROM {DISTINCT_SALES} s JOIN properties_2017 p ON p.parcelid = s.parcelid
+WHERE s.logerror IS NOT NULL AND NOT isnan(s.logerror)
+GROUP BY 1
+"""

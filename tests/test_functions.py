@@ -95,3 +95,20 @@ def test_t_distribution_tails():
     assert math.isclose(t_two_sided_p(-1.897367, 8.0), 0.094350, abs_tol=2e-6)
     assert math.isclose(t_one_sided_p(-1.897367, 8.0, "less"), 0.094350 / 2, abs_tol=2e-6)
     assert t_two_sided_p(0.0, 10.0) == pytest.approx(1.0)
+
+
+def test_bracketing_path_matches_single_buffer_on_real_groups(spark, data_dir):
+    import os
+    from parcelflow.sources.tables import read_properties
+    parcels = read_properties(spark, os.path.join(data_dir, "odd"))
+    values = parcels.select("regionidcity", F.col("taxvaluedollarcnt").alias("v")).where(
+        F.col("v").isNotNull() & ~F.isnan("v"))
+    probs = [0.1, 0.5, 0.9]
+    exact = {r["regionidcity"]: [r[f"q{i}"] for i in range(3)] for r in
+             grouped_exact_quantiles(values, ["regionidcity"], "v", probs).collect()}
+    bracketed = {r["regionidcity"]: [r[f"q{i}"] for i in range(3)] for r in
+                 grouped_exact_quantiles(values, ["regionidcity"], "v", probs, buffer_limit=0,
+                                         collect_limit=50, accuracy=500).collect()}
+    assert exact.keys() == bracketed.keys()
+    for key in exact:
+        assert np.allclose(exact[key], bracketed[key]), key
