@@ -216,28 +216,51 @@ def cluster_cohort_ttest(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "clustering string, cluster int, " + stats.TTEST_SCHEMA)
 
 
+# The three cohort tests: name -> (sample 1, sample 2, equal variances, rejection rule).
+def _cohort_tests() -> dict:
+    bed = F.when(~F.isnan("bedroomcnt"), F.col("bedroomcnt"))
+    bath = F.when(~F.isnan("bathroomcnt"), F.col("bathroomcnt"))
+    return {
+        "county_welch_ttest": (F.col("fips") == 6037, F.col("fips").isin(6059, 6111), False,
+                               "two_sided_positive"),
+        "bedroom_ttest": (bed < 4, bed > 3, True, "half_p_positive"),
+        "bathroom_ttest": (bath < 3, bath > 2.5, True, "half_p_positive"),
+    }
+
+
 def driver_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exploration on the train split in one long report: correlations with absolute log
-    error, the cohort tests and the one-vs-rest cluster tests, as (section, item, statistic,
-    value) rows, written as a table."""
-    corr = target_correlation(spark, data_dir).select(
-        F.lit("target_correlation").alias("section"), F.col("column_name").alias("item"),
-        F.lit("r").alias("statistic"), F.col("r").alias("value"))
-    tests = []
-    for section, fn in (("county_welch_ttest", county_welch_ttest),
-                        ("bedroom_ttest", bedroom_ttest), ("bathroom_ttest", bathroom_ttest)):
-        row = fn(spark, data_dir).first()
-        for stat in ("t", "df", "p_value"):
-            tests.append((section, "all", stat, row[stat]))
-        tests.append((section, "all", "reject", None if row["reject"] is None
-                      else float(row["reject"])))
-    for row in cluster_cohort_ttest(spark, data_dir).collect():
-        item = f"{row['clustering']}={row['cluster']}"
-        for stat in ("t", "p_value"):
-            tests.append(("cluster_ttest", item, stat, row[stat]))
-    tests_df = spark.createDataFrame(tests, "section string, item string, statistic string, "
-                                            "value double")
-    report = corr.unionByName(tests_df)
+    """The exploration of the train split in one report, written as a table.
+
+    Train sales (parcel-digit split) with their parcels and three cluster features are built
+    once; one aggregate ranks the measures by correlation with absolute log error, one gives
+    the three cohort tests, and one grouped aggregate per clustering gives its one-vs-rest
+    tests.  Rows: (section, item, statistic, value).
+    """
+    features = cluster_features(spark, data_dir).withColumnRenamed("parcelid", "_cpid") \
+        .drop("split")
+    sold = sold_parcels(spark, data_dir).where(parcel_mod_split() == "train")
+    sold = sold.join(features, sold["parcelid"] == features["_cpid"], "left").persist()
+    rows = []
+    for r in stats.target_correlations(sold, TARGET_MEASURES, "abs_logerr").collect():
+        rows += [("target_correlation", r["column_name"], "r", r["r"]),
+                 ("target_correlation", r["column_name"], "position", float(r["position"]))]
+    tests = _cohort_tests()
+    moments = stats.many_two_sample_moments(
+        sold, "abs_logerr", {name: (a, b) for name, (a, b, _, _) in tests.items()})
+    for name, (_, _, equal_var, rule) in tests.items():
+        res = stats.tests_from_moments(moments[name], equal_var=equal_var, alpha=ALPHA, rule=rule)
+        rows += [(name, "all", "t", res.t), (name, "all", "df", res.df),
+                 (name, "all", "p_value", res.p_value),
+                 (name, "all", "reject", None if res.reject is None else float(res.reject))]
+    for name in CLUSTERINGS:
+        for level, res in sorted(stats.one_vs_rest_tests(sold, "abs_logerr", F.col(name),
+                                                         alpha=ALPHA).items()):
+            item = f"{name}={level}"
+            rows += [("cluster_ttest", item, "t", res.t), ("cluster_ttest", item, "p_value",
+                                                              res.p_value)]
+    sold.unpersist()
+    report = spark.createDataFrame(rows, "section string, item string, statistic string, "
+                                         "value double")
     return write_table(report, output_path(spark, "driver_analysis", data_dir))
 
 
