@@ -22,8 +22,8 @@ def latest_per_key(df: DataFrame, key: str, order: str) -> DataFrame:
     single window partition.
     """
     dated = df.where(F.col(key).isNotNull() & F.col(order).isNotNull())
-    latest = dated.groupBy(key).agg(F.max(order).alias("_latest"))
-    cond = (dated[key] == latest[key]) & (dated[order] == latest["_latest"])
+    latest = dated.groupBy(F.col(key).alias("_latest_key")).agg(F.max(order).alias("_latest"))
+    cond = (F.col(key) == F.col("_latest_key")) & (F.col(order) == F.col("_latest"))
     return dated.join(latest, cond, "left_semi")
 
 
