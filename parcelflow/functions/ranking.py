@@ -4,43 +4,25 @@
 and a window partitioned by a low-cardinality column (such as the column name of a long-form
 profile) does the same for each of its groups.  :func:`ordered_positions` instead
 
-1. range-partitions the rows on the ordering keys (a distributed sort),
-2. numbers rows inside each partition in one pass (``mapInPandas`` keeps a running counter
-   across the Arrow batches of a partition),
+1. range-partitions the rows on the ordering keys and sorts inside each partition (a
+   distributed sort),
+2. numbers rows inside each partition with ``monotonically_increasing_id``, whose upper bits
+   are the partition index and lower 33 bits the row's place in the partition,
 3. turns per-partition row counts (one small number per partition) into offsets.
 
-The numbered rows are checkpointed (reliably, into the session's checkpoint directory) before
-they are counted: range bounds come from sampling, so two evaluations could cut partitions
-differently, and the counts must describe exactly the rows that get the offsets.
+The numbered rows are materialised in the shared work root before they are counted: range
+bounds come from sampling, so two evaluations could cut partitions differently, and the counts
+must describe exactly the rows that get the offsets.
 """
 
 from __future__ import annotations
 
-import sys
-
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from parcelflow.sources.storage import cut_lineage
 
-# Functions of this module run inside Python workers; pickle them by value so executors do not
-# need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def _number_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    seen = 0
-    for batch in batches:
-        n = len(batch)
-        batch = batch.copy()
-        batch["_local"] = range(seen, seen + n)
-        seen += n
-        yield batch
+_ROW_BITS = 33
 
 
 def ordered_positions(df: DataFrame, order: list[Column], name: str = "position",
@@ -52,10 +34,12 @@ def ordered_positions(df: DataFrame, order: list[Column], name: str = "position"
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
-    ranged = ranged.withColumn("_part", F.spark_partition_id())
-    schema = T.StructType(ranged.schema.fields + [T.StructField("_local", T.LongType(), False)])
-    numbered = cut_lineage(ranged.mapInPandas(_number_rows, schema))
-    counts = (numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).collect())
+    mid = F.monotonically_increasing_id()
+    numbered = cut_lineage(ranged.withColumn("_mid", mid).select(
+        "*", F.shiftright("_mid", _ROW_BITS).cast("int").alias("_part"),
+        (F.col("_mid") - F.shiftleft(F.shiftright("_mid", _ROW_BITS), _ROW_BITS))
+        .alias("_local")).drop("_mid"))
+    counts = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).collect()
     offsets, running = [], 0
     for row in sorted(counts, key=lambda r: r["_part"]):
         offsets.append((row["_part"], running))

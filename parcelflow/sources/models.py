@@ -1,0 +1,59 @@
+"""A store of small fitted models (centroids, ranges, coefficients) in the shared work root.
+
+Fitting k-means or a scaler costs passes over the data; applying one is a projection.  Jobs that
+need the same fit (the same clustering of the same input) load it from here instead of fitting
+again.  A stored fit is keyed by what determines it: the job's parameters and a fingerprint of
+the input files (their sizes and modification times), so a changed input is fitted afresh.
+"""
+
+from __future__ import annotations
+
+import hashlib
+import json
+import os
+
+from pyspark.sql import SparkSession
+
+from parcelflow.sources.storage import work_root
+
+STORE_VERSION = "1"
+
+
+def file_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """Sizes and modification times of the files under ``paths``, hashed."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for path in paths:
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(conf)
+        files = fs.listFiles(hpath, True)
+        while files.hasNext():
+            st = files.next()
+            parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(parts)).encode("utf-8")).hexdigest()
+
+
+def model_key(*parts: object) -> str:
+    text = json.dumps([STORE_VERSION, *[str(p) for p in parts]])
+    return hashlib.sha1(text.encode("utf-8")).hexdigest()
+
+
+def _path(spark: SparkSession, key: str) -> str:
+    return os.path.join(work_root(spark), "parcelflow", "models", key)
+
+
+def load(spark: SparkSession, key: str) -> dict | None:
+    """The stored fit for ``key``, or None."""
+    path = _path(spark, key)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
+    if not hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath):
+        return None
+    rows = spark.read.text(path).collect()
+    return json.loads("".join(r[0] for r in rows)) if rows else None
+
+
+def save(spark: SparkSession, key: str, payload: dict) -> None:
+    spark.createDataFrame([(json.dumps(payload),)], "value string").coalesce(1) \
+        .write.mode("overwrite").text(_path(spark, key))
