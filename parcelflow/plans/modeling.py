@@ -10,6 +10,8 @@ parcel's sales all fall in the same split.
 from __future__ import annotations
 
 from parcelflow.plans import sqlparts as q
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -114,8 +116,9 @@ def lasso_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 def polynomial_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _persisted_rows(spark, data_dir)
     parts = []
-    for degree in (2, 3):
-        model = fit_candidate(rows, f"poly{degree}")
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        fitted = list(pool.map(lambda d: fit_candidate(rows, f"poly{d}"), (2, 3)))
+    for degree, model in zip((2, 3), fitted):
         parts.append(_scores(model.transform(rows), "prediction", SPLITS).select(
             F.lit(degree).alias("degree"), "split", "n", "rmse"))
     return parts[0].unionByName(parts[1])
@@ -126,9 +129,12 @@ def _compare(rows: DataFrame, splits: list[str], features: list[str] = FEATURES,
              ) -> tuple[DataFrame, dict[str, LinearModel]]:
     base = MeanBaseline.fit(_train(rows), label)
     scored = rows.withColumn("pred_baseline", base.prediction())
-    models = {}
+    # The candidates are independent fits over the same persisted rows; run them at once.
+    with ThreadPoolExecutor(max_workers=len(CANDIDATES)) as pool:
+        fitted = pool.map(lambda name: fit_candidate(rows, name, features, label, ridge),
+                          CANDIDATES)
+        models = dict(zip(CANDIDATES, fitted))
     for name in CANDIDATES:
-        models[name] = fit_candidate(rows, name, features, label, ridge)
         scored = models[name].transform(scored, name=f"pred_{name}")
     scored = scored.where(F.col("split").isin(splits))
     # One aggregate scores every model on every split.
