@@ -22,7 +22,8 @@ SINGLE_UNIT_HOMES = [
     "Manufactured, Modular, Prefabricated Homes",
     "Condominium",
 ]
-REFERENCE_YEAR = 2017
+# Year at which a home's age is measured: the sale year the workflow analyses.
+AGE_AT_YEAR = 2017
 
 
 def _num(c: str | Column) -> Column:
@@ -68,7 +69,7 @@ def price_per_sqft(value: str = "taxvaluedollarcnt",
     return round_half_even(safe_ratio(value, area), 2)
 
 
-def home_age(yearbuilt: str = "yearbuilt", year: int = REFERENCE_YEAR) -> Column:
+def home_age(yearbuilt: str = "yearbuilt", year: int = AGE_AT_YEAR) -> Column:
     return F.lit(float(year)) - _num(yearbuilt)
 
 

@@ -81,8 +81,9 @@ def prepared_splits(parcels: DataFrame, sales: DataFrame, lookups: dict[str, Dat
     rows = rows.select(*[c for c in acquired.columns if c in keep])
     mode_cols = [c for c in MODE_COLUMNS if c in rows.columns]
     median_cols = [c for c in MEDIAN_COLUMNS if c in rows.columns]
+    n_rows = acquired.count()
     rows = clean.fit_imputer(rows, mode_cols, "most_frequent").transform(rows)
-    rows = clean.fit_imputer(rows, median_cols, "median").transform(rows)
+    rows = clean.fit_imputer(rows, median_cols, "median", max_rows=n_rows).transform(rows)
     fence_cols = [c for c in FENCE_COLUMNS if c in rows.columns]
     trimmed, _ = clean.remove_outliers(rows, fence_cols, 1.5)
     for c in ("calculatedfinishedsquarefeet", "lotsizesquarefeet", "bedroomcnt", "bathroomcnt",

@@ -136,3 +136,25 @@ def test_merge_is_idempotent_and_independent_of_cutoff(spark, data_dir):
         merged = S.merge_latest(first, later)
         assert _rows(merged, cols) == want
         assert _rows(S.merge_latest(merged, later), cols) == want
+
+
+def test_stream_scores_equal_batch_predictions(spark, data_dir, scratch_dir):
+    from parcelflow.plans.modeling import fit_candidate, model_rows, parcel_features
+    from parcelflow.sources.tables import read_properties
+    odd = os.path.join(data_dir, "odd")
+    feed = os.path.join(scratch_dir, "feed")
+    _split_sales(spark, odd, feed, parts=2)
+    model = fit_candidate(model_rows(spark, odd), "linear")
+    model_path = os.path.join(scratch_dir, "model")
+    model.pipeline.write().overwrite().save(model_path)
+    feats = parcel_features(read_properties(spark, odd))
+    out, ckpt = os.path.join(scratch_dir, "scores"), os.path.join(scratch_dir, "sc")
+    S.score_stream(spark, S.sales_stream(spark, feed), model_path, feats, out, ckpt)
+    streamed = S.read_batches(spark, out, S.SCORED_SCHEMA).toPandas()
+    assert streamed.sale_id.is_unique
+    sales = read_sales(spark, odd).where(F.col("parcelid").isNotNull()).select(
+        F.col("id").alias("sale_id"), "parcelid").distinct()
+    batch = model.transform(sales.join(feats, "parcelid"), name="p").toPandas()
+    merged = streamed.merge(batch[["sale_id", "p"]], on="sale_id")
+    assert len(merged) == len(batch) == len(streamed)
+    assert ((merged.predicted_logerror - merged.p).abs() < 1e-9).all()
