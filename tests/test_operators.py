@@ -239,3 +239,14 @@ def test_baseline_scores_and_lasso_penalty(spark):
     model, _ = fit_lasso(df, ["a", "b"], "y", alpha=1.0)
     assert model.coefficients() == [0.0, 0.0]
     assert math.isclose(model.intercept(), float(np.mean([r[2] for r in rows])), abs_tol=1e-9)
+
+
+def test_sort_head_and_transpose(spark):
+    df = spark.createDataFrame([(1, 3.0), (2, None), (3, 1.0), (4, 3.0)], "k int, v double")
+    assert [r["k"] for r in profile.sort_rows(df, "v", "k").collect()] == [3, 1, 4, 2]
+    assert [r["k"] for r in profile.head_rows(df, "k", 2).collect()] == [1, 2]
+    stats_df = spark.createDataFrame([("mean", 2.0, 5.0), ("max", 3.0, 9.0)],
+                                     "stat string, a double, b double")
+    wide = {r["column_name"]: (r["mean"], r["max"])
+            for r in profile.transpose_preview(stats_df, "stat").collect()}
+    assert wide == {"a": ("2.0", "3.0"), "b": ("5.0", "9.0")}
