@@ -49,3 +49,29 @@ def ordered_positions(df: DataFrame, order: list[Column], name: str = "position"
     out = numbered.join(F.broadcast(offset_df), "_part", "left")
     return out.withColumn(name, F.col("_offset") + F.col("_local") + 1).drop("_part", "_local",
                                                                              "_offset")
+
+
+def previous_in_key(df: DataFrame, key: str, order: list[str], carry: list[str],
+                    partitions: int | None = None) -> DataFrame:
+    """Add ``prev_<c>`` for each ``c`` in ``carry``: the value on the previous row of the same
+    ``key`` in ``order`` (NULL on a key's first row), and ``number_in_key`` (1, 2, ...).
+
+    A ``lag`` window partitioned by the key would put every row of a hot key into one task.
+    Here every row gets its position in the total order ``(key, *order)`` (a range-partitioned
+    sort, see :func:`ordered_positions`), and its predecessor is the row at the position before:
+    an equi-join on unique integers, spread evenly whatever the keys.  Numbering within a key is
+    the position minus the position of the key's first row (a partial aggregate per key).
+    """
+    sort_cols = [F.col(key).asc(), *[F.col(c).asc() for c in order]]
+    positioned = ordered_positions(df, sort_cols, name="_pos", partitions=partitions)
+    # Rows now carry a global position; the predecessor of position p is position p - 1.
+    lookup = positioned.select((F.col("_pos") + 1).alias("_next"), F.col(key).alias("_pkey"),
+                               *[F.col(c).alias(f"_p_{c}") for c in carry])
+    joined = positioned.join(lookup, positioned["_pos"] == lookup["_next"], "left")
+    same = F.col("_pkey") == F.col(key)
+    firsts = positioned.groupBy(F.col(key).alias("_fkey")).agg(F.min("_pos").alias("_first"))
+    out = joined.withColumns({f"prev_{c}": F.when(same, F.col(f"_p_{c}")) for c in carry})
+    out = out.join(firsts, out[key] == firsts["_fkey"], "left")
+    out = out.withColumn("number_in_key", (F.col("_pos") - F.col("_first") + 1).cast("int"))
+    return out.drop("_next", "_pkey", "_fkey", "_first", "_pos",
+                    *[f"_p_{c}" for c in carry])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from parcelflow.functions.derived import county_from_fips
 from parcelflow.functions.missing import clean_value
 from parcelflow.functions.quantiles import grouped_exact_quantiles
+from parcelflow.functions.ranking import previous_in_key
 from parcelflow.operators.profile import duplicate_summary
 from parcelflow.operators.relational import lookup_join
 from parcelflow.plans.acquire import dated_sales, distinct_sales
@@ -139,6 +140,18 @@ def error_by_period_and_home_type(spark: SparkSession, data_dir: str) -> DataFra
         F.avg("abs_logerr").alias("mean_abs_logerror"))
 
 
+def parcel_sale_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dated sale of each parcel in date order (ties by sale id), numbered within the
+    parcel, with the days since the parcel's previous sale - repeat sales and resale gaps."""
+    sales = dated_sales(read_sales(spark, data_dir)).where(
+        F.col("parcelid").isNotNull() & F.col("sale_date").isNotNull())
+    rows = sales.select("parcelid", F.col("id").alias("sale_id"), "sale_date", "logerror")
+    hist = previous_in_key(rows, "parcelid", ["sale_date", "sale_id"], ["sale_date"])
+    return hist.select("parcelid", "sale_id", "sale_date", "logerror",
+                       F.col("number_in_key").alias("sale_number"),
+                       F.datediff("sale_date", "prev_sale_date").alias("days_since_previous"))
+
+
 # --------------------------------------------------------------------------- reference SQL
 
 DUPLICATE_SALE_SUMMARY = f"""
@@ -194,3 +207,12 @@ FROM {DISTINCT_SALES} s JOIN properties_2017 p ON p.parcelid = s.parcelid
 WHERE s.logerror IS NOT NULL AND NOT isnan(s.logerror)
 GROUP BY 1
 """
+
+PARCEL_SALE_HISTORY = f"""
+SELECT parcelid, id AS sale_id, sale_date, logerror,
+       row_number() OVER w::INTEGER AS sale_number,
+       (sale_date - lag(sale_date) OVER w)::INTEGER AS days_since_previous
+FROM (SELECT *, {SALE_DATE} AS sale_date FROM {DISTINCT_SALES})
+WHERE parcelid IS NOT NULL AND sale_date IS NOT NULL
+WINDOW w AS (PARTITION BY parcelid ORDER BY sale_date, id)
+"""

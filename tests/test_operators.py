@@ -250,3 +250,17 @@ def test_sort_head_and_transpose(spark):
     wide = {r["column_name"]: (r["mean"], r["max"])
             for r in profile.transpose_preview(stats_df, "stat").collect()}
     assert wide == {"a": ("2.0", "3.0"), "b": ("5.0", "9.0")}
+
+
+def test_previous_in_key_spans_partitions_for_a_hot_key(spark):
+    from parcelflow.functions.ranking import previous_in_key
+    # One key holds most rows, so it is cut across several range partitions.
+    rows = [(1, i, float(i)) for i in range(300)] + [(k, 0, 0.0) for k in range(2, 40)] + \
+        [(50, 5, 1.0), (50, 2, 2.0)]
+    df = spark.createDataFrame(rows, "k int, o int, v double")
+    out = previous_in_key(df, "k", ["o"], ["v"], partitions=7).collect()
+    got = {(r["k"], r["o"]): (r["number_in_key"], r["prev_v"]) for r in out}
+    assert got[(1, 0)] == (1, None) and got[(1, 299)] == (300, 298.0)
+    assert all(got[(1, i)] == (i + 1, float(i - 1)) for i in range(1, 300))
+    assert got[(2, 0)] == (1, None) and got[(50, 2)] == (1, None) and got[(50, 5)] == (2, 2.0)
+    assert len(out) == len(rows)
