@@ -12,7 +12,8 @@ from concurrent.futures import ThreadPoolExecutor
 from parcelflow.functions import derived
 from parcelflow.functions.missing import finite
 from parcelflow.operators import stats
-from parcelflow.operators.cluster import KMeansModel, fit_kmeans, mllib_cost_curve
+from parcelflow.operators.cluster import (KMeansModel, fit_kmeans, mllib_cost_curve,
+                                         silhouette_curve)
 from parcelflow.operators.distributions import bin_of, column_ranges, joint_bins
 from parcelflow.operators.features import MinMaxScaler
 from parcelflow.plans.acquire import distinct_sales
@@ -180,6 +181,16 @@ def kmeans_elbow(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(curve, "k int, within_ss double")
 
 
+def kmeans_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean silhouette of the age and tax-rate clustering for k = 2..11 on train rows (scaled
+    with train minimum and maximum): a second view beside the elbow curve for choosing k."""
+    inputs = _eligible(cluster_inputs(spark, data_dir), ["home_age", "tax_rate"])
+    train = inputs.where(F.col("split") == "train")
+    curve = silhouette_curve(train, ["home_age", "tax_rate"], list(range(2, 12)),
+                             seed=KMEANS_SEED)
+    return spark.createDataFrame(curve, "k int, silhouette double")
+
+
 def kmeans_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labels for k = 2..5 side by side on every eligible parcel, fitted on train (the four
     fits run concurrently; each is kept in the model store)."""

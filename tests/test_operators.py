@@ -264,3 +264,28 @@ def test_previous_in_key_spans_partitions_for_a_hot_key(spark):
     assert all(got[(1, i)] == (i + 1, float(i - 1)) for i in range(1, 300))
     assert got[(2, 0)] == (1, None) and got[(50, 2)] == (1, None) and got[(50, 5)] == (2, 2.0)
     assert len(out) == len(rows)
+
+
+def test_silhouette_matches_brute_force(spark):
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import VectorAssembler
+    from parcelflow.operators.cluster import silhouette_curve
+    rng = np.random.default_rng(11)
+    pts = np.concatenate([rng.normal((0, 0), 0.5, (40, 2)), rng.normal((5, 5), 0.5, (40, 2)),
+                          rng.normal((0, 6), 0.5, (40, 2))])
+    df = spark.createDataFrame([tuple(map(float, p)) for p in pts], "x double, y double")
+    (k, got), = silhouette_curve(df, ["x", "y"], [3], seed=7)
+    scaler = MinMaxScaler.fit(df, ["x", "y"])
+    scaled = df.select(scaler.column("x").alias("_x0"), scaler.column("y").alias("_x1"))
+    vec = VectorAssembler(inputCols=["_x0", "_x1"], outputCol="features").transform(scaled)
+    labels = np.array([r["prediction"] for r in
+                       KMeans(k=3, seed=7, maxIter=20).fit(vec).transform(vec).collect()])
+    x = np.array([[r["_x0"], r["_x1"]] for r in scaled.collect()])
+    d = ((x[:, None, :] - x[None, :, :]) ** 2).sum(axis=2)
+    sil = []
+    for i in range(len(x)):
+        own = labels == labels[i]
+        a = d[i, own].sum() / (own.sum() - 1)
+        b = min(d[i, labels == c].mean() for c in set(labels) if c != labels[i])
+        sil.append((b - a) / max(a, b))
+    assert k == 3 and math.isclose(got, float(np.mean(sil)), rel_tol=1e-6)
