@@ -256,7 +256,9 @@ def model_report(spark: SparkSession, data_dir: str) -> DataFrame:
                          REPORT_LABEL, "prediction").select(
         F.lit(winner).alias("model"), "split", "n", "rmse")
     report = table.unionByName(test).withColumn("chosen", F.col("model") == F.lit(winner))
-    return write_table(report, output_path(spark, "model_report", data_dir, "report"))
+    written = write_table(report, output_path(spark, "model_report", data_dir, "report"))
+    rows.unpersist()
+    return written
 
 
 # --------------------------------------------------------------------------- reference SQL
