@@ -31,40 +31,36 @@ def exact_split(df: DataFrame, key: Column, seed: int, test: float = 0.2,
     """Assign rows to 'test', 'validate' and 'train' with exact sizes, uniformly at random.
 
     Rows are ordered by a seeded hash of their key, so the assignment depends only on the seed
-    and the keys, never on partitioning or order.  Only the rows of the (at most two) hash
-    buckets that hold a cut point are ranked, inside their bucket; every other row is placed by
-    its bucket alone.  Bucket counts (2^18 numbers at most) are the only data collected.
+    and the keys, never on partitioning or order.  Rows fall into 2^18 hash buckets; each
+    bucket's start position comes from a running sum over the bucket counts (a table of at most
+    2^18 rows), and only the rows of the (at most two) buckets holding a cut point are ranked,
+    inside their bucket.  Every other row is placed by its bucket alone.
     """
-    spark = df.sparkSession
     hashed = df.withColumn("_h", seeded_hash(key, seed)).withColumn(
         "_b", F.shiftright(F.col("_h"), 60 - BUCKET_BITS).cast("int")).withColumn(
         "_key", key.cast("string"))
-    counts = sorted((r["_b"], r["n"]) for r in
-                    hashed.groupBy("_b").agg(F.count(F.lit(1)).alias("n")).collect())
-    n = sum(c for _, c in counts)
+    counts = hashed.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
+    # At most 2^18 rows: a single ordered pass over them is bounded.
+    starts = counts.withColumn("_start", F.coalesce(F.sum("_n").over(
+        Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    starts = starts.persist()
+    n = starts.agg(F.sum("_n")).first()[0] or 0
     n_train, n_validate, n_test = split_sizes(n, test, validate)
     cuts = [n_test, n_test + n_validate]
-    before: dict[int, int] = {}
-    running = 0
-    for b, c in counts:
-        before[b] = running
-        running += c
-    cut_buckets = set()
-    for cut in cuts:
-        for b, c in counts:
-            if before[b] < cut < before[b] + c:
-                cut_buckets.add(b)
+    end = F.col("_start") + F.col("_n")
+    holds = [(F.col("_start") < c) & (end > c) for c in cuts]
+    cut_rows = starts.where(holds[0] | holds[1] if n else F.lit(False)).collect()
+    cut_buckets = sorted({r["_b"] for r in cut_rows})
 
     def label_of_position(pos: Column) -> Column:
         return (F.when(pos < F.lit(cuts[0]), F.lit("test"))
                 .when(pos < F.lit(cuts[1]), F.lit("validate")).otherwise(F.lit("train")))
 
-    starts = spark.createDataFrame(sorted(before.items()) or [(0, 0)], "_b int, _start long")
-    placed = hashed.join(F.broadcast(starts), "_b", "left")
-    plain = placed.where(~F.col("_b").isin(list(cut_buckets)) if cut_buckets else F.lit(True))
+    placed = hashed.join(F.broadcast(starts.select("_b", "_start")), "_b", "left")
+    plain = placed.where(~F.col("_b").isin(cut_buckets) if cut_buckets else F.lit(True))
     plain = plain.withColumn(name, label_of_position(F.col("_start")))
     if cut_buckets:
-        edge = placed.where(F.col("_b").isin(list(cut_buckets)))
+        edge = placed.where(F.col("_b").isin(cut_buckets))
         w = Window.partitionBy("_b").orderBy("_h", "_key")
         edge = edge.withColumn(name, label_of_position(
             F.col("_start") + F.row_number().over(w) - 1))
