@@ -49,14 +49,14 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int =
     the target.  Results depend on the rows only, so reruns agree.
 
     Adds to the columns of ``docs``: ``size`` (words), ``source_size``, ``target`` and ``copies``.
-    Columns of these names are replaced.  A null text has size 0; a null source is a source of its own.
+    Columns of these names are replaced, one named ``draw`` is left out.  A null text has size 0; a null source is a source of its own.
     Repeated rows are taken alike.
     """
-    own = [c for c in docs.columns if c not in ("size", "source_size", "target", "copies")]
-    sized = docs.select(*own, word_count(F.col("text")).alias("size"))
+    own = [c for c in docs.columns if c not in ("size", "source_size", "target", "copies", "draw")]
+    sized = docs.select(*own, word_count(F.col("text")).alias("size"), F.xxhash64("text").alias("draw"))
     chance = lambda seed: F.pmod(F.xxhash64(F.lit(seed), "doc_id", "draw"), F.lit(1 << 30)) / (1 << 30)
     # Texts are hashed once; the seeds only stir that hash.
-    narrow = sized.select("source", "doc_id", "size", F.xxhash64("text").alias("draw"))
+    narrow = sized.select("source", "doc_id", "size", "draw")
     targets = source_targets(narrow.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most)
     rates = targets.withColumn("rate", F.when(F.col("source_size") > 0, F.least(
         F.col("target") / F.col("source_size"), F.lit(float(most)))).otherwise(F.lit(1.0)))
@@ -68,7 +68,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int =
     miss = lambda k: F.abs(F.col("target") - F.floor("rate") * F.col("source_size") - F.col(f"s{k}"))
     best = sums.select(F.col("source").alias("of"), "source_size", "target", "rate", F.array_min(
         F.array(*[F.struct(miss(k).alias("miss"), F.lit(k).alias("seed")) for k in range(SEEDS)]))["seed"].alias("seed"))
-    seeded = F.pmod(F.xxhash64("seed", "doc_id", F.xxhash64("text")), F.lit(1 << 30)) / (1 << 30)
+    seeded = F.pmod(F.xxhash64("seed", "doc_id", "draw"), F.lit(1 << 30)) / (1 << 30)
     copies = F.floor("rate") + F.when(seeded < rest, 1).otherwise(0)
     return (sized.join(best, F.col("source").eqNullSafe(F.col("of")))
             .select(*own, "size", "source_size", "target", copies.cast("int").alias("copies")))
