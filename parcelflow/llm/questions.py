@@ -31,14 +31,14 @@ ANSWER = "block int, range int, found binary, carry binary"
 class Corpus:
     """Documents dealt into blocks, and the number of key ranges that fits their number.
 
-    ``docs`` needs the columns ``doc_id`` and ``text``; others are left out.
+    ``docs`` needs the columns ``doc_id`` and ``text``; of the others only those in ``keep`` stay.
     """
 
-    def __init__(self, docs: DataFrame, rows_per_block: int = BLOCK_ROWS):
+    def __init__(self, docs: DataFrame, rows_per_block: int = BLOCK_ROWS, keep: tuple[str, ...] = ()):
         self.blocks = max(1, math.ceil(docs.count() / rows_per_block))
         self.ranges = max(64, self.blocks // 16)
         number = F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.blocks)).cast("int")
-        self.docs = docs.select(number.alias("block"), "doc_id", "text")
+        self.docs = docs.select(number.alias("block"), "doc_id", "text", *keep)
         self.id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def first(self, ask: Callable[[pa.Table], pa.Table]) -> DataFrame:
