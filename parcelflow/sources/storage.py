@@ -1,56 +1,54 @@
-"""Where jobs write: result tables, caches and stream checkpoints.
+"""Where jobs write: result tables, caches, stream checkpoints and copies that cut a lineage.
 
-Everything a job writes goes under one shared root, read from the session:
+Everything a job writes goes under one root that all executors share:
 
-* ``spark.checkpoint.dir`` when the cluster names one (shared storage, visible to every
-  executor, survives executor loss);
-* otherwise a folder beside ``spark.sql.warehouse.dir``, which is then also registered as the
-  checkpoint directory, so ``DataFrame.checkpoint()`` works in small local sessions.
+* ``spark.checkpoint.dir`` when the session has it, or else the session's checkpoint folder;
+* in a local session without either, a folder beside ``spark.sql.warehouse.dir``, which is then also
+  registered as the checkpoint folder.  On a cluster there is no such fallback.
 
-Result tables are written with ``mode("overwrite")`` to a path that depends only on the job and
-its input folder, so a rerun replaces the table with the same content.
+Paths stay whole URIs, so the root can be in any store that Spark reaches.  A result table has a path
+that depends only on the job and its input folder, and a rerun replaces it.
 """
 
 from __future__ import annotations
 
+import atexit
+import contextlib
 import hashlib
-import os
-import time
 import uuid
-from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+_copies: dict[str, str] = {}  # application id -> folder of this run's copies
 
-def _local_path(uri: str) -> str:
-    parsed = urlparse(uri)
-    return parsed.path if parsed.scheme in ("", "file") else uri
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and authority, as Hadoop resolves it."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.makeQualified(hadoop_path).toString()
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder for job outputs; sets the checkpoint directory only when unset."""
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        root = configured
-    else:
-        current = spark.sparkContext.getCheckpointDir()
-        if current:
-            root = current
-        else:
-            warehouse = spark.conf.get("spark.sql.warehouse.dir")
-            root = os.path.join(_local_path(warehouse), "_parcelflow")
-            spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
-    return _local_path(root).rstrip("/")
-
-
-def input_tag(data_dir: str) -> str:
+    """The shared folder for job outputs; sets the checkpoint folder only in local sessions without one."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    if not spark.sparkContext.master.startswith("local") or "cluster" in spark.sparkContext.master:
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_parcelflow"
+    spark.sparkContext.setCheckpointDir(f"{root}/rdd-checkpoints")
+    return root
+
+
+def input_tag(spark: SparkSession, data_dir: str) -> str:
     """Short stable tag of an input folder, so outputs of different inputs never collide."""
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:10]
-    return f"{os.path.basename(os.path.normpath(data_dir))}-{digest}"
+    whole = qualified(spark, data_dir).rstrip("/")
+    return f"{whole.rsplit('/', 1)[-1]}-{hashlib.sha1(whole.encode('utf-8')).hexdigest()[:10]}"
 
 
 def output_path(spark: SparkSession, job: str, data_dir: str, *parts: str) -> str:
-    return os.path.join(work_root(spark), "parcelflow", job, input_tag(data_dir), *parts)
+    return "/".join([work_root(spark), "parcelflow", job, input_tag(spark, data_dir), *parts])
 
 
 def fresh_path(spark: SparkSession, job: str, data_dir: str) -> str:
@@ -58,48 +56,32 @@ def fresh_path(spark: SparkSession, job: str, data_dir: str) -> str:
     return output_path(spark, job, data_dir, "runs", uuid.uuid4().hex)
 
 
-def write_table(df: DataFrame, path: str, *, partitions: int | None = None) -> DataFrame:
-    """Publish ``df`` as a new Parquet version of the table at ``path``; return it read back.
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Replace the Parquet table at ``path`` by ``df`` and return it read back.
 
-    Reading back cuts the lineage: downstream jobs start from the written files instead of
-    re-running the plan that produced them.
+    ``df`` must not read the table that it replaces; pass it through :func:`cut_lineage` first if it does.
     """
-    version = f"version={int(time.time() * 1000):014d}-{uuid.uuid4().hex[:8]}"
-    target = os.path.join(path, version)
-    out = df if partitions is None else df.repartition(partitions)
-    out.write.mode("errorifexists").parquet(target)
-    return df.sparkSession.read.schema(df.schema).parquet(target)
-
-
-def latest_version(spark: SparkSession, path: str) -> str | None:
-    """Folder of the newest complete version of the table at ``path`` (None if there is none)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(conf)
-    if not fs.exists(root):
-        return None
-    names = sorted((st.getPath().getName() for st in fs.listStatus(root)
-                    if st.getPath().getName().startswith("version=")), reverse=True)
-    for name in names:
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{name}/_SUCCESS")):
-            return f"{path.rstrip('/')}/{name}"
-    return None
-
-
-def read_latest(spark: SparkSession, path: str) -> DataFrame:
-    """The table at ``path``: its newest complete version."""
-    folder = latest_version(spark, path)
-    if folder is None:
-        raise FileNotFoundError(f"no complete version under {path}")
-    return spark.read.parquet(folder)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` as Parquet in a fresh folder under the shared work root and return it
-    read back: a reliable checkpoint (it survives executor loss) that keeps the columnar
-    format, unlike ``DataFrame.checkpoint``'s serialized rows."""
+    """Write ``df`` to a new folder under the shared root and return it read back.
+
+    The copy survives the loss of executors and, unlike a checkpoint, keeps its columnar format.  Copies
+    are removed when the Python process that made them ends.
+    """
     spark = df.sparkSession
-    path = os.path.join(work_root(spark), "parcelflow", "_materialised", uuid.uuid4().hex)
+    run = spark.sparkContext.applicationId
+    if run not in _copies:
+        _copies[run] = f"{work_root(spark)}/parcelflow/_copies/{uuid.uuid4().hex}"
+        atexit.register(_remove, spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration(), _copies[run])
+    path = f"{_copies[run]}/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def _remove(jvm, configuration, folder: str) -> None:
+    with contextlib.suppress(Exception):  # the JVM may be gone already
+        path = jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(configuration).delete(path, True)
