@@ -6,15 +6,20 @@ document or conversation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .jaccard import similar_groups
+from .language_model import score_texts
 from .mixing import mix_sources
 from .phrases import build_index, find_phrases
 from .quality import judge_quality
 from .repeated_bytes import remove_repeated_bytes
 from .repeated_words import remove_repeated_words
+from .shards import shard_documents
+from .toxicity import fit_toxicity, score_toxicity
+
+TOXIC = 0.7  # score from which a document counts as toxic
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -56,3 +61,33 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mix with target weights takes from each document."""
     return mix_sources(table(spark, folder, "documents")).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def fold(rows: int) -> Column:
+    """Remainder that deals documents into ``rows`` folds by their id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % rows
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame):
+    """Model from labelled documents, one fold of three left out for evaluation."""
+    labelled = docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id")
+    return fit_toxicity(labelled.where(fold(3) != 1).select("text", "toxic"))
+
+
+def toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of each document, from a model of the labelled ones outside the held-out fold."""
+    docs = table(spark, folder, "documents")
+    model = toxicity_model(docs, table(spark, folder, "labels"))
+    held_out = F.coalesce(fold(3) == 1, F.lit(False))
+    return score_toxicity(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of each document under a model of nine tenths of them."""
+    return score_texts(table(spark, folder, "documents").withColumn("held_out", fold(10) == 0))
+
+
+def sharded(spark: SparkSession, folder: str) -> DataFrame:
+    """Shard of each document, with the bytes of both."""
+    return shard_documents(table(spark, folder, "documents")).select("doc_id", "shard", "n_bytes", "shard_bytes")
