@@ -73,7 +73,8 @@ def questions(block: int, keys: np.ndarray, weights: np.ndarray, ranges: int, *,
     k, w = np.dtype(key_type).itemsize, np.dtype(weight_type).itemsize
     rows = [(int(r), key_bytes[cut[r] * k:cut[r + 1] * k], weight_bytes[cut[r] * w:cut[r + 1] * w])
             for r in used] or [(block % ranges, b"", b"")]
-    carried = [carry] + [None] * (len(rows) - 1)
+    carried: list[bytes | None] = [None] * len(rows)
+    carried[block % len(rows)] = carry  # spread over the ranges
     return pa.table({
         "range": pa.array([r for r, _, _ in rows], pa.int32()),
         "block": pa.array([block] * len(rows), pa.int32()),
