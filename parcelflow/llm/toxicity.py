@@ -19,8 +19,8 @@ from .textarrays import Words, letters_digits, lower_ascii, mix, text_bytes
 
 BUCKETS = 1 << 18
 LENGTHS = (3, 4, 5)
-SAMPLE_ROWS = 4000  # of each label
-SAMPLE_BYTES = 32 << 20  # of text in the whole sample
+SAMPLE_ROWS = 2500  # of each label
+SAMPLE_BYTES = 16 << 20  # of text in the whole sample
 BATCH = 1000  # texts scored at a time
 SCALE = 100.0  # of the averages, which are small in long texts
 CHANCE = 8.0  # standard deviations by which an n-gram's rates must differ
@@ -32,8 +32,8 @@ class Bags:
     def __init__(self, column: pa.Array | pa.ChunkedArray):
         data, offsets = text_bytes(column)
         words = Words(lower_ascii(data), offsets, letters_digits())
-        _, shown, self.word = np.unique(words.hash, return_index=True, return_inverse=True)
-        self.text, self.texts = words.text_of(), len(offsets) - 1
+        _, shown, word = np.unique(words.hash, return_index=True, return_inverse=True)
+        self.word, self.text, self.texts = word.astype(np.int32), words.text_of().astype(np.int32), len(offsets) - 1
         self.length = np.maximum(np.diff(words.first), 1)
         start, size = words.start[shown], words.end[shown] - words.start[shown]
         # Distinct words, each between two marks, in one array.
@@ -43,13 +43,15 @@ class Bags:
         inner = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
         flat[np.repeat(begin + 1, size) + inner] = words.data[np.repeat(start, size) + inner]
         eight = np.ndarray(len(flat) - 7, "<u8", flat, strides=(1,))
-        bucket, owner = [mix(words.hash[shown] + np.uint64(7)) % np.uint64(BUCKETS)], [np.arange(len(shown))]
+        into = lambda names: (mix(names) % np.uint64(BUCKETS)).astype(np.int32)
+        bucket, owner = [into(words.hash[shown] + np.uint64(7))], [np.arange(len(shown), dtype=np.int32)]
+        del words, data, inner, word
         for n in LENGTHS:
             many = np.maximum(room - n + 1, 0)
             at = np.repeat(begin, many) + np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
-            bucket.append(mix((eight[at] & np.uint64((1 << 8 * n) - 1)) + np.uint64(n << 56)) % np.uint64(BUCKETS))
-            owner.append(np.repeat(np.arange(len(shown)), many))
-        self.bucket, self.owner = np.concatenate(bucket).astype(np.int32), np.concatenate(owner).astype(np.int32)
+            bucket.append(into((eight[at] & np.uint64((1 << 8 * n) - 1)) + np.uint64(n << 56)))
+            owner.append(np.repeat(np.arange(len(shown), dtype=np.int32), many))
+        self.bucket, self.owner = np.concatenate(bucket), np.concatenate(owner)
         self.grams = np.bincount(self.owner, minlength=len(shown))
 
     def logits(self, weights: np.ndarray) -> np.ndarray:
@@ -85,6 +87,8 @@ def train(texts: pa.Array, toxic: np.ndarray, size: int = 8, rounds: int = 80, r
     rng = np.random.default_rng(seed)
     embedding = rng.normal(0, 0.1, (BUCKETS, size))
     known = telling(bags, np.asarray(toxic, int))
+    used = known[bags.bucket]  # the others add nothing to any text
+    bags.bucket, bags.owner = bags.bucket[used], bags.owner[used]
     embedding[~known] = 0
     top = rng.normal(0, 0.1, size)
     bias = np.zeros(1)
