@@ -4,8 +4,8 @@
    n-grams into one part more than that number, and the two sets agree wholly on at least one part.
    Each document asks the corpus whether any part of it occurs elsewhere; most documents have none
    and are done.  Small sets use pairs of their smallest n-grams in the same way.
-2. *Groups.*  Sets that share a part, directly or through others, are similar; they are dealt into
-   groups of bounded size by their number of n-grams.
+2. *Groups.*  Sets that share a part are similar and form a group, named by the first row that holds the
+   part; a group with very many sets is dealt into smaller ones.
 3. *Token-group matrix.*  Each group stores the union of its members' n-grams.  A set's overlap with
    that union bounds its overlap with every member, so only groups that pass the bound are opened and
    compared exactly.
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ..sources.storage import cut_lineage
 from .components import connected_components
-from .questions import Corpus, answered, distinct, elsewhere, questions
+from .questions import Corpus, answered, first_holder, questions, row_number
 from .textarrays import Runs, Words, lower_ascii, mix, not_space, text_bytes
 
 SMALL = 64  # sets up to this size use pairs of n-grams, larger ones use parts
@@ -151,45 +151,43 @@ def similar_groups(docs: DataFrame, ngram: int = 5, percent: int = 80) -> DataFr
     ranges = corpus.ranges
 
     def ask(docs: pa.Table) -> pa.Table:
-        _, keys = signatures(Sets(docs.column("text"), ngram), percent)
-        values, _, count = distinct(keys)
-        return questions(docs.column("block")[0].as_py(), values, count, ranges, key_type="<u4")
+        text, keys = signatures(Sets(docs.column("text"), ngram), percent)
+        values, shown = np.unique(keys, return_index=True)
+        return questions(docs.column("block")[0].as_py(), values, text[shown], ranges,
+                         key_type="<u4", weight_type="<u4")
 
     def describe(docs: pa.Table, found: bytes, carry: bytes) -> pa.Table:
-        sets = Sets(docs.column("text"), ngram)
+        sets, block = Sets(docs.column("text"), ngram), docs.column("block")[0].as_py()
         text, keys = signatures(sets, percent)
-        often = np.frombuffer(found, np.uint8)[distinct(keys)[1]] & 1
-        text, keys = text[often > 0], keys[often > 0]
-        order = np.argsort(text, kind="stable")
-        at = np.searchsorted(text[order], np.arange(len(docs) + 1))
+        _, shown, inverse, count = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
+        holder = np.frombuffer(found, "<i8")
+        holder = np.where((holder == 0) & (count > 1), row_number(block, text[shown]), holder)[inverse]
+        pairs = np.unique(np.stack([text, holder])[:, holder > 0], axis=1)
         texts = len(docs)
+        at = np.searchsorted(pairs[0], np.arange(texts + 1))
         names = [sum_by(sets.text, mix(sets.token + np.uint64(k)), texts).view(np.int64) for k in (11, 12)]
-        tokens = [sets.token[sets.first[i]:sets.first[i + 1]].tobytes() if at[i + 1] > at[i] else None
+        tokens = [packed(sets.token[sets.first[i]:sets.first[i + 1]]) if at[i + 1] > at[i] else None
                   for i in range(texts)]
         return pa.table({
             "doc_id": docs.column("doc_id"), "n_shingles": pa.array(sets.size, pa.int64()),
             "set_a": pa.array(names[0]), "set_b": pa.array(names[1]),
-            "parts": pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(keys[order].view(np.int64))),
+            "row": pa.array(row_number(block, np.arange(texts))),
+            "like": pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(pairs[1])),
             "tokens": pa.array(tokens, pa.binary())})
 
     rows = cut_lineage(corpus.then(
-        answered(corpus.first(ask), elsewhere, key_type="<u4"), describe,
-        f"doc_id {corpus.id_type}, n_shingles bigint, set_a bigint, set_b bigint, parts array<bigint>, tokens binary"))
+        answered(corpus.first(ask), first_holder, key_type="<u4", weight_type="<u4"), describe,
+        f"doc_id {corpus.id_type}, n_shingles bigint, set_a bigint, set_b bigint, row bigint, "
+        "like array<bigint>, tokens binary"))
 
     # Equal texts and other equal sets count as one from here on, named by their smallest doc_id.
     same = ["set_a", "set_b"]
-    names = rows.where("tokens is not null").groupBy(same).agg(F.min("doc_id").alias("name")).where("name is not null")
-    sets = cut_lineage(rows.where("tokens is not null")
-                       .join(names.withColumnRenamed("name", "doc_id"), [*same, "doc_id"])
-                       .dropDuplicates([*same, "doc_id"])
-                       .select(F.col("doc_id").alias("name"), *same, "n_shingles", "parts", "tokens"))
-    parts = sets.select("name", F.explode("parts").alias("part"))
-    hubs = parts.groupBy("part").agg(F.min("name").alias("hub"), F.max("name").alias("other")).where("hub <> other")
-    families = connected_components(
-        parts.join(hubs, "part").where("name <> hub").select(F.col("name").alias("a"), F.col("hub").alias("b")))
-    links = group_links(sets.join(families, sets.name == families.node)
-                        .select("name", F.col("component").alias("family"), "n_shingles", "tokens"), percent)
-    found = connected_components(links)
+    maybe = rows.where("tokens is not null")
+    sets = cut_lineage(maybe.where("doc_id is not null").groupBy(*same, "n_shingles")
+                       .agg(F.min(F.struct("doc_id", "row")).alias("one"))
+                       .select(*same, "n_shingles", F.col("one.doc_id").alias("name"), "one.row"))
+    grouped = sets.join(maybe.select("row", F.explode("like").alias("group")), "row").select("name", "row", "group")
+    found = connected_components(group_links(grouped, maybe.select("row", "tokens"), percent))
     named = (sets.select("name", *same).join(found, sets.name == found.node, "left")
              .select(*same, F.coalesce("component", "name").alias("component")))
     return (rows.select("doc_id", "n_shingles", *same).join(named, same, "left")
@@ -197,38 +195,40 @@ def similar_groups(docs: DataFrame, ngram: int = 5, percent: int = 80) -> DataFr
                     .otherwise(F.coalesce("component", "doc_id")).alias("component_id")))
 
 
-def group_links(sets: DataFrame, percent: int) -> DataFrame:
-    """Links (``a``, ``b``) that connect what belongs together among sets of the same family.
+def group_links(sets: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) that connect what belongs together among sets (``name``, ``row``, ``group``).
 
-    A family is dealt into groups by size and, where many sets have like sizes, by hash.  Each set is
-    a member of one group and is compared with the other groups that could hold a similar one: those
-    of its own size level and of the next.
+    Groups of one have no partner and are left out before their ``tokens`` are fetched.  A group with very
+    many sets is dealt into parts by hash: each set is a member of one part and is compared with those after it.
     """
-    level = F.floor(F.log(F.col("n_shingles")) / F.log(F.lit(100 / percent)) + 1e-9).cast("int")
-    sets = sets.withColumn("level", level)
-    groups = sets.groupBy("family", "level").agg(F.ceil(F.count("*") / GROUP).cast("int").alias("groups"))
-    above = groups.select("family", (F.col("level") - 1).alias("level"), F.col("groups").alias("above"))
-    placed = (sets.join(groups, ["family", "level"]).join(above, ["family", "level"], "left")
-              .withColumn("number", F.pmod(F.xxhash64("name"), F.col("groups")).cast("int")))
-    place = lambda level, number, member: F.struct(
-        level.alias("level"), number.cast("int").alias("number"), F.lit(member).alias("member"))
-    own = F.array(place(F.col("level"), F.col("number"), True))
-    beside = F.transform(F.filter(F.sequence(F.lit(0), F.col("groups") - 1), lambda k: k > F.col("number")),
-                         lambda k: place(F.col("level"), k, False))
-    over = F.when(F.col("above").isNull(), F.array().cast("array<int>")).otherwise(
-        F.sequence(F.lit(0), F.col("above") - 1))
-    over = F.transform(over, lambda k: place(F.col("level") + 1, k, False))
-    sent = placed.select("name", "family", "tokens", F.explode(F.concat(own, beside, over)).alias("to"))
+    count = (F.ceil(F.count("*") / GROUP)).cast("int")
+    several = sets.groupBy("group").agg(F.count("*").alias("sets"), count.alias("parts")).where("sets > 1")
+    number = F.pmod(F.xxhash64("name"), F.col("parts")).cast("int")
+    to = F.transform(F.sequence(number, F.col("parts") - 1), lambda k: F.struct(
+        "group", k.alias("part"), (k == number).alias("member")))
+    placed = sets.join(several, "group").select("name", "row", F.explode(to).alias("to"))
+    # All places of a set travel with its one copy of the tokens until the last shuffle.
+    sent = (placed.groupBy("name", "row").agg(F.collect_list("to").alias("to")).join(tokens, "row")
+            .select("name", "tokens", F.explode("to").alias("to")).select("name", "tokens", "to.*"))
     name_type = sets.schema["name"].dataType.simpleString()
 
     def compare(rows: pa.Table) -> pa.Table:
         member = np.array(rows.column("member").to_pylist(), dtype=bool)
         order = np.argsort(~member, kind="stable")
-        tokens = [np.frombuffer(rows.column("tokens")[int(i)].as_py(), "<u8") for i in order]
-        root = linked(tokens, int(member.sum()), percent)
+        root = linked([unpacked(rows.column("tokens")[int(i)].as_py()) for i in order], int(member.sum()), percent)
         names = rows.column("name").take(pa.array(order))
         other = np.flatnonzero(root != np.arange(len(root)))
         return pa.table({"a": names.take(pa.array(other)), "b": names.take(pa.array(root[other]))})
 
-    return (sent.select("name", "family", "tokens", "to.*").groupBy("family", "level", "number")
-            .applyInArrow(compare, f"a {name_type}, b {name_type}"))
+    return sent.groupBy("group", "part").applyInArrow(compare, f"a {name_type}, b {name_type}")
+
+
+def packed(tokens: np.ndarray) -> bytes:
+    """The upper six bytes of each token, enough to tell the n-grams of two texts apart."""
+    return tokens.view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    out = np.zeros((len(data) // 6, 8), np.uint8)
+    out[:, 2:] = np.frombuffer(data, np.uint8).reshape(-1, 6)
+    return out.reshape(-1).view("<u8")

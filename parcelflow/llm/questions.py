@@ -84,12 +84,12 @@ def questions(block: int, keys: np.ndarray, weights: np.ndarray, ranges: int, *,
     })
 
 
-def answered(asked: DataFrame, answer: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray], *,
+def answered(asked: DataFrame, answer: Callable[..., np.ndarray], *,
              key_type: str = "<u8", weight_type: str = "u1") -> DataFrame:
-    """``answer(group, weights, first)`` for all questions of a range, sent back to the blocks.
+    """``answer(group, weights, first, block)`` for all questions of a range, sent back to the blocks.
 
-    ``group`` numbers equal keys alike, ``weights`` are those sent along, and ``first`` flags one
-    question of each group: that of the lowest block.
+    ``group`` numbers equal keys alike, ``weights`` are those sent along, ``first`` flags one question of
+    each group, that of the lowest block, and ``block`` tells who asked.
     """
     def run(rows: pa.Table) -> pa.Table:
         rows = rows.take(pc.sort_indices(rows, sort_keys=[("block", "ascending")]))
@@ -104,8 +104,9 @@ def answered(asked: DataFrame, answer: Callable[[np.ndarray, np.ndarray, np.ndar
         group[order] = np.cumsum(fresh, dtype=np.int32) - 1
         first = np.zeros(len(keys), dtype=bool)
         first[order[fresh]] = True
-        found = answer(group, weights, first)
-        size = found.dtype.itemsize // 1
+        asked_by = np.repeat(rows.column("block").to_numpy(), [len(b) // np.dtype(key_type).itemsize for b in blobs])
+        found = answer(group, weights, first, asked_by)
+        size = found.dtype.itemsize
         data, at, out = found.tobytes(), 0, []
         for blob in blobs:
             n = len(blob) // np.dtype(key_type).itemsize * size
@@ -116,14 +117,14 @@ def answered(asked: DataFrame, answer: Callable[[np.ndarray, np.ndarray, np.ndar
     return asked.groupBy("range").applyInArrow(run, ANSWER)
 
 
-def totals(group: np.ndarray, weights: np.ndarray, first: np.ndarray) -> np.ndarray:
+def totals(group: np.ndarray, weights: np.ndarray, first: np.ndarray, block: np.ndarray) -> np.ndarray:
     """Sum of the weights of each question's key."""
     if not len(group):
         return np.empty(0, np.int64)
     return np.bincount(group, weights)[group].astype(np.int64)
 
 
-def elsewhere(group: np.ndarray, weights: np.ndarray, first: np.ndarray) -> np.ndarray:
+def elsewhere(group: np.ndarray, weights: np.ndarray, first: np.ndarray, block: np.ndarray) -> np.ndarray:
     """1 where the key occurs at least twice in the corpus, plus 2 on one question of each key."""
     if not len(group):
         return np.empty(0, np.uint8)
@@ -131,6 +132,21 @@ def elsewhere(group: np.ndarray, weights: np.ndarray, first: np.ndarray) -> np.n
     return often.astype(np.uint8) + 2 * first.astype(np.uint8)
 
 
+def first_holder(group: np.ndarray, weights: np.ndarray, first: np.ndarray, block: np.ndarray) -> np.ndarray:
+    """The first row that holds the key, as :func:`row_number` counts, or 0 where no other block has it.
+
+    Here the weights are the rows' places in their blocks.
+    """
+    holder = np.zeros(int(group.max(initial=-1)) + 1, np.int64)
+    holder[group[first]] = row_number(block[first].astype(np.int64), weights[first])
+    return np.where(np.bincount(group, minlength=len(holder))[group] > 1, holder[group], 0)
+
+
+def row_number(block: np.ndarray | int, place: np.ndarray) -> np.ndarray:
+    """Number from 1 of the row at ``place`` of an ordered block."""
+    return (block << 24) + place.astype(np.int64) + 1
+
+
 def received(back: pa.Table) -> tuple[bytes, bytes]:
     """A block's answers in the order of its keys, and what it carried along."""
     back = back.take(pc.sort_indices(back, sort_keys=[("range", "ascending")]))
