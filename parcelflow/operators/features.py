@@ -16,7 +16,6 @@ from parcelflow.operators.profile import seeded_hash
 
 # Top bits of the 60-bit seeded hash that define split buckets.
 BUCKET_BITS = 18
-MAX_LEVELS = 10_000
 
 
 def split_sizes(n: int, test: float = 0.2, validate: float = 0.3) -> tuple[int, int, int]:
@@ -112,14 +111,11 @@ class OneHot:
     prefix: str
 
     @staticmethod
-    def fit(df: DataFrame, column: str, prefix: str | None = None,
-            max_levels: int = MAX_LEVELS) -> "OneHot":
+    def fit(df: DataFrame, column: str, prefix: str | None = None) -> "OneHot":
         types = column_types(df)
         distinct = (df.select(clean_value(column, types[column]).alias("_l"))
                     .where(F.col("_l").isNotNull()).distinct())
-        rows = distinct.orderBy("_l").limit(max_levels + 1).collect()
-        if len(rows) > max_levels:
-            raise ValueError(f"{column} has more than {max_levels} levels")
+        rows = distinct.orderBy("_l").collect()  # each level becomes a column
         return OneHot(column, [r["_l"] for r in rows], prefix or column)
 
     def names(self) -> list[str]:

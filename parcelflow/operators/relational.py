@@ -7,8 +7,6 @@ to a shuffle join otherwise, so nothing is broadcast without a size check.
 
 from __future__ import annotations
 
-from collections import Counter
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,13 +57,9 @@ def dedupe_columns(df: DataFrame) -> DataFrame:
     names = df.columns
     if len(set(names)) == len(names):
         return df
-    seen: Counter[str] = Counter()
-    positional = []
-    for name in names:
-        positional.append(name if not seen[name] else f"{name}__dup{seen[name]}")
-        seen[name] += 1
-    renamed = df.toDF(*positional)
-    return renamed.select(*[n for n in positional if "__dup" not in n])
+    first = [i for i, name in enumerate(names) if name not in names[:i]]
+    by_place = df.toDF(*[f"c{i}" for i in range(len(names))])
+    return by_place.select(*[F.col(f"c{i}").alias(names[i]) for i in first])
 
 
 def drop_columns(df: DataFrame, columns: list[str]) -> DataFrame:

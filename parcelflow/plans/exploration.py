@@ -19,7 +19,6 @@ from parcelflow.operators.features import MinMaxScaler
 from parcelflow.plans.acquire import distinct_sales
 from parcelflow.plans.features import parcel_mod_split
 from parcelflow.sources.storage import output_path, write_table
-from parcelflow.sources import models
 from parcelflow.sources.tables import read_properties, read_sales, table_path
 
 # Measures ranked by their correlation with the absolute log error.
@@ -119,42 +118,27 @@ def _eligible(df: DataFrame, features: list[str]) -> DataFrame:
     return df.where(cond)
 
 
-def fit_clustering(inputs: DataFrame, name: str, data_dir: str | None = None,
-                   k: int | None = None) -> tuple[KMeansModel, DataFrame]:
-    """Fit one clustering on the train rows of its eligible parcels.
-
-    With ``data_dir`` the fit is kept in the model store, keyed by the parcel files'
-    fingerprint, and later jobs on the same input reuse it.
-    """
+def fit_clustering(inputs: DataFrame, name: str, k: int | None = None) -> tuple[KMeansModel, DataFrame]:
+    """Fit one clustering on the train rows of its eligible parcels."""
     x, y, k_default = CLUSTERINGS[name]
     k = k or k_default
     eligible = _eligible(inputs, [x, y])
     train = eligible.where(F.col("split") == "train")
-    spark = inputs.sparkSession
-    key = None
-    if data_dir is not None:
-        fingerprint = models.file_fingerprint(spark, [table_path(data_dir, "properties_2017")])
-        key = models.model_key("parcel_kmeans", name, k, KMEANS_SEED, fingerprint)
-        stored = models.load(spark, key)
-        if stored is not None:
-            return KMeansModel.from_dict(stored), eligible
     scaler = MinMaxScaler.fit(train, [x, y])
     model = fit_kmeans(train, [x, y], k, seed=KMEANS_SEED, scaler=scaler)
-    if key is not None:
-        models.save(spark, key, model.to_dict())
     return model, eligible
 
 
 def kmeans_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = cluster_inputs(spark, data_dir)
-    model, eligible = fit_clustering(inputs, "age_tr_cluster", data_dir)
+    model, eligible = fit_clustering(inputs, "age_tr_cluster")
     return model.transform(eligible, "cluster").select("parcelid", "split", "cluster")
 
 
 def kmeans_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Centroids in original units (means of train members) with their train sizes."""
     inputs = cluster_inputs(spark, data_dir)
-    model, eligible = fit_clustering(inputs, "age_tr_cluster", data_dir)
+    model, eligible = fit_clustering(inputs, "age_tr_cluster")
     train = model.transform(eligible.where(F.col("split") == "train"), "cluster")
     return train.groupBy("cluster").agg(F.avg("home_age").alias("home_age"),
                                         F.avg("tax_rate").alias("tax_rate"),
@@ -167,7 +151,7 @@ def cluster_features(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = cluster_inputs(spark, data_dir)
     labels = {}
     for name in CLUSTERINGS:
-        model, _ = fit_clustering(inputs, name, data_dir)
+        model, _ = fit_clustering(inputs, name)
         labels[name] = model.label()
     return inputs.select("parcelid", "split", *[col.alias(n) for n, col in labels.items()])
 
@@ -193,11 +177,11 @@ def kmeans_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeans_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labels for k = 2..5 side by side on every eligible parcel, fitted on train (the four
-    fits run concurrently; each is kept in the model store)."""
+    fits run concurrently)."""
     inputs = cluster_inputs(spark, data_dir)
     ks = list(range(2, 6))
     with ThreadPoolExecutor(max_workers=4) as pool:
-        fitted = list(pool.map(lambda k: fit_clustering(inputs, "age_tr_cluster", data_dir, k),
+        fitted = list(pool.map(lambda k: fit_clustering(inputs, "age_tr_cluster", k),
                                ks))
     eligible = fitted[0][1]
     return eligible.select("parcelid", "split",
@@ -210,7 +194,7 @@ def cluster_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = cluster_inputs(spark, data_dir)
     parts = []
     for name, (x, y, _) in CLUSTERINGS.items():
-        model, eligible = fit_clustering(inputs, name, data_dir)
+        model, eligible = fit_clustering(inputs, name)
         train = model.transform(eligible.where(F.col("split") == "train"), "cluster")
         ranges = column_ranges(train, [x, y])
         (xlo, xhi), (ylo, yhi) = ranges[x], ranges[y]
