@@ -1,11 +1,12 @@
 """Join of documents whose sets of word n-grams are similar, without comparing all pairs.
 
 1. *Candidates.*  Two sets with Jaccard similarity ``t`` differ in few n-grams.  Cut the space of
-   n-grams into one part more than that number, and the two sets agree wholly on at least one part.
-   Each document asks the corpus whether any part of it occurs elsewhere; most documents have none
-   and are done.  Small sets use pairs of their smallest n-grams in the same way.
+   n-grams into half as many parts again as that number, and the two sets agree wholly on a third of
+   them.  Each document asks the corpus which of its parts occur elsewhere; those with fewer are done.
+   Small sets ask for pairs of their smallest n-grams, of which linked sets share at least one.
 2. *Groups.*  Sets that share a part are similar and form a group, named by the first row that holds the
-   part; a group with very many sets is dealt into smaller ones.
+   part; a group with very many sets is dealt into smaller ones.  As linked sets share many parts, each
+   set leaves out the groups in which it has fewest (:func:`groups_to_join`).
 3. *Token-group matrix.*  Each group stores the union of its members' n-grams.  A set's overlap with
    that union bounds its overlap with every member, so only groups that pass the bound are opened and
    compared exactly.
@@ -27,6 +28,7 @@ from .textarrays import Runs, Words, lower_ascii, mix, not_space, text_bytes
 
 SMALL = 64  # sets up to this size use pairs of n-grams, larger ones use parts
 GROWTH = 1.3  # ratio of the sizes for which the number of parts is the same
+EXTRA = 0.5  # parts beyond the number of differing n-grams, as a share of that number
 GROUP = 1000  # members of a group
 
 
@@ -59,20 +61,24 @@ def sum_by(place: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
     return low.astype(np.uint64) + (high.astype(np.uint64) << np.uint64(32))
 
 
-def signatures(sets: Sets, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """``(text, key)`` such that two linked sets have at least one key in common."""
+def signatures(sets: Sets, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``(text, key, level, need)`` such that two linked sets have ``need`` keys of one level in common."""
     t, out = percent / 100, []
     least = (sets.size * percent + 99) // 100  # n-grams that a linked set must share
     small = np.flatnonzero((sets.size > 1) & (sets.size <= SMALL))
     one = np.flatnonzero(sets.size == 1)
-    out.append((one, sets.token[sets.first[one]]))
+
+    def add(rows: np.ndarray, key: np.ndarray, level: np.ndarray | int = 0, need: np.ndarray | int = 1) -> None:
+        out.append(np.broadcast_arrays(rows, key, level, need))
+
+    add(one, sets.token[sets.first[one]])
     # Of the first (size - least + 2) n-grams in order, a linked set has at least two.
     prefix = (sets.size - least + 2)[small]
     for j in range(1, int(prefix.max(initial=0))):
         for i in range(j):
             rows = small[prefix > j]
             a, b = sets.token[sets.first[rows] + i], sets.token[sets.first[rows] + j]
-            out.append((rows, mix(a * np.uint64(3) + b)))
+            add(rows, mix(a * np.uint64(3) + b))
     level = lambda size: np.floor(np.log(np.maximum(size, SMALL + 1) / (SMALL + 1)) / np.log(GROWTH) + 1e-9).astype(np.int64)
     widest = np.floor(sets.size / t + 1e-9).astype(np.int64)
     low, high = level(sets.size), level(widest)
@@ -81,7 +87,8 @@ def signatures(sets: Sets, percent: int) -> tuple[np.ndarray, np.ndarray]:
         if not len(texts):
             continue
         largest = (SMALL + 1) * GROWTH ** (low[texts] + up + 1)
-        parts = np.floor(2 * largest * (1 - t) / (1 + t) + 1e-9).astype(np.int64) + 1
+        differing = np.floor(2 * largest * (1 - t) / (1 + t) + 1e-9).astype(np.int64)
+        parts = differing + 1 + (EXTRA * differing).astype(np.int64)
         begin = np.cumsum(parts) - parts
         where = np.full(len(sets.size), -1)
         where[texts] = np.arange(len(texts))
@@ -92,9 +99,38 @@ def signatures(sets: Sets, percent: int) -> tuple[np.ndarray, np.ndarray]:
         key = sum_by(place, mix(token + np.uint64(1)), total)
         filled = np.flatnonzero(np.bincount(place, minlength=total))
         owner = np.repeat(np.arange(len(texts)), parts)[filled]
-        salt = (filled - begin[owner]) * 1000 + low[texts][owner] + up
-        out.append((texts[owner], mix(key[filled] + mix(salt.astype(np.uint64)))))
-    return np.concatenate([a for a, _ in out]), np.concatenate([b for _, b in out])
+        own_level = low[texts] + up
+        salt = (filled - begin[owner]) * 1000 + own_level[owner]
+        # Sets also agree on parts that are empty in both, which have no key.
+        need = np.maximum(np.bincount(owner, minlength=len(texts)) - differing, 1)
+        add(texts[owner], mix(key[filled] + mix(salt.astype(np.uint64))), own_level[owner] + 1, need[owner])
+    return tuple(np.concatenate(column) for column in zip(*out))
+
+
+def groups_to_join(text: np.ndarray, level: np.ndarray, need: np.ndarray, holder: np.ndarray) -> np.ndarray:
+    """Distinct ``(text, holder)`` columns such that two linked texts have a holder in common.
+
+    ``holder`` is the first row with the key, or 0 for a key that no other text has.  A text that shares fewer
+    than ``need`` keys of a level has no partner there.  Of two texts that share ``need`` keys, each may
+    do without just under half of them, so the holders of fewest keys are left out.
+    """
+    text, level, need, holder = (x[holder > 0] for x in (text, level, need, holder))
+    order = np.lexsort((holder, level, text))
+    text, level, need, holder = (x[order] for x in (text, level, need, holder))
+    new_level = np.ones(len(text), dtype=bool)
+    new_level[1:] = (text[1:] != text[:-1]) | (level[1:] != level[:-1])
+    new = new_level.copy()
+    new[1:] |= holder[1:] != holder[:-1]
+    first = np.flatnonzero(new)
+    keys = np.diff(np.append(first, len(text)))
+    place = np.cumsum(new_level)[first] - 1
+    enough = np.bincount(place, keys) >= need[new_level] if len(place) else np.empty(0, bool)
+    order = np.lexsort((holder[first], keys, place))
+    first, keys, place = first[order], keys[order], place[order]
+    total = np.cumsum(keys)
+    before = (total - keys)[np.searchsorted(place, place)]
+    kept = first[enough[place] & (total - before > (need[first] - 1) // 2)]
+    return np.unique(np.stack([text[kept], holder[kept]]), axis=1)
 
 
 def linked(tokens: list[np.ndarray], members: int, percent: int) -> np.ndarray:
@@ -151,18 +187,18 @@ def similar_groups(docs: DataFrame, ngram: int = 5, percent: int = 80) -> DataFr
     ranges = corpus.ranges
 
     def ask(docs: pa.Table) -> pa.Table:
-        text, keys = signatures(Sets(docs.column("text"), ngram), percent)
+        text, keys, _, _ = signatures(Sets(docs.column("text"), ngram), percent)
         values, shown = np.unique(keys, return_index=True)
         return questions(docs.column("block")[0].as_py(), values, text[shown], ranges,
                          key_type="<u4", weight_type="<u4")
 
     def describe(docs: pa.Table, found: bytes, carry: bytes) -> pa.Table:
         sets, block = Sets(docs.column("text"), ngram), docs.column("block")[0].as_py()
-        text, keys = signatures(sets, percent)
+        text, keys, level, need = signatures(sets, percent)
         _, shown, inverse, count = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
         holder = np.frombuffer(found, "<i8")
         holder = np.where((holder == 0) & (count > 1), row_number(block, text[shown]), holder)[inverse]
-        pairs = np.unique(np.stack([text, holder])[:, holder > 0], axis=1)
+        pairs = groups_to_join(text, level, need, holder)
         texts = len(docs)
         at = np.searchsorted(pairs[0], np.arange(texts + 1))
         names = [sum_by(sets.text, mix(sets.token + np.uint64(k)), texts).view(np.int64) for k in (11, 12)]

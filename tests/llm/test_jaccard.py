@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
 from parcelflow.llm import jaccard
@@ -58,6 +59,16 @@ def test_groups_equal_all_pairs(spark, monkeypatch, ngram, percent, group):
     assert len(set(label)) < len(rows) - 50
 
 
+def test_texts_that_share_only_passages_join_no_group():
+    none = np.empty(0, np.int64)
+    assert jaccard.groups_to_join(none, none, none, none).shape == (2, 0)
+    # Text 0 shares two keys where three are needed; text 1 shares five, one of them with another holder.
+    text = np.array([0, 0, 0, 1, 1, 1, 1, 1])
+    holder = np.array([7, 7, 0, 7, 7, 7, 7, 9])
+    got = jaccard.groups_to_join(text, np.ones(8, int), np.full(8, 3), holder)
+    assert got.T.tolist() == [[1, 7]]
+
+
 def test_empty_table(spark):
     assert jaccard.similar_groups(spark.createDataFrame([], "doc_id long, text string, a int")).collect() == []
 
