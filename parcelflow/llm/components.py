@@ -16,8 +16,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     to shared storage after each round; only the number of changes comes back.  Repeated edges and
     loops do no harm, edges with a null end are left out.
     """
-    both = edges.where("a is not null and b is not null").select("a", "b")
-    both = cut_lineage(both.union(both.select("b", "a")).distinct())
+    # Both directions come from one evaluation: a second one may give other edges of the same component.
+    ways = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
+    both = cut_lineage(edges.where("a is not null and b is not null").select(ways.alias("way")).select("way.*").distinct())
     labels = cut_lineage(both.groupBy(F.col("a").alias("node"))
                          .agg(F.least(F.min("a"), F.min("b")).alias("component")))
     while True:

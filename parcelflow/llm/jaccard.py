@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -249,10 +250,12 @@ def group_links(sets: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
     name_type = sets.schema["name"].dataType.simpleString()
 
     def compare(rows: pa.Table) -> pa.Table:
-        member = np.array(rows.column("member").to_pylist(), dtype=bool)
-        order = np.argsort(~member, kind="stable")
-        root = linked([unpacked(rows.column("tokens")[int(i)].as_py()) for i in order], int(member.sum()), percent)
-        names = rows.column("name").take(pa.array(order))
+        # Members first; the order within them must not depend on how rows arrived, so that a repeated task gives equal links.
+        rows = rows.take(pc.sort_indices(rows, sort_keys=[
+            ("member", "descending"), ("name", "ascending"), ("tokens", "ascending")]))
+        members = sum(rows.column("member").to_pylist())
+        root = linked([unpacked(tokens) for tokens in rows.column("tokens").to_pylist()], members, percent)
+        names = rows.column("name")
         other = np.flatnonzero(root != np.arange(len(root)))
         return pa.table({"a": names.take(pa.array(other)), "b": names.take(pa.array(root[other]))})
 
