@@ -79,13 +79,16 @@ def drop_keys(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     return df.join(keys.select(key).distinct(), key, "left_anti")
 
 
-def drop_rare_levels(df: DataFrame, column: str, min_count: int) -> DataFrame:
+def drop_rare_levels(df: DataFrame, column: str, min_count: int,
+                     learn_on: Column | None = None) -> DataFrame:
     """Keep rows whose level of ``column`` (NULL is a level) has at least ``min_count`` rows.
 
     Level counts are a partial aggregate; the kept levels are matched back with a null-safe
-    semi join, so a level holding most rows is never gathered into one task.
+    semi join, so a level holding most rows is never gathered into one task.  With ``learn_on``
+    only the rows that meet it are counted.
     """
-    levels = (df.groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
+    counted = df if learn_on is None else df.where(learn_on)
+    levels = (counted.groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
               .where(F.col("_n") >= min_count).select(F.col(column).alias("_level")))
     return df.join(levels, df[column].eqNullSafe(levels["_level"]), "left_semi")
 

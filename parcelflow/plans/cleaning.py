@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from parcelflow.plans.acquire import LATEST_2017_SALES_WITH_LOOKUPS
 from parcelflow.plans import sqlparts as q
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelflow.functions import derived
@@ -123,8 +123,12 @@ def drop_rare_zip_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_rare_levels(parcels, "regionidzip", RARE_LEVEL_MIN)
 
 
-def analysis_table(acquired: DataFrame) -> DataFrame:
-    """Acquired rows to the analysis table of single-unit homes with derived measures."""
+def analysis_table(acquired: DataFrame, keep: tuple[str, ...] = (),
+                   learn_on: Column | None = None) -> DataFrame:
+    """Acquired rows to the analysis table of single-unit homes with derived measures.
+
+    Columns named in ``keep`` stay too; with ``learn_on`` only rows that meet it decide which
+    counties are rare."""
     homes = acquired.where(F.col("propertylandusedesc").isin(derived.SINGLE_UNIT_HOMES))
     copies = {new: derived._num(old) for old, new in ANALYSIS_RENAMES}
     key = derived.date_key(F.trim(F.col("transactiondate")))
@@ -135,8 +139,8 @@ def analysis_table(acquired: DataFrame) -> DataFrame:
         F.abs(derived._num("logerror")).alias("abs_logerr"),
         F.col("propertylandusedesc").alias("home_type"),
         derived.county_from_fips("fips").alias("county"),
-        derived.quadrimester(key).alias("quadrimester"))
-    return drop_rare_levels(out, "county", RARE_LEVEL_MIN).select(*ANALYSIS_COLUMNS)
+        derived.quadrimester(key).alias("quadrimester"), *keep)
+    return drop_rare_levels(out, "county", RARE_LEVEL_MIN, learn_on).select(*ANALYSIS_COLUMNS, *keep)
 
 
 def build_analysis_table(spark: SparkSession, data_dir: str) -> DataFrame:

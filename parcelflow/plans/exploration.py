@@ -11,13 +11,13 @@ from concurrent.futures import ThreadPoolExecutor
 
 from parcelflow.functions import derived
 from parcelflow.functions.missing import finite
-from parcelflow.operators import stats
+from parcelflow.operators import profile, stats
 from parcelflow.operators.cluster import (KMeansModel, fit_kmeans, mllib_cost_curve,
                                          silhouette_curve)
 from parcelflow.operators.distributions import bin_of, column_ranges, joint_bins
 from parcelflow.operators.features import MinMaxScaler
 from parcelflow.plans.acquire import distinct_sales
-from parcelflow.plans.features import parcel_mod_split
+from parcelflow.plans.features import parcel_mod_split, prepare_splits_train_fit
 from parcelflow.sources.storage import output_path, write_table
 from parcelflow.sources.tables import read_properties, read_sales, table_path
 
@@ -280,6 +280,18 @@ def driver_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(report, output_path(spark, "driver_analysis", data_dir))
 
 
+def train_driver_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each numeric measure of the prepared train rows, room flags included: its summary and its
+    correlation with the absolute log error, ranked."""
+    train = prepare_splits_train_fit(spark, data_dir).where(F.col("split") == "train").drop("split")
+    flags = derived.room_flags("num_bedroom", "num_bathroom")
+    rows = train.select("*", *[col.alias(name) for name, col in flags.items()])
+    measures = [name for name, kind in rows.dtypes
+                if kind in ("double", "int") and name not in ("parcelid", "sale_id")]
+    ranked = stats.target_correlations(rows, measures, "abs_logerr").drop("n")
+    return profile.describe(rows, measures).join(ranked, "column_name")
+
+
 # --------------------------------------------------------------------------- reference SQL
 # DuckDB statements of what the jobs above return, over views named like the tables.
 _SOLD = f"""(SELECT s.id AS sale_id, s.logerror, abs(s.logerror) AS abs_logerr,

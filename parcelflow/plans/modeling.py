@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from parcelflow.functions import derived
 from parcelflow.functions.missing import finite
-from parcelflow.operators.distributions import binned_means
+from parcelflow.operators.distributions import binned_means, histograms
 from parcelflow.operators.features import MinMaxScaler
 from parcelflow.operators.regression import (LinearModel, MeanBaseline, fit_lasso,
                                              fit_least_squares, rmse_by_split)
@@ -175,6 +175,16 @@ def residuals(spark: SparkSession, data_dir: str) -> DataFrame:
                          (base.prediction() - F.col("logerror")).alias("baseline_residual"))
 
 
+def residual_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train residuals of the degree-2 polynomial model and of the mean baseline, ten bins each."""
+    rows = model_rows(spark, data_dir).where(finite(F.col(LABEL))).persist(StorageLevel.MEMORY_AND_DISK)
+    train = fit_candidate(rows, "poly2").transform(_train(rows), name="predicted")
+    base = MeanBaseline.fit(_train(rows), LABEL)
+    errors = train.select((F.col("predicted") - F.col(LABEL)).alias("model"),
+                          (base.prediction() - F.col(LABEL)).alias("baseline"))
+    return histograms(errors, ["model", "baseline"]).withColumnRenamed("column_name", "series")
+
+
 def score_parcels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted log error of every parcel with the six features, written as a table."""
     rows = _persisted_rows(spark, data_dir)

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelflow.functions.derived import county_from_fips
-from parcelflow.functions.missing import clean_value
+from parcelflow.functions.missing import clean_value, finite
 from parcelflow.functions.quantiles import grouped_exact_quantiles
 from parcelflow.functions.ranking import previous_in_key
 from parcelflow.operators.profile import duplicate_summary
@@ -152,7 +152,48 @@ def parcel_sale_history(spark: SparkSession, data_dir: str) -> DataFrame:
                        F.datediff("sale_date", "prev_sale_date").alias("days_since_previous"))
 
 
+def local_error_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sale with the mean errors of all earlier sales in its map cell of 0.01 degree.
+
+    Sales are first summed by cell and day, so the running sums of even the busiest cell go over
+    no more rows than there are days; sales on the same day don't count as earlier.
+    """
+    sales = dated_sales(read_sales(spark, data_dir)).where(
+        finite(F.col("logerror")) & F.col("sale_date").isNotNull())
+    cells = read_properties(spark, data_dir).where(
+        finite(F.col("latitude")) & finite(F.col("longitude"))).select(
+        "parcelid", F.floor(F.col("latitude") / 10000).alias("cell_lat"),
+        F.floor(F.col("longitude") / 10000).alias("cell_lon"))
+    located = sales.join(cells, "parcelid")
+    day = ["cell_lat", "cell_lon", "sale_date"]
+    daily = located.groupBy(*day).agg(F.count("*").alias("n"), F.sum("logerror").alias("error"),
+                                      F.sum(F.abs("logerror")).alias("size"))
+    before = Window.partitionBy("cell_lat", "cell_lon").orderBy("sale_date").rowsBetween(
+        Window.unboundedPreceding, -1)
+    earlier = daily.select(*day, F.coalesce(F.sum("n").over(before), F.lit(0)).alias("n_earlier"),
+                           F.sum("error").over(before).alias("error"),
+                           F.sum("size").over(before).alias("size"))
+    return located.join(earlier, day).select(
+        F.col("id").alias("sale_id"), "parcelid", *day[2:], *day[:2], "n_earlier",
+        (F.col("error") / F.col("n_earlier")).alias("mean_earlier_logerror"),
+        (F.col("size") / F.col("n_earlier")).alias("mean_earlier_abs_logerror"))
+
+
 # --------------------------------------------------------------------------- reference SQL
+LOCAL_ERROR_HISTORY = f"""
+SELECT id AS sale_id, parcelid, sale_date, cell_lat, cell_lon, count(*) OVER w AS n_earlier,
+       avg(logerror) OVER w AS mean_earlier_logerror,
+       avg(abs(logerror)) OVER w AS mean_earlier_abs_logerror
+FROM (SELECT s.*, floor(p.latitude / 10000)::BIGINT AS cell_lat,
+             floor(p.longitude / 10000)::BIGINT AS cell_lon
+      FROM (SELECT *, {SALE_DATE} AS sale_date FROM {DISTINCT_SALES}) s
+      JOIN properties_2017 p ON p.parcelid = s.parcelid
+      WHERE isfinite(s.logerror) AND sale_date IS NOT NULL
+        AND isfinite(p.latitude) AND isfinite(p.longitude))
+WINDOW w AS (PARTITION BY cell_lat, cell_lon ORDER BY sale_date
+             RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING)
+"""
+
 
 DUPLICATE_SALE_SUMMARY = f"""
 SELECT n_rows, n_distinct, n_rows - n_distinct AS extra_copies,

@@ -8,13 +8,15 @@ state layout starts a new checkpoint instead of reading an incompatible one.
 
 from __future__ import annotations
 
+import uuid
+
 from parcelflow.plans import sqlparts as q
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelflow.operators.relational import latest_per_key
 from parcelflow.plans.modeling import fit_candidate, model_rows, parcel_features
-from parcelflow.sources.storage import output_path, write_table
+from parcelflow.sources.storage import move, output_path, path_exists, write_table
 from parcelflow.sources.tables import read_properties, read_sales
 from parcelflow.streaming import sales as S
 
@@ -53,10 +55,16 @@ def stream_monthly_logerror(spark: SparkSession, data_dir: str, files_per_batch:
 
 def stream_score_sales(spark: SparkSession, data_dir: str, files_per_batch: int = 1
                        ) -> DataFrame:
-    """Fit the linear model on train sales once, store it, then score the sales stream."""
+    """Fit the linear model on train sales before the stream first starts, then score the stream.
+
+    The model is stored beside the checkpoint; a restarted stream goes on with the same one.
+    """
     p = _paths(spark, "stream_score_sales", data_dir)
-    model = fit_candidate(model_rows(spark, data_dir), "linear")
-    model.pipeline.write().overwrite().save(p["model"])
+    if not path_exists(spark, p["model"]):
+        model = fit_candidate(model_rows(spark, data_dir), "linear")
+        unfinished = f"{p['model']}-{uuid.uuid4().hex}"
+        model.pipeline.save(unfinished)
+        move(spark, unfinished, p["model"])  # so that a stored model is always whole
     source = S.sales_stream(spark, data_dir, S.SALES_FILE, files_per_batch)
     feats = parcel_features(read_properties(spark, data_dir))
     S.score_stream(spark, source, p["model"], feats, p["output"], p["checkpoint"])

@@ -11,7 +11,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from parcelflow.plans import exploration, modeling
+from pyspark.sql import functions as F
+
+from parcelflow.plans import acquire, exploration, features, modeling
 from parcelflow.operators import stats
 
 
@@ -51,6 +53,30 @@ def test_linear_regression_matches_least_squares(spark, odd, model_frame):
         assert math.isclose(got[split][1], want, rel_tol=1e-6), (split, got[split], want)
 
 
+def test_residual_histograms_match_least_squares(spark, odd, model_frame):
+    train = model_frame[(model_frame.split == "train") & np.isfinite(model_frame.logerror)]
+    x, y = train[modeling.FEATURES].to_numpy(float), train.logerror.to_numpy()
+    design = _design(train, 2, x.min(axis=0), x.max(axis=0))
+    beta, *_ = np.linalg.lstsq(design, y, rcond=None)
+    got = modeling.residual_histograms(spark, odd).toPandas().sort_values(["series", "bin"])
+    for series, residual in (("model", design @ beta - y), ("baseline", y.mean() - y)):
+        n, edges = np.histogram(residual, 10)
+        own = got[got.series == series]
+        assert own.n.sum() == len(y) and np.abs(own.n.to_numpy() - n).sum() <= 2  # values on an edge
+        assert np.allclose(own.lower, edges[:-1], atol=1e-5) and np.allclose(own.upper, edges[1:], atol=1e-5)
+
+
+def test_other_splits_never_change_prepared_train_rows(spark, data_dir):
+    acquired = acquire.build_latest_sales(*acquire._sources(spark, os.path.join(data_dir, "sf0.001")))
+    train = F.col("parcelid") % 10 <= 5
+    changed = acquired.withColumns({c: F.when(train, F.col(c)).otherwise(F.col(c) * 1.1)
+                                    for c in ("taxamount", "yearbuilt", "lotsizesquarefeet")})
+    first, second = (sorted(map(tuple, features.splits_fitted_on_train(rows).where("split = 'train'").collect()))
+                     for rows in (acquired, changed))
+    assert first and first == second
+    assert max(row[5] for row in first) == 1.0 and min(row[5] for row in first) == 0.0
+
+
 def test_polynomial_regression_matches_least_squares(spark, odd, model_frame):
     train = model_frame[model_frame.split == "train"]
     x = train[modeling.FEATURES].to_numpy(float)
