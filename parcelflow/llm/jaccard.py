@@ -5,8 +5,8 @@
    them.  Each document asks the corpus which of its parts occur elsewhere; those with fewer are done.
    Small sets ask for pairs of their smallest n-grams, of which linked sets share at least one.
 2. *Groups.*  Sets that share a part are similar and form a group, named by the first row that holds the
-   part; a group with very many sets is dealt into smaller ones.  As linked sets share many parts, each
-   set leaves out the groups in which it has fewest (:func:`groups_to_join`).
+   part.  As linked sets share many parts, each set leaves out the groups in which it has fewest
+   (:func:`groups_to_join`).  Large groups are dealt over many tasks (:func:`group_links`).
 3. *Token-group matrix.*  Each group stores the union of its members' n-grams.  A set's overlap with
    that union bounds its overlap with every member, so only groups that pass the bound are opened and
    compared exactly.
@@ -30,7 +30,7 @@ from .textarrays import Runs, Words, lower_ascii, mix, not_space, text_bytes
 SMALL = 64  # sets up to this size use pairs of n-grams, larger ones use parts
 GROWTH = 1.3  # ratio of the sizes for which the number of parts is the same
 EXTRA = 0.5  # parts beyond the number of differing n-grams, as a share of that number
-GROUP = 1000  # members of a group
+GROUP = 1000  # sets of a group that one task compares
 
 
 class Sets:
@@ -235,31 +235,57 @@ def similar_groups(docs: DataFrame, ngram: int = 5, percent: int = 80) -> DataFr
 def group_links(sets: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
     """Links (``a``, ``b``) that connect what belongs together among sets (``name``, ``row``, ``group``).
 
-    Groups of one have no partner and are left out before their ``tokens`` are fetched.  A group with very
-    many sets is dealt into parts by hash: each set is a member of one part and is compared with those after it.
+    A group of up to ``GROUP`` sets is compared in one task.  A larger one is dealt into chunks of that
+    size.  First all chunks are compared with one set, the centre: what links to it belongs together
+    without further comparison, which settles most of a large group of near copies.  The sets that
+    remain are dealt into parts, and each part is compared with each chunk.  So no task holds more than a
+    part and a chunk, however large the group is.
+    """
+    several = sets.groupBy("group").agg(F.count("*").alias("sets"), F.min("row").alias("centre")).where("sets > 1")
+    chunks = F.ceil(F.col("sets") / GROUP).cast("int")
+    placed = (sets.join(several, "group").withColumn("chunks", chunks)
+              .withColumn("chunk", F.pmod(F.xxhash64("row"), "chunks").cast("int")))
+    centre, every_chunk = F.expr("row = centre"), F.expr("sequence(0, chunks - 1)")
+    near = cut_lineage(compared(placed.select(
+        "name", "row", "group", F.lit(0).alias("part"), (centre | (F.col("chunks") == 1)).alias("member"),
+        F.explode(F.when(centre, every_chunk).otherwise(F.array("chunk"))).alias("chunk")), tokens, percent))
+
+    large = placed.where("chunks > 1 and row <> centre")
+    rest = large.join(near.select("group", "row"), ["group", "row"], "left_anti")
+    parts = rest.groupBy("group").agg(F.ceil(F.count("*") / GROUP).cast("int").alias("parts"))
+    members = rest.join(parts, "group").select(
+        "name", "row", "group", F.pmod(F.xxhash64("row", F.lit(1)), "parts").cast("int").alias("part"),
+        F.lit(True).alias("member"), F.explode(every_chunk).alias("chunk"))
+    others = large.join(parts, "group").select(
+        "name", "row", "group", F.explode(F.expr("sequence(0, parts - 1)")).alias("part"),
+        F.lit(False).alias("member"), "chunk")
+    links = near.select("a", "b").union(compared(members.union(others), tokens, percent).select("a", "b"))
+    return links.where("a <> b")
+
+
+def compared(placed: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
+    """Links among sets that share a ``group``, ``part`` and ``chunk``, of which at least one is a ``member``.
+
+    Returns ``group``, ``row`` and name ``a`` of each set linked with an earlier one, whose name is ``b``.
     """
-    count = (F.ceil(F.count("*") / GROUP)).cast("int")
-    several = sets.groupBy("group").agg(F.count("*").alias("sets"), count.alias("parts")).where("sets > 1")
-    number = F.pmod(F.xxhash64("name"), F.col("parts")).cast("int")
-    to = F.transform(F.sequence(number, F.col("parts") - 1), lambda k: F.struct(
-        "group", k.alias("part"), (k == number).alias("member")))
-    placed = sets.join(several, "group").select("name", "row", F.explode(to).alias("to"))
     # All places of a set travel with its one copy of the tokens until the last shuffle.
-    sent = (placed.groupBy("name", "row").agg(F.collect_list("to").alias("to")).join(tokens, "row")
-            .select("name", "tokens", F.explode("to").alias("to")).select("name", "tokens", "to.*"))
-    name_type = sets.schema["name"].dataType.simpleString()
+    sent = (placed.groupBy("name", "row").agg(F.collect_list(F.struct("group", "part", "chunk", "member")).alias("to"))
+            .join(tokens, "row").select("name", "row", "tokens", F.explode("to").alias("to"))
+            .select("name", "row", "tokens", "to.*"))
+    name_type = placed.schema["name"].dataType.simpleString()
 
     def compare(rows: pa.Table) -> pa.Table:
         # Members first; the order within them must not depend on how rows arrived, so that a repeated task gives equal links.
-        rows = rows.take(pc.sort_indices(rows, sort_keys=[
-            ("member", "descending"), ("name", "ascending"), ("tokens", "ascending")]))
+        rows = rows.take(pc.sort_indices(rows, sort_keys=[("member", "descending"), ("row", "ascending")]))
         members = sum(rows.column("member").to_pylist())
         root = linked([unpacked(tokens) for tokens in rows.column("tokens").to_pylist()], members, percent)
-        names = rows.column("name")
-        other = np.flatnonzero(root != np.arange(len(root)))
-        return pa.table({"a": names.take(pa.array(other)), "b": names.take(pa.array(root[other]))})
+        other = pa.array(np.flatnonzero(root != np.arange(len(root))))
+        first = pa.array(root[other.to_numpy()])
+        return pa.table({"group": rows.column("group").take(other), "row": rows.column("row").take(other),
+                         "a": rows.column("name").take(other), "b": rows.column("name").take(first)})
 
-    return sent.groupBy("group", "part").applyInArrow(compare, f"a {name_type}, b {name_type}")
+    return sent.groupBy("group", "part", "chunk").applyInArrow(
+        compare, f"group bigint, row bigint, a {name_type}, b {name_type}")
 
 
 def packed(tokens: np.ndarray) -> bytes:

@@ -59,6 +59,17 @@ def test_groups_equal_all_pairs(spark, monkeypatch, ngram, percent, group):
     assert len(set(label)) < len(rows) - 50
 
 
+def test_large_group_is_settled_by_its_centre_and_by_parts(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "GROUP", 3)
+    # Made-up sets of one group: 0-19 are alike, 20-27 are alike but unlike the others, 28 and 29 are alone.
+    kinds = [range(100)] * 20 + [range(200, 300)] * 8 + [range(400, 500), range(600, 700)]
+    token = lambda i, kind: jaccard.packed(np.array(sorted(set(kind) - {kind[i]}), np.uint64) << np.uint64(20))
+    sets = spark.createDataFrame([(i, i + 1, 5) for i in range(30)], "name long, row long, group long")
+    tokens = spark.createDataFrame([(i + 1, token(i, k)) for i, k in enumerate(kinds)], "row long, tokens binary")
+    found = connected_components(jaccard.group_links(sets, tokens, 80)).collect()
+    assert dict(map(tuple, found)) == {i: 0 if i < 20 else 20 for i in range(28)}
+
+
 def test_texts_that_share_only_passages_join_no_group():
     none = np.empty(0, np.int64)
     assert jaccard.groups_to_join(none, none, none, none).shape == (2, 0)
