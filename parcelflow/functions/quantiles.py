@@ -32,24 +32,18 @@ DEFAULT_ACCURACY = 10_000
 COLLECT_LIMIT = 200_000
 # Fractions of a bracket sketched per refinement pass.
 GRID = 64
-# Broadcast the per-group state when it has at most this many groups; otherwise shuffle-join.
-BROADCAST_GROUPS = 100_000
-MAX_PASSES = 12
 # A group known to hold at most this many values is small enough for one exact-percentile
 # buffer (8 MB of doubles); larger groups take the bracketing path.
 EXACT_BUFFER_LIMIT = 1_000_000
 
 
-def _null_safe_join(data: DataFrame, state: DataFrame, keys: list[str], n_groups: int) -> DataFrame:
+def _null_safe_join(data: DataFrame, state: DataFrame, keys: list[str]) -> DataFrame:
     if not keys:
         data = data.withColumn("_qkey", F.lit(0))
         state = state.withColumn("_qkey", F.lit(0))
         keys = ["_qkey"]
-        n_groups = 1
     renamed = state.select(*[F.col(k).alias(f"_s_{k}") for k in keys],
                            *[c for c in state.columns if c not in keys])
-    if n_groups <= BROADCAST_GROUPS:
-        renamed = F.broadcast(renamed)
     cond = None
     for k in keys:
         part = data[k].eqNullSafe(renamed[f"_s_{k}"])
@@ -125,13 +119,12 @@ def grouped_exact_quantiles(
         cand += [F.col("approx")[3 * i + j] for j in range(3)]
     state = sketch.withColumns(first).withColumn("cand", F.array(*cand)).drop("approx")
     state = state.persist(StorageLevel.MEMORY_AND_DISK)
-    n_groups = state.count()
     cached = [state]
     per = 3
 
-    final = None
-    for _ in range(MAX_PASSES):
-        joined = _null_safe_join(base, state.select(*keys, "cand"), keys, n_groups)
+    # A candidate lies strictly inside its bracket, so every pass narrows each open one.
+    while True:
+        joined = _null_safe_join(base, state.select(*keys, "cand"), keys)
         gj = joined.groupBy(*keys) if keys else joined.groupBy()
         n_cand = per * n_t
         counts = gj.agg(
@@ -150,13 +143,11 @@ def grouped_exact_quantiles(
             final = resolved
             break
         if summary["widest"] <= collect_limit:
-            final = _gather(base, resolved, keys, n_t, n_groups)
+            final = _gather(base, resolved, keys, n_t)
             break
-        state, per = _refine(base, resolved, keys, n_t, n_groups, accuracy)
+        state, per = _refine(base, resolved, keys, n_t, accuracy)
         state = state.persist(StorageLevel.MEMORY_AND_DISK)
         cached.append(state)
-    if final is None:
-        raise RuntimeError("quantile brackets did not narrow; raise MAX_PASSES or accuracy")
 
     outputs = {}
     for i, p in enumerate(probs):
@@ -238,11 +229,9 @@ def _bracket_columns(n_t: int) -> list[str]:
     return [f"{name}{t}" for t in range(n_t) for name in ("hit", "low", "high", "k")]
 
 
-def _gather(base: DataFrame, resolved: DataFrame, keys: list[str], n_t: int,
-            n_groups: int) -> DataFrame:
+def _gather(base: DataFrame, resolved: DataFrame, keys: list[str], n_t: int) -> DataFrame:
     """Pick the k-th value inside every open bracket; each bracket is proven small."""
-    joined = _null_safe_join(base, resolved.select(*keys, *_bracket_columns(n_t)), keys,
-                             n_groups)
+    joined = _null_safe_join(base, resolved.select(*keys, *_bracket_columns(n_t)), keys)
     gj = joined.groupBy(*keys) if keys else joined.groupBy()
     picked = gj.agg(*[
         F.sort_array(F.collect_list(F.when(_in_bracket(t), F.col("_v")))).alias(f"vals{t}")
@@ -256,13 +245,12 @@ def _gather(base: DataFrame, resolved: DataFrame, keys: list[str], n_t: int,
     })
 
 
-def _refine(base: DataFrame, resolved: DataFrame, keys: list[str], n_t: int, n_groups: int,
+def _refine(base: DataFrame, resolved: DataFrame, keys: list[str], n_t: int,
             accuracy: int) -> tuple[DataFrame, int]:
     """Sketch each open bracket on a grid; the grid points around the wanted rank become the
     next candidates.  Returns the new state and the number of candidates per target."""
     grid = [i / GRID for i in range(GRID + 1)]
-    joined = _null_safe_join(base, resolved.select(*keys, *_bracket_columns(n_t)), keys,
-                             n_groups)
+    joined = _null_safe_join(base, resolved.select(*keys, *_bracket_columns(n_t)), keys)
     gj = joined.groupBy(*keys) if keys else joined.groupBy()
     sketches = gj.agg(*[
         F.percentile_approx(F.when(_in_bracket(t), F.col("_v")), grid, accuracy).alias(f"g{t}")

@@ -232,62 +232,63 @@ def cluster_cohort_ttest(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "clustering string, cluster int, " + stats.TTEST_SCHEMA)
 
 
-# The three cohort tests: name -> (sample 1, sample 2, equal variances, rejection rule).
-def _cohort_tests() -> dict:
-    bed = F.when(~F.isnan("bedroomcnt"), F.col("bedroomcnt"))
-    bath = F.when(~F.isnan("bathroomcnt"), F.col("bathroomcnt"))
-    return {
-        "county_welch_ttest": (F.col("fips") == 6037, F.col("fips").isin(6059, 6111), False,
-                               "two_sided_positive"),
-        "bedroom_ttest": (bed < 4, bed > 3, True, "half_p_positive"),
-        "bathroom_ttest": (bath < 3, bath > 2.5, True, "half_p_positive"),
-    }
+# The three clusterings on the columns of the prepared rows.
+PREPARED_CLUSTERINGS = {
+    "age_tr_cluster": ("home_age", "tax_rate", 4),
+    "lat_ppsqft_cluster": ("latitude", "price_per_sqft", 3),
+    "tx_amount_val_cluster": ("tax_amount", "structure_tax_value", 5),
+}
 
 
-def driver_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exploration of the train split in one report, written as a table.
+def train_measures(rows: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Prepared train rows with room flags, and the names of their numeric measures."""
+    flags = derived.room_flags("num_bedroom", "num_bathroom")
+    rows = rows.where(F.col("split") == "train").drop("split").select("*", *[c.alias(n) for n, c in flags.items()])
+    return rows, [name for name, kind in rows.dtypes
+                  if kind in ("double", "int") and name not in ("parcelid", "sale_id")]
+
 
-    Train sales (parcel-digit split) with their parcels and three cluster features are built
-    once; one aggregate ranks the measures by correlation with absolute log error, one gives
-    the three cohort tests, and one grouped aggregate per clustering gives its one-vs-rest
-    tests.  Rows: (section, item, statistic, value).
+def driver_report(prepared: DataFrame) -> DataFrame:
+    """What drives the absolute log error of the train rows: (section, item, statistic, value).
+
+    Measures ranked by correlation, three cohort tests, and for three k-means clusterings a test of each
+    cluster against the others.
     """
-    features = cluster_features(spark, data_dir).withColumnRenamed("parcelid", "_cpid") \
-        .drop("split")
-    sold = sold_parcels(spark, data_dir).where(parcel_mod_split() == "train")
-    sold = sold.join(features, sold["parcelid"] == features["_cpid"], "left").persist()
+    train, measures = train_measures(prepared)
+    train = train.persist()
     rows = []
-    for r in stats.target_correlations(sold, TARGET_MEASURES, "abs_logerr").collect():
+    for r in stats.target_correlations(train, measures, "abs_logerr").collect():
         rows += [("target_correlation", r["column_name"], "r", r["r"]),
                  ("target_correlation", r["column_name"], "position", float(r["position"]))]
-    tests = _cohort_tests()
-    moments = stats.many_two_sample_moments(
-        sold, "abs_logerr", {name: (a, b) for name, (a, b, _, _) in tests.items()})
+    bed, bath, county = F.col("num_bedroom"), F.col("num_bathroom"), F.col("county")
+    tests = {"county_welch_ttest": (county == "Los Angeles", county.isin("Orange", "Ventura"), False, "two_sided_positive"),
+             "bedroom_ttest": (bed < 4, bed > 3, True, "half_p_positive"),
+             "bathroom_ttest": (bath < 3, bath > 2.5, True, "half_p_positive")}
+    moments = stats.many_two_sample_moments(train, "abs_logerr", {n: t[:2] for n, t in tests.items()})
     for name, (_, _, equal_var, rule) in tests.items():
         res = stats.tests_from_moments(moments[name], equal_var=equal_var, alpha=ALPHA, rule=rule)
-        rows += [(name, "all", "t", res.t), (name, "all", "df", res.df),
-                 (name, "all", "p_value", res.p_value),
+        rows += [(name, "all", "t", res.t), (name, "all", "df", res.df), (name, "all", "p_value", res.p_value),
                  (name, "all", "reject", None if res.reject is None else float(res.reject))]
-    for name in CLUSTERINGS:
-        for level, res in sorted(stats.one_vs_rest_tests(sold, "abs_logerr", F.col(name),
-                                                         alpha=ALPHA).items()):
-            item = f"{name}={level}"
-            rows += [("cluster_ttest", item, "t", res.t), ("cluster_ttest", item, "p_value",
-                                                              res.p_value)]
-    sold.unpersist()
-    report = spark.createDataFrame(rows, "section string, item string, statistic string, "
-                                         "value double")
+    for name, (x, y, k) in PREPARED_CLUSTERINGS.items():
+        label = fit_kmeans(_eligible(train, [x, y]), [x, y], k, seed=KMEANS_SEED).label()
+        for level, res in sorted(stats.one_vs_rest_tests(train.withColumn(name, label).where(F.col(name).isNotNull()),
+                                                         "abs_logerr", F.col(name), alpha=ALPHA).items()):
+            rows += [("cluster_ttest", f"{name}={level}", "t", res.t),
+                     ("cluster_ttest", f"{name}={level}", "p_value", res.p_value)]
+    train.unpersist()
+    return prepared.sparkSession.createDataFrame(rows, "section string, item string, statistic string, value double")
+
+
+def driver_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exploration of the prepared train rows in one report, written as a table."""
+    report = driver_report(prepare_splits_train_fit(spark, data_dir))
     return write_table(report, output_path(spark, "driver_analysis", data_dir))
 
 
 def train_driver_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each numeric measure of the prepared train rows, room flags included: its summary and its
     correlation with the absolute log error, ranked."""
-    train = prepare_splits_train_fit(spark, data_dir).where(F.col("split") == "train").drop("split")
-    flags = derived.room_flags("num_bedroom", "num_bathroom")
-    rows = train.select("*", *[col.alias(name) for name, col in flags.items()])
-    measures = [name for name, kind in rows.dtypes
-                if kind in ("double", "int") and name not in ("parcelid", "sale_id")]
+    rows, measures = train_measures(prepare_splits_train_fit(spark, data_dir))
     ranked = stats.target_correlations(rows, measures, "abs_logerr").drop("n")
     return profile.describe(rows, measures).join(ranked, "column_name")
 

@@ -25,24 +25,9 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return _fs_exists(spark, folder.rstrip("/") + "/_SUCCESS")
 
 
-def cached(spark: SparkSession, folder: str, compute: Callable[[], DataFrame],
-           fmt: str = "parquet") -> DataFrame:
-    """Serve ``compute()`` from ``folder``; column names are made unique before writing, so a
-    hit and a miss return the same schema."""
+def cached(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Serve ``compute()`` from Parquet files in ``folder``; column names are made unique before writing,
+    so a hit and a miss return the same schema."""
     if not is_complete(spark, folder):
-        result = dedupe_columns(compute())
-        writer = result.write.mode("overwrite")
-        if fmt == "csv":
-            writer.option("header", True).csv(folder)
-        else:
-            writer.parquet(folder)
-        schema = result.schema
-    else:
-        schema = None
-    reader = spark.read
-    if fmt == "csv":
-        reader = reader.option("header", True)
-        reader = reader.schema(schema) if schema is not None else reader.option("inferSchema",
-                                                                                True)
-        return reader.csv(folder)
-    return reader.parquet(folder)
+        dedupe_columns(compute()).write.mode("overwrite").parquet(folder)
+    return spark.read.parquet(folder)

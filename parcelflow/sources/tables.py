@@ -126,10 +126,17 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet`` with its declared schema."""
-    schema = SCHEMAS.get(name)
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(table_path(data_dir, name))
+    """Read ``<data_dir>/<name>.parquet``; a declared column that is missing or has another type is an error."""
+    path = table_path(data_dir, name)
+    table = spark.read.parquet(path)
+    declared = SCHEMAS.get(name)
+    if declared is None:
+        return table
+    found = {f.name: f.dataType for f in table.schema.fields}
+    wrong = [f"{f.name} {f.dataType.simpleString()}" for f in declared.fields if found.get(f.name) != f.dataType]
+    if wrong:
+        raise ValueError(f"{path} lacks columns or has them with other types: {', '.join(wrong)}")
+    return table.select(*declared.names)
 
 
 def read_properties(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,35 +11,22 @@ newest version of each key.
 
 * :func:`ingest_stream` - validated, de-duplicated sales plus a quarantine (dedupe state keyed by
   sale id).
-* :func:`latest_sale_stream` - each parcel's latest sale records, kept in per-parcel state with
-  ``applyInPandasWithState``; every change appends the parcel's new rows as a new version.
+* :func:`latest_sale_stream` - each parcel's latest sale records of every batch, merged on read.
 * :func:`monthly_stream` - running monthly counts and sums; late records update their month.
 * :func:`score_stream` - predictions of a stored model for every arriving sale.
 """
 
 from __future__ import annotations
 
-import sys
-
-import json
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from parcelflow.functions.derived import sale_date
 from parcelflow.operators.relational import latest_per_key
 from parcelflow.plans.ingest import checked_sales, rejected_sales, valid_sales
 from parcelflow.sources.tables import SCHEMAS
 
-# Functions of this module run inside Python workers; pickle them by value so executors do not
-# need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 SALES_FILE = "predictions_2017.parquet"
 LATEST_SCHEMA = "parcelid bigint, sale_id bigint, sale_date date, logerror double"
 
@@ -103,60 +90,29 @@ QUARANTINE_SCHEMA = ("id bigint, parcelid bigint, logerror double, transactionda
 
 # ----------------------------------------------------------------------- latest sale
 
-def _latest_state(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Per parcel: keep the greatest sale date and the records on it (sale_id -> logerror)."""
-    if state.exists:
-        day, rows = state.get
-        rows = json.loads(rows)
-    else:
-        day, rows = None, {}
-    changed = False
-    for pdf in batches:
-        for sid, d, err in zip(pdf["id"], pdf["day"], pdf["logerror"]):
-            d = str(d)
-            sid = str(int(sid))
-            err = None if err is None or pd.isna(err) else float(err)
-            if day is None or d > day:
-                day, rows, changed = d, {sid: err}, True
-            elif d == day and sid not in rows:
-                rows[sid] = err
-                changed = True
-    state.update((day, json.dumps(rows)))
-    if changed:
-        yield pd.DataFrame({
-            "parcelid": [int(key[0])] * len(rows),
-            "sale_id": [int(s) for s in rows],
-            "day": [day] * len(rows),
-            "logerror": [rows[s] for s in rows],
-        })
-
-
 def latest_sale_stream(spark: SparkSession, source: DataFrame, output: str,
                        checkpoint: str) -> None:
-    """Keep each parcel's latest valid sale records; a parcel's changed rows are appended as a
-    new version in batch folder ``b``."""
-    checked = checked_sales(source).where(F.col("reason").isNull())
-    keyed = checked.select("id", "parcelid", F.date_format("sale_date", "yyyy-MM-dd")
-                           .alias("day"), "logerror")
-    updates = keyed.groupBy("parcelid").applyInPandasWithState(
-        _latest_state,
-        outputStructType="parcelid long, sale_id long, day string, logerror double",
-        stateStructType="day string, rows string",
-        outputMode="update",
-        timeoutConf=GroupStateTimeout.NoTimeout)
-    _run(updates.writeStream.outputMode("update").foreachBatch(_batch_writer(output)),
-         checkpoint)
+    """Add each batch's latest valid sale records of every parcel to the table at ``output``.
+
+    The stream keeps no state: :func:`read_latest_table` merges the batches.
+    """
+    valid = checked_sales(source).where(F.col("reason").isNull()).select(
+        "parcelid", F.col("id").alias("sale_id"), "sale_date", "logerror")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.distinct().persist()
+        latest_per_key(rows, "parcelid", "sale_date").write.mode("overwrite").parquet(
+            f"{output}/batch={batch_id}")
+        rows.unpersist()
+
+    _run(valid.writeStream.foreachBatch(write), checkpoint)
 
 
 def read_latest_table(spark: SparkSession, output: str) -> DataFrame:
-    """Latest-sale table from its versions: each parcel's rows from its newest batch."""
-    versions = read_batches(spark, output,
-                            "parcelid long, sale_id long, day string, logerror double, "
-                            "batch int")
-    newest = versions.groupBy("parcelid").agg(F.max("batch").alias("_newest"))
-    rows = versions.join(newest, (versions["parcelid"] == newest["parcelid"])
-                         & (versions["batch"] == newest["_newest"]), "left_semi")
-    return rows.select("parcelid", "sale_id", F.to_date("day").alias("sale_date"), "logerror")
+    """Latest sale records of each parcel over all batches; copies of a record count once."""
+    rows = read_batches(spark, output, LATEST_SCHEMA).select(
+        "parcelid", "sale_id", "sale_date", "logerror").distinct()  # without the batch that holds them
+    return latest_per_key(rows, "parcelid", "sale_date")
 
 
 # ---------------------------------------------------------------------- batch upsert

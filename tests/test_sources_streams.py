@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from parcelflow.plans.ingest import ingest_sales
@@ -26,7 +27,8 @@ def _same(a, b):
 def test_csv_round_trip_keeps_text_nulls_and_doubles(spark, scratch_dir):
     # Made-up values that stress CSV quoting: spaces, quotes, commas, new lines, accents.
     rows = [(1, "  ZR-1, \"x\"  ", float("nan"), 0.1 + 0.2), (2, "", None, 1e300),
-            (3, None, 2.5, -0.0), (4, "é\nligne" + "z" * 1200, 1.0, 5e-324)]
+            (3, None, 2.5, -0.0), (4, "é\nligne" + "z" * 1200, 1.0, 5e-324),
+            (5, "\\N", 1.0, 1.0), (6, "\\\\N \\", 1.0, 1.0)]
     df = spark.createDataFrame(rows, "k long, s string, d double, e double")
     folder = os.path.join(scratch_dir, "csv")
     write_csv_folder(df, folder)
@@ -37,6 +39,18 @@ def test_csv_round_trip_keeps_text_nulls_and_doubles(spark, scratch_dir):
         assert all(_same(a, b) for a, b in zip(want, tuple(got))), (want, got)
 
 
+def test_a_table_with_a_missing_or_retyped_column_is_refused(spark, scratch_dir):
+    sales = spark.createDataFrame([(1, 2, 0.5, "2017-01-01", 9)],
+                                  "id long, parcelid long, logerror double, transactiondate string, extra int")
+    path = os.path.join(scratch_dir, "predictions_2017.parquet")
+    sales.write.parquet(path)
+    assert read_sales(spark, scratch_dir).columns == ["id", "parcelid", "logerror", "transactiondate"]
+    for changed in (sales.drop("logerror"), sales.withColumn("id", F.col("id").cast("int"))):
+        changed.write.mode("overwrite").parquet(path)
+        with pytest.raises(ValueError, match="lacks columns"):
+            read_sales(spark, scratch_dir)
+
+
 def test_cache_hit_does_not_read_sources_and_partial_cache_is_a_miss(spark, scratch_dir):
     folder = os.path.join(scratch_dir, "cache")
     calls = []
@@ -100,8 +114,10 @@ def test_stream_ingest_restarts_without_loss_or_repeats(spark, data_dir, scratch
 def test_stream_latest_and_monthly_match_batch(spark, data_dir, scratch_dir):
     odd = os.path.join(data_dir, "odd")
     feed = os.path.join(scratch_dir, "feed")
-    _split_sales(spark, odd, feed, parts=4)
     latest_out, latest_ckpt = os.path.join(scratch_dir, "l"), os.path.join(scratch_dir, "lc")
+    _split_sales(spark, odd, feed, parts=4, only=[0, 1])
+    S.latest_sale_stream(spark, S.sales_stream(spark, feed), latest_out, latest_ckpt)
+    _split_sales(spark, odd, feed, parts=4, only=[2, 3])  # the rest arrives after a stop
     S.latest_sale_stream(spark, S.sales_stream(spark, feed), latest_out, latest_ckpt)
     streamed = S.read_latest_table(spark, latest_out)
     valid = S.checked_sales(read_sales(spark, odd).dropDuplicates(["id"])).where(
