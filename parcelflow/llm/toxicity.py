@@ -23,7 +23,7 @@ SAMPLE_ROWS = 2500  # of each label
 SAMPLE_BYTES = 16 << 20  # of text in the whole sample
 BATCH = 1000  # texts scored at a time
 SCALE = 100.0  # of the averages, which are small in long texts
-CHANCE = 8.0  # standard deviations by which an n-gram's rates must differ
+DECAYS = (1e-3, 1e-4, 1e-5)  # of the weights, to choose from
 
 
 class Bags:
@@ -60,51 +60,88 @@ class Bags:
         return np.bincount(self.text, word[self.word], self.texts) / self.length
 
 
-def telling(bags: Bags, toxic: np.ndarray) -> np.ndarray:
-    """Flags of the n-grams whose rate differs between the labels by more than chance would explain.
-
-    A text counts once for each of its distinct words.  The others would only learn single texts.
-    """
-    words = len(bags.grams)
-    pairs = np.unique(bags.text.astype(np.int64) * words + bags.word)
-    rates, spread = [], 0.0
-    for label in (0, 1):
-        own = pairs[toxic[pairs // words] == label] % words
-        count = np.bincount(bags.bucket, np.bincount(own, minlength=words)[bags.owner], BUCKETS)
-        total = max(1.0, count.sum())
-        rates.append(count / total)
-        spread = spread + count / total ** 2
-    return np.abs(rates[1] - rates[0]) > CHANCE * np.sqrt(spread + 1e-30)
-
-
-def train(texts: pa.Array, toxic: np.ndarray, size: int = 8, rounds: int = 80, rate: float = 0.1,
+class Sample:
+    """Labelled texts as the model sees them: each distinct word of a text once, with its share of the text."""
+
+    def __init__(self, texts: pa.Array, toxic: np.ndarray):
+        bags = Bags(texts)
+        self.y, self.texts, self.grams = np.asarray(toxic, float), bags.texts, bags.grams
+        pairs, many = np.unique(bags.text.astype(np.int64) * len(bags.grams) + bags.word, return_counts=True)
+        self.text, self.word = np.divmod(pairs, max(1, len(bags.grams)))
+        self.part = many / bags.length[self.text]
+        self.buckets, self.gram = np.unique(bags.bucket, return_inverse=True)
+        self.owner = bags.owner
+
+    def up(self, weights: np.ndarray) -> np.ndarray:
+        """Average of the n-grams' ``weights`` in each text."""
+        word = np.bincount(self.owner, weights[self.gram], len(self.grams)) / self.grams
+        return np.bincount(self.text, word[self.word] * self.part, self.texts)
+
+    def down(self, texts: np.ndarray) -> np.ndarray:
+        """Sum over all texts of a number of each text times each n-gram's share of it."""
+        word = np.bincount(self.word, texts[self.text] * self.part, len(self.grams)) / self.grams
+        return np.bincount(self.gram, word[self.owner], len(self.buckets))
+
+    def reach(self, rows: np.ndarray) -> np.ndarray:
+        """How far each n-gram's weight moves in the fit, from the texts flagged in ``rows``.
+
+        This is the likelihood ratio between one rate for each label and one rate for both, so an n-gram of few
+        texts counts too if they are of one label; and rare n-grams reach as far as frequent ones.
+        """
+        count = []
+        for label in (0, 1):
+            own = np.bincount(self.word[(rows & (self.y == label))[self.text]], minlength=len(self.grams))
+            count.append(np.bincount(self.gram, own[self.owner], len(self.buckets)))
+        both, total = count[0] + count[1], max(1.0, count[0].sum() + count[1].sum())
+        ratio = sum(c * np.log(np.maximum(c, 1) / np.maximum(both * (c.sum() / total), 1e-300)) for c in count)
+        share = self.down(rows / max(1, rows.sum()))
+        reach = np.maximum(ratio, 0) / np.sqrt(share + 1e-7)
+        return reach / np.sqrt((reach ** 2 * share).sum() / max(share.sum(), 1e-300) + 1e-300)
+
+    def weigh(self, rows: np.ndarray) -> np.ndarray:
+        """Weights of the texts in ``rows`` with which both labels count alike."""
+        toxic, clean = self.y * rows, (1 - self.y) * rows
+        return 0.5 * (toxic / max(1, toxic.sum()) + clean / max(1, clean.sum()))
+
+    def fit(self, rows: np.ndarray, decay: float, size: int, rounds: int, rate: float,
+            seed: int) -> tuple[np.ndarray, float]:
+        """Weights of the n-grams and a bias, from embeddings and a softmax trained together on ``rows``."""
+        rng = np.random.default_rng(seed)
+        embedding, top, bias = rng.normal(0, 0.1, (len(self.buckets), size)), rng.normal(0, 0.1, size), np.zeros(1)
+        reach, share = SCALE * self.reach(rows), self.weigh(rows)
+        state = [[np.zeros_like(p), np.zeros_like(p)] for p in (embedding, top, bias)]
+        for step in range(1, rounds + 1):
+            z = self.up(reach * (embedding @ top)) + bias
+            miss = (1 / (1 + np.exp(-np.clip(z, -500, 500))) - self.y) * share
+            gram = reach * self.down(miss)
+            slopes = (gram[:, None] * top + decay * embedding, gram @ embedding + decay * top, np.array([miss.sum()]))
+            for p, slope, (mean, square) in zip((embedding, top, bias), slopes, state):  # Adam
+                mean += 0.1 * (slope - mean)
+                square += 0.001 * (slope * slope - square)
+                p -= rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.999 ** step)) + 1e-8)
+        return reach * (embedding @ top), float(bias[0])
+
+
+def train(texts: pa.Array, toxic: np.ndarray, size: int = 8, rounds: int = 60, rate: float = 0.05,
           seed: int = 1) -> tuple[np.ndarray, float]:
-    """One number for each n-gram and a bias, from embeddings of ``size`` and a softmax trained together.
+    """One number for each n-gram and a bias; both labels weigh alike in the fit.
 
-    Both labels weigh alike in the fit.
+    All n-grams of the texts take part.  What keeps the model from learning single texts is the decay of its
+    weights, and that is the one which does best on every fourth text of each label when the others are fitted.
     """
-    bags, y = Bags(texts), np.asarray(toxic, float)
-    rng = np.random.default_rng(seed)
-    embedding = rng.normal(0, 0.1, (BUCKETS, size))
-    known = telling(bags, np.asarray(toxic, int))
-    used = known[bags.bucket]  # the others add nothing to any text
-    bags.bucket, bags.owner = bags.bucket[used], bags.owner[used]
-    embedding[~known] = 0
-    top = rng.normal(0, 0.1, size)
-    bias = np.zeros(1)
-    share = np.where(y > 0, 0.5 / max(1, y.sum()), 0.5 / max(1, (1 - y).sum()))
-    state = [[np.zeros_like(p), np.zeros_like(p)] for p in (embedding, top, bias)]
-    for step in range(1, rounds + 1):
-        z = SCALE * bags.logits(embedding @ top) + bias
-        miss = (1 / (1 + np.exp(-z)) - y) * share
-        word = np.bincount(bags.word, (miss * SCALE / bags.length)[bags.text], len(bags.grams)) / bags.grams
-        gram = np.bincount(bags.bucket, word[bags.owner], BUCKETS) * known
-        slopes = (gram[:, None] * top, gram @ embedding, np.array([miss.sum()]))
-        for p, slope, (mean, square) in zip((embedding, top, bias), slopes, state):  # Adam
-            mean += 0.1 * (slope - mean)
-            square += 0.001 * (slope * slope - square)
-            p -= rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.999 ** step)) + 1e-8)
-    return (SCALE * (embedding @ top)).astype(np.float32), float(bias[0])
+    sample = Sample(texts, toxic)
+    place = np.where(sample.y > 0, np.cumsum(sample.y > 0), np.cumsum(sample.y == 0))
+    apart, decay = place % 4 == 2, DECAYS[0]
+    if len(np.unique(sample.y[apart])) == 2:
+        def loss(decay: float) -> float:
+            weights, bias = sample.fit(~apart, decay, size, rounds, rate, seed)
+            z = sample.up(weights) + bias
+            return float((sample.weigh(apart) * np.logaddexp(0, np.where(sample.y > 0, -z, z))).sum())
+        decay = min(DECAYS, key=loss)
+    own, bias = sample.fit(np.ones(sample.texts, bool), decay, size, rounds, rate, seed)
+    weights = np.zeros(BUCKETS, np.float32)
+    weights[sample.buckets] = own
+    return weights, bias
 
 
 def fit_toxicity(labelled: DataFrame, rows: int = SAMPLE_ROWS, size: int = SAMPLE_BYTES) -> tuple[np.ndarray, float]:

@@ -31,6 +31,19 @@ def test_unseen_misspellings_are_found(spark):
     assert np.mean([(r.score >= 0.7) == bool(r.toxic) for r in got]) > 0.97
 
 
+def test_few_toxic_texts_with_many_insults_are_enough(spark):
+    # Made-up words; the long ones stand for insults.
+    rng = random.Random(8)
+    make = lambda letters, low, high: "".join(rng.choice(letters) for _ in range(rng.randint(low, high)))
+    plain, bad = [make("aeioulmnrst", 2, 8) for _ in range(400)], [make("bdgkouwz", 7, 10) for _ in range(10)]
+    text = lambda insults: " ".join(rng.sample(rng.choices(plain, k=120) + rng.sample(bad, insults), 120 + insults))
+    model = fit_toxicity(spark.createDataFrame([(text(3 * (i < 30)), int(i < 30)) for i in range(280)], "text string, toxic int"))
+    new = [(int(i < 50), text(3 * (i < 50))) for i in range(250)]
+    got = score_toxicity(spark.createDataFrame(new, "toxic int, text string"), model).collect()
+    found = [r.toxic for r in got if r.score >= 0.7]
+    assert sum(found) >= 40 and len(found) - sum(found) <= 4
+
+
 def test_base_score_is_exact_and_the_model_beats_it_on_held_out_rows(spark):
     rng = random.Random(7)
     often = ["the", "of", "And", "to"]

@@ -23,6 +23,16 @@ def test_each_stage_keeps_columns_and_acts(spark, data_dir):
         assert {"shard", "shard_bytes"} <= set(docs.columns)
 
 
+def test_toxic_documents_go_and_clean_ones_stay(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.01")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").join(docs.select("doc_id"), "doc_id")
+    kept = labels.join(pipeline.drop_toxic(spark, docs, folder).select("doc_id"), "doc_id")
+    count = lambda rows: {r.toxic: r["count"] for r in rows.groupBy("toxic").count().collect()}
+    before, after = count(labels), count(kept)
+    assert after.get(1, 0) < 0.2 * before[1] and after[0] > 0.98 * before[0]
+
+
 def test_stages_take_empty_tables_and_other_columns(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     docs = spark.read.parquet(f"{folder}/documents.parquet").selectExpr("*", "'a' score", "'b' shard_bytes", "1 block")
