@@ -15,7 +15,9 @@ from .mixing import mix_sources
 from .phrases import build_index, find_phrases
 from .quality import judge_quality
 from .repeated_bytes import remove_repeated_bytes
+from .repeated_lines import drop_repeated_lines
 from .repeated_words import remove_repeated_words
+from .resampling import resample
 from .shards import shard_documents
 from .toxicity import fit_toxicity, score_toxicity
 
@@ -91,3 +93,15 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def sharded(spark: SparkSession, folder: str) -> DataFrame:
     """Shard of each document, with the bytes of both."""
     return shard_documents(table(spark, folder, "documents")).select("doc_id", "shard", "n_bytes", "shard_bytes")
+
+
+def benchmark_like_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn to resemble the benchmark in its words."""
+    ranked = resample(table(spark, folder, "documents"), table(spark, folder, "benchmark"), percent=10, longest=1)
+    return ranked.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def repeated_line_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """What dropping lines that an earlier document holds too leaves of each document."""
+    return drop_repeated_lines(table(spark, folder, "documents")).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))

@@ -9,6 +9,7 @@ on characters.  Costs are a few nanoseconds per byte, without a Python object pe
 from __future__ import annotations
 
 import hashlib
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -116,6 +117,24 @@ class Words:
         return np.repeat(self.first[1:], np.diff(self.first))
 
 
+def crc32(data: np.ndarray, start: np.ndarray, end: np.ndarray, before: np.ndarray | int = 0) -> np.ndarray:
+    """CRC-32 of each stretch of bytes, going on from the checksums ``before``."""
+    step = np.arange(256, dtype=np.uint32)
+    for _ in range(8):
+        step = np.where(step & 1, (step >> 1) ^ np.uint32(0xEDB88320), step >> 1)
+    length, flip = end - start, np.uint32(0xFFFFFFFF)
+    out = np.full(len(start), before, np.uint32) ^ flip
+    todo, done = np.flatnonzero((length > 0) & (length <= LONG_WORD)), 0
+    while len(todo):
+        state = out[todo]
+        out[todo] = step[(state ^ data[start[todo] + done]) & 255] ^ (state >> 8)
+        done += 1
+        todo = todo[length[todo] > done]
+    for i in np.flatnonzero(length > LONG_WORD):
+        out[i] = zlib.crc32(data[start[i]:end[i]].tobytes(), int(out[i] ^ flip)) ^ 0xFFFFFFFF
+    return out ^ flip
+
+
 class Runs:
     """Hashes of any stretch of a sequence of 64-bit values, in constant time each."""
 
