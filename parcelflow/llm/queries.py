@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..sources.storage import cut_lineage
 from .jaccard import similar_groups
 from .language_model import score_texts
 from .mixing import mix_sources
@@ -19,7 +20,7 @@ from .repeated_lines import drop_repeated_lines
 from .repeated_words import remove_repeated_words
 from .resampling import resample
 from .shards import shard_documents
-from .toxicity import fit_toxicity, score_toxicity
+from .toxicity import draw_labels, fit_toxicity, score_toxicity
 
 TOXIC = 0.7  # score from which a document counts as toxic
 
@@ -71,9 +72,14 @@ def fold(rows: int) -> Column:
 
 
 def toxicity_model(docs: DataFrame, labels: DataFrame):
-    """Model from labelled documents, one fold of three left out for evaluation."""
-    labelled = docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id")
-    return fit_toxicity(labelled.where(fold(3) != 1).select("text", "toxic"))
+    """Model from labelled documents, one fold of three left out for evaluation.
+
+    The sample is drawn from the labels alone, so only its few thousand texts are fetched.
+    """
+    usable = labels.where(fold(3) != 1)
+    seen = {r.toxic: r["count"] for r in usable.groupBy("toxic").count().collect()}
+    texts = docs.select("doc_id", "text").join(F.broadcast(draw_labels(usable)), "doc_id")
+    return fit_toxicity(cut_lineage(texts.select("text", "toxic")), odds=seen.get(1, 0) / max(1, seen.get(0, 0)))
 
 
 def toxicity(spark: SparkSession, folder: str) -> DataFrame:

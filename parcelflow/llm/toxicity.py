@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .textarrays import Words, letters_digits, lower_ascii, mix, text_bytes
@@ -144,23 +144,35 @@ def train(texts: pa.Array, toxic: np.ndarray, size: int = 8, rounds: int = 60, r
     return weights, bias
 
 
-def fit_toxicity(labelled: DataFrame, rows: int = SAMPLE_ROWS, size: int = SAMPLE_BYTES) -> tuple[np.ndarray, float]:
+def draw_labels(labels: DataFrame, rows: int = SAMPLE_ROWS) -> DataFrame:
+    """At most ``rows`` rows of each value of ``toxic``, by hash of ``doc_id``: a bounded choice of what to read."""
+    return _first_rows(labels.where("doc_id is not null").select("doc_id", "toxic"), F.xxhash64("doc_id"), "doc_id", rows=rows)
+
+
+def _first_rows(labelled: DataFrame, *order: Column | str, rows: int) -> DataFrame:
+    clean, toxic = (labelled.where(F.col("toxic") == k).orderBy(*order).limit(rows) for k in (0, 1))
+    return clean.union(toxic)
+
+
+def fit_toxicity(labelled: DataFrame, rows: int = SAMPLE_ROWS, size: int = SAMPLE_BYTES,
+                 odds: float | None = None) -> tuple[np.ndarray, float]:
     """Model from texts with a label (``text``, ``toxic`` 0 or 1).
 
-    The fit runs on the driver over a sample chosen by hash: about ``rows`` texts of each label and
-    ``size`` bytes in all.  The bias is set back to the labels' true proportion.  Rows without a text or a label
-    are left out; without examples of both labels every text gets the labels' proportion.
+    The fit runs on the driver over a sample chosen by hash: at most ``rows`` different texts of each label, and no
+    more of them once they reach half of ``size`` bytes.  ``odds`` are those of a toxic text among all, by default as
+    in ``labelled``.  Rows without a text or a label are left out; without examples of both labels every text gets
+    the same score, near the label that there is.
     """
-    known = labelled.where("text is not null and toxic in (0, 1)").select(
-        "text", F.col("toxic").cast("int").alias("toxic"), (F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / (1 << 20)).alias("draw"))
-    seen = {r.toxic: (r.n, r.size or 0) for r in known.groupBy("toxic").agg(
-        F.count("*").alias("n"), F.sum(F.octet_length("text")).alias("size")).collect()}
+    known = labelled.where("text is not null and toxic in (0, 1)").select("text", F.col("toxic").cast("int").alias("toxic"))
+    seen = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
     if len(seen) < 2:
         return np.zeros(BUCKETS, np.float32), 10.0 if 1 in seen else -10.0
-    share = {k: min(1.0, rows / n, size / 2 / max(1, bytes_)) for k, (n, bytes_) in seen.items()}
-    sample = known.where(F.col("draw") < F.when(F.col("toxic") == 1, share[1]).otherwise(share[0])).orderBy("draw", "text").toArrow()
+    drawn = _first_rows(known.distinct(), F.xxhash64("text"), "text", rows=rows).withColumn("draw", F.xxhash64("text"))
+    earlier = Window.partitionBy("toxic").orderBy("draw", "text").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum(F.octet_length("text")).over(earlier), F.lit(0))
+    sample = drawn.withColumn("before", before).where(F.col("before") < size // 2).orderBy("draw", "text").toArrow()
     weights, bias = train(sample.column("text"), sample.column("toxic").to_numpy())
-    return weights, bias + float(np.log(seen[1][0] / seen[0][0]))
+    return weights, bias + float(np.log(odds or seen[1] / seen[0]))
 
 
 def score_toxicity(docs: DataFrame, model: tuple[np.ndarray, float]) -> DataFrame:

@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from parcelflow.llm.language_model import sample_restaurants, score_texts
-from parcelflow.llm.toxicity import fit_toxicity, score_toxicity
+from parcelflow.llm.toxicity import draw_labels, fit_toxicity, score_toxicity
 
 SPACE = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -44,6 +44,18 @@ def test_few_toxic_texts_with_many_insults_are_enough(spark):
     assert sum(found) >= 40 and len(found) - sum(found) <= 4
 
 
+def test_the_sample_is_bounded_and_copies_of_one_text_do_not_fill_it(spark):
+    # Made-up texts; "grumblat" stands for an insult.
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(900)] + [(None, 1), (901, None)], "doc_id long, toxic int")
+    drawn = draw_labels(labels, rows=40).collect()
+    assert sorted(r.toxic for r in drawn) == [0] * 40 + [1] * 40
+    rows = [("a hot text with no insult", 0)] * 3000 + [(f"word{i} here and there", 0) for i in range(50)]
+    rows += [(f"grumblat word{i} here", 1) for i in range(50)]
+    model = fit_toxicity(spark.createDataFrame(rows, "text string, toxic int"), rows=51, odds=1.0)
+    got = score_toxicity(spark.createDataFrame([("grumblat word7 here",), ("word9 here and there",)], "text string"), model).collect()
+    assert got[0].score > 0.7 > 0.3 > got[1].score
+
+
 def test_base_score_is_exact_and_the_model_beats_it_on_held_out_rows(spark):
     rng = random.Random(7)
     often = ["the", "of", "And", "to"]
