@@ -7,8 +7,6 @@ job here first reduces it to one row per sale ``id``.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +15,7 @@ from parcelflow.plans.sqlparts import (DISTINCT_SALES, RESIDENTIAL_CODES, SALE_D
                                        lookup_descriptions, lookup_joins)
 from parcelflow.operators.relational import (dedupe_columns, latest_per_key, lookup_join,
                                              unmatched_codes)
-from parcelflow.sources.cache import cached
+from parcelflow.sources.cache import cached, cached_csv
 from parcelflow.sources.storage import output_path, write_table
 from parcelflow.sources.tables import (LOOKUPS, PROPERTY_COLUMNS, read_lookups, read_properties,
                                        read_sales, read_table)
@@ -25,6 +23,9 @@ PROPERTY_NAMES = [name for name, _ in PROPERTY_COLUMNS]
 LOOKUP_DESCRIPTIONS = [desc for _, desc in LOOKUPS.values()]
 ACQUIRED_COLUMNS = PROPERTY_NAMES + ["sale_id", "logerror", "transactiondate"] + LOOKUP_DESCRIPTIONS
 
+ACQUIRED_SCHEMA = ", ".join([*(f"{name} {kind}" for name, kind in PROPERTY_COLUMNS), "sale_id bigint", "logerror double",
+                             "transactiondate string", *(f"{desc} string" for desc in LOOKUP_DESCRIPTIONS)])
+
 
 def distinct_sales(sales: DataFrame) -> DataFrame:
     """One row per sale ``id``.  Repeated records are exact copies, so de-duplicating whole
@@ -106,6 +107,12 @@ def cached_acquire(spark: SparkSession, data_dir: str, cache_dir: str | None = N
     return cached(spark, folder, lambda: build_latest_sales(*_sources(spark, data_dir)))
 
 
+def cached_acquire_csv(spark: SparkSession, data_dir: str, cache_dir: str | None = None) -> DataFrame:
+    """The acquisition result served from a CSV folder that other tools can open, written only on a miss."""
+    folder = cache_dir or output_path(spark, "acquire_cache_csv", data_dir)
+    return cached_csv(spark, folder, ACQUIRED_SCHEMA, lambda: build_latest_sales(*_sources(spark, data_dir)))
+
+
 def lookup_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every parcel with the descriptions of its seven codes (NULL when unknown)."""
     parcels = read_properties(spark, data_dir)
@@ -180,13 +187,6 @@ def latest_order_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
                          "c_mktsegment", "n_name", "r_name")
 
 
-def acquisition_paths(spark: SparkSession, data_dir: str) -> dict[str, str]:
-    """Where the acquisition job and its cache write, for inspection."""
-    return {"table": output_path(spark, "acquire_latest_sales", data_dir),
-            "cache": output_path(spark, "acquire_cache", data_dir),
-            "root": os.path.dirname(output_path(spark, "acquire_latest_sales", data_dir))}
-
-
 # --------------------------------------------------------------------------- reference SQL
 # DuckDB statements of what the jobs above return, over views named like the tables.
 

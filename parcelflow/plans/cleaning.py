@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from parcelflow.plans.acquire import LATEST_2017_SALES_WITH_LOOKUPS
 from parcelflow.plans import sqlparts as q
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelflow.functions import derived
@@ -123,16 +123,17 @@ def drop_rare_zip_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_rare_levels(parcels, "regionidzip", RARE_LEVEL_MIN)
 
 
-def analysis_table(acquired: DataFrame, keep: tuple[str, ...] = (),
-                   learn_on: Column | None = None) -> DataFrame:
-    """Acquired rows to the analysis table of single-unit homes with derived measures.
+def homes_with_measures(parcels: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Single-unit homes with the columns of the analysis table; of parcels without a sale those of the sale are null.
 
-    Columns named in ``keep`` stay too; with ``learn_on`` only rows that meet it decide which
-    counties are rare."""
-    homes = acquired.where(F.col("propertylandusedesc").isin(derived.SINGLE_UNIT_HOMES))
+    Columns named in ``keep`` stay too.
+    """
+    sale = {"sale_id": "bigint", "logerror": "double", "transactiondate": "string"}
+    parcels = parcels.withColumns({c: F.lit(None).cast(t) for c, t in sale.items() if c not in parcels.columns})
+    homes = parcels.where(F.col("propertylandusedesc").isin(derived.SINGLE_UNIT_HOMES))
     copies = {new: derived._num(old) for old, new in ANALYSIS_RENAMES}
     key = derived.date_key(F.trim(F.col("transactiondate")))
-    out = homes.select(
+    return homes.select(
         "parcelid", "sale_id", *[col.alias(name) for name, col in copies.items()],
         derived.tax_rate().alias("tax_rate"), derived.price_per_sqft().alias("price_per_sqft"),
         derived.home_age().alias("home_age"), derived._num("logerror").alias("log_error"),
@@ -140,7 +141,11 @@ def analysis_table(acquired: DataFrame, keep: tuple[str, ...] = (),
         F.col("propertylandusedesc").alias("home_type"),
         derived.county_from_fips("fips").alias("county"),
         derived.quadrimester(key).alias("quadrimester"), *keep)
-    return drop_rare_levels(out, "county", RARE_LEVEL_MIN, learn_on).select(*ANALYSIS_COLUMNS, *keep)
+
+
+def analysis_table(acquired: DataFrame) -> DataFrame:
+    """Acquired rows to the analysis table of single-unit homes with derived measures, without rare counties."""
+    return drop_rare_levels(homes_with_measures(acquired), "county", RARE_LEVEL_MIN)
 
 
 def build_analysis_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,8 @@ from parcelflow.operators.cluster import (KMeansModel, fit_kmeans, mllib_cost_cu
 from parcelflow.operators.distributions import bin_of, column_ranges, joint_bins
 from parcelflow.operators.features import MinMaxScaler
 from parcelflow.plans.acquire import distinct_sales
-from parcelflow.plans.features import parcel_mod_split, prepare_splits_train_fit
+from parcelflow.plans.features import parcel_mod_split
+from parcelflow.plans.preparation import prepare_splits_train_fit
 from parcelflow.sources.storage import output_path, write_table
 from parcelflow.sources.tables import read_properties, read_sales, table_path
 

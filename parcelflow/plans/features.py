@@ -26,8 +26,6 @@ SCALED_COLUMNS = ["calculatedfinishedsquarefeet", "lotsizesquarefeet",
 ANALYSIS_SCALED = ["num_bedroom", "num_bathroom", "finished_sqft", "total_lot_sqft", "latitude",
                    "longitude", "structure_tax_value", "tax_value", "tax_amount", "tax_rate",
                    "price_per_sqft", "home_age"]
-# Measures scaled in place where everything is learned on train; room counts stay as they are.
-TRAIN_SCALED = ANALYSIS_SCALED[2:]
 
 
 def parcel_mod_split(parcelid: Column | str = "parcelid") -> Column:
@@ -107,35 +105,6 @@ def prepare_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(df, output_path(spark, "prepare_splits", data_dir))
 
 
-def splits_fitted_on_train(acquired: DataFrame) -> DataFrame:
-    """Acquired rows to cleaned, scaled splits in which only train rows decide anything.
-
-    The split is that of :func:`parcel_mod_split`.  Sparse columns, fill values, outlier fences,
-    rare counties and scales are learned from the train rows still left, then applied to every
-    split, so validate and test rows never change a train row.
-    """
-    rows = cut_lineage(acquired.withColumn("split", parcel_mod_split()))
-    train = F.col("split") == "train"
-    counted = clean.kept_columns(rows.where(train).drop("sale_id", "split"), SPARSE_PROPORTION)
-    enough = clean.round_half_even(SPARSE_PROPORTION * len(counted))
-    rows = rows.where(clean.present_per_row(rows, counted) >= enough)
-    for columns, strategy in ((MODE_COLUMNS, "most_frequent"), (MEDIAN_COLUMNS, "median")):
-        rows = clean.fit_imputer(rows.where(train), columns, strategy).transform(rows)
-    rows, _ = clean.remove_outliers(rows, FENCE_COLUMNS, 1.5, learn_on=train)
-    table = analysis_table(rows, keep=("split",), learn_on=train)
-    scaled = MinMaxScaler.fit(table.where(train), TRAIN_SCALED).transform(table)
-    return scaled.select("parcelid", "sale_id", "split", *ANALYSIS_COLUMNS[2:])
-
-
-def prepare_splits_train_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train, validate and test rows prepared without leakage, written as a table."""
-    acquired = build_latest_sales(read_properties(spark, data_dir), read_sales(spark, data_dir),
-                                  read_lookups(spark, data_dir))
-    return write_table(splits_fitted_on_train(acquired),
-                       output_path(spark, "prepare_splits_train_fit", data_dir))
-
-
-
 # --------------------------------------------------------------------------- reference SQL
 # DuckDB statements of what the jobs above return, over views named like the tables.
 SEEDED_SPLIT = """

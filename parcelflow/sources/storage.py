@@ -7,7 +7,8 @@ Everything a job writes goes under one root that all executors share:
   registered as the checkpoint folder.  On a cluster there is no such fallback.
 
 Paths stay whole URIs, so the root can be in any store that Spark reaches.  A result table has a path
-that depends only on the job and its input folder, and a rerun replaces it.
+that depends only on the job and its input folder.  A rerun replaces it, while frames that an earlier run
+returned keep their rows.
 """
 
 from __future__ import annotations
@@ -70,12 +71,15 @@ def fresh_path(spark: SparkSession, job: str, data_dir: str) -> str:
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Replace the Parquet table at ``path`` by ``df`` and return it read back.
+    """Publish ``df`` as the Parquet table at ``path`` and return this run's rows.
 
-    ``df`` must not read the table that it replaces; pass it through :func:`cut_lineage` first if it does.
+    The rows are computed once, into a copy of this run (see :func:`cut_lineage`), and the table is written from
+    it.  The returned frame reads the copy, so it stays whole when a later run replaces the table, and ``df`` may
+    read the table that it replaces.  The folder itself only ever holds the rows of one run.
     """
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    snapshot = cut_lineage(df)
+    snapshot.write.mode("overwrite").parquet(path)
+    return snapshot
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

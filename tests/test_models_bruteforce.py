@@ -13,7 +13,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from parcelflow.plans import acquire, exploration, features, modeling
+from parcelflow.plans import acquire, exploration, features, modeling, preparation
 from parcelflow.operators import stats
 
 
@@ -71,7 +71,7 @@ def test_other_splits_never_change_prepared_train_rows(spark, data_dir):
     train = F.col("parcelid") % 10 <= 5
     changed = acquired.withColumns({c: F.when(train, F.col(c)).otherwise(F.col(c) * 1.1)
                                     for c in ("taxamount", "yearbuilt", "lotsizesquarefeet")})
-    first, second = (sorted(map(tuple, features.splits_fitted_on_train(rows).where("split = 'train'").collect()))
+    first, second = (sorted(map(tuple, preparation.splits_fitted_on_train(rows).where("split = 'train'").collect()))
                      for rows in (acquired, changed))
     assert first and first == second
     assert max(row[5] for row in first) == 1.0 and min(row[5] for row in first) == 0.0
