@@ -1,307 +1,194 @@
 """Exact and approximate quantiles that scale with the data.
 
-``F.percentile`` is exact but merges every value of a group into one aggregation buffer, so a
-column of billions of rows (or one city holding a third of all parcels) ends up in one task.
-:func:`grouped_exact_quantiles` computes the same numbers with bounded memory:
-
-1. one aggregate gives each group's count and ``percentile_approx`` candidates around the
-   wanted ranks (a mergeable sketch, partially aggregated on the map side);
-2. one aggregate counts, for every candidate, the values strictly below it and the values at or
-   below it.  A candidate whose two counts straddle a wanted rank *is* the exact value; the
-   others bracket it from both sides;
-3. while a bracket still holds more than ``collect_limit`` values, a sketch of just the
-   bracket's values narrows it (each pass shrinks it ~30x);
-4. once every open bracket is proven small, its values are sorted in one aggregate and the
-   wanted element is picked.
-
-Quantiles follow the usual linear interpolation: the q-quantile of n sorted values is the value
-at 0-based position (n - 1) q, interpolated between its two neighbours.  A hot value (many equal
-rows) resolves in step 2, because its rank interval covers the target.
+``F.percentile`` merges every value of a group into one buffer, so a column of billions of rows ends up in one
+task.  Here a value is found digit by digit.  The bits of a double, with those of negative numbers flipped, order like
+the doubles themselves.  One pass counts values by their leading bits; the counts tell which leading bits the wanted
+rank has, and the next pass counts only values that share them by the bits that follow.  A search ends as soon as all
+values that are left are equal.  Memory and what tasks exchange depend on the number of digits, not on that of rows,
+so the same method serves every size.
+
+Quantiles follow the usual linear interpolation: the q-quantile of n sorted values is the value at 0-based position
+(n - 1) q, interpolated between its two neighbours.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark import StorageLevel
-
-DEFAULT_ACCURACY = 10_000
-# Most values a still-open bracket may hand to one aggregation buffer in the final step.
-COLLECT_LIMIT = 200_000
-# Fractions of a bracket sketched per refinement pass.
-GRID = 64
-# A group known to hold at most this many values is small enough for one exact-percentile
-# buffer (8 MB of doubles); larger groups take the bracketing path.
-EXACT_BUFFER_LIMIT = 1_000_000
-
-
-def _null_safe_join(data: DataFrame, state: DataFrame, keys: list[str]) -> DataFrame:
-    if not keys:
-        data = data.withColumn("_qkey", F.lit(0))
-        state = state.withColumn("_qkey", F.lit(0))
-        keys = ["_qkey"]
-    renamed = state.select(*[F.col(k).alias(f"_s_{k}") for k in keys],
-                           *[c for c in state.columns if c not in keys])
-    cond = None
-    for k in keys:
-        part = data[k].eqNullSafe(renamed[f"_s_{k}"])
-        cond = part if cond is None else cond & part
-    joined = data.join(renamed, cond, "inner")
-    return joined.drop(*[f"_s_{k}" for k in keys])
-
-
-def _target_ranks(probs: list[float]) -> list[tuple[int, str]]:
-    """Targets as (prob index, side) with side 'lo' (floor) or 'hi' (ceil)."""
-    return [(i, side) for i in range(len(probs)) for side in ("lo", "hi")]
-
-
-def _rank_expr(prob: float, side: str) -> Column:
-    pos = (F.col("n") - 1).cast("double") * F.lit(float(prob))
-    fn = F.floor if side == "lo" else F.ceil
-    return fn(pos).cast("long")
-
-
-def grouped_exact_quantiles(
-    data: DataFrame,
-    keys: list[str],
-    value: str,
-    probs: list[float],
-    *,
-    accuracy: int = DEFAULT_ACCURACY,
-    collect_limit: int = COLLECT_LIMIT,
-    max_group_size: int | None = None,
-    buffer_limit: int = EXACT_BUFFER_LIMIT,
-) -> DataFrame:
-    """Exact linear-interpolated quantiles of ``value`` per group of ``keys``.
+from pyspark.sql import types as T
 
-    ``data`` must hold only present values (no NULL, no NaN) in ``value``.  Returns one row per
-    group: the keys, ``n`` and one double column ``q{i}`` per entry of ``probs``.  NULL keys
-    form groups of their own.
+from parcelflow.sources.storage import cut_lineage
+
+FIRST_BITS = 20  # sign, exponent and the first eight bits of the fraction
+NEXT_BITS = 14
+GROUP_BITS = 22  # more where counts stay in Spark
+REST = np.int64((1 << 63) - 1)
+
+
+def ordered_codes(values: np.ndarray) -> np.ndarray:
+    """Integers that order like ``values``; -0.0 counts as 0.0."""
+    bits = (values + 0.0).view(np.int64)
+    return bits ^ ((bits >> 63) & REST)
+
+
+def decoded(codes: np.ndarray) -> np.ndarray:
+    return (codes ^ ((codes >> 63) & REST)).view(np.float64)
+
+
+def shifts(bits: int) -> list[int]:
+    """How many bits are still unknown after each pass."""
+    return [*range(64 - FIRST_BITS, 0, -bits), 0]
+
+
+def merged(keys, n, low, high) -> tuple[np.ndarray, ...]:
+    """One entry for each key: sum of ``n``, least ``low`` and greatest ``high``."""
+    if not len(keys):
+        return keys, n, low, high
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    return (keys[first], np.add.reduceat(n[order], first), np.minimum.reduceat(low[order], first),
+            np.maximum.reduceat(high[order], first))
+
+
+def _digit_counts(df: DataFrame, wanted: dict[str, np.ndarray | None], known: int, shift: int) -> dict[str, tuple]:
+    """For each column the leading bits (all but ``shift``) of its values with their number, least and greatest code.
 
-    When every group is known (``max_group_size``) or measured to hold at most
-    ``buffer_limit`` values, one exact ``percentile`` aggregate is used: its per-group buffer
-    is then proven small.  Otherwise the bracketing passes run.
+    Only values whose bits above ``known`` are among those wanted count; None wants all.
     """
-    base = data.select(*keys, F.col(value).cast("double").alias("_v"))
-    v = F.col("_v")
-    grouped = base.groupBy(*keys) if keys else base.groupBy()
-    if max_group_size is None:
-        sizes = grouped.agg(F.count(v).alias("n")).agg(F.max("n")).first()[0]
-        max_group_size = int(sizes or 0)
-    if max_group_size <= buffer_limit:
-        exact = grouped.agg(F.count(v).alias("n"),
-                            F.percentile(v, [float(p) for p in probs]).alias("_q"))
-        return exact.select(*keys, "n", *[F.col("_q")[i].alias(f"q{i}")
-                                          for i in range(len(probs))])
-    targets = _target_ranks(probs)
-    n_t = len(targets)
-    delta = 2.0 / accuracy
-    first_fracs: list[float] = []
-    for p in probs:
-        first_fracs += [max(0.0, p - delta), float(p), min(1.0, p + delta)]
-
-    sketch = grouped.agg(
-        F.count(v).alias("n"),
-        F.percentile_approx(v, first_fracs, accuracy).alias("approx"),
-    )
-    # Each target starts with the three sketch values of its probability and open bounds.
-    first = {}
-    cand = []
-    for t, (i, side) in enumerate(targets):
-        first[f"r{t}"] = _rank_expr(probs[i], side)
-        first[f"hit{t}"] = F.lit(None).cast("double")
-        first[f"low{t}"] = F.lit(None).cast("double")
-        first[f"lowle{t}"] = F.lit(0).cast("long")
-        first[f"high{t}"] = F.lit(None).cast("double")
-        first[f"highlt{t}"] = F.col("n")
-        cand += [F.col("approx")[3 * i + j] for j in range(3)]
-    state = sketch.withColumns(first).withColumn("cand", F.array(*cand)).drop("approx")
-    state = state.persist(StorageLevel.MEMORY_AND_DISK)
-    cached = [state]
-    per = 3
-
-    # A candidate lies strictly inside its bracket, so every pass narrows each open one.
-    while True:
-        joined = _null_safe_join(base, state.select(*keys, "cand"), keys)
-        gj = joined.groupBy(*keys) if keys else joined.groupBy()
-        n_cand = per * n_t
-        counts = gj.agg(
-            F.array(*[F.count_if(v < F.col("cand")[j]) for j in range(n_cand)]).alias("lt"),
-            F.array(*[F.count_if(v <= F.col("cand")[j]) for j in range(n_cand)]).alias("le"),
-        )
-        resolved = _join_small(state, counts, keys)
-        resolved = _resolve(resolved, n_t, per).persist(StorageLevel.MEMORY_AND_DISK)
-        cached.append(resolved)
-        summary = resolved.agg(
-            F.sum(F.when(_any_open(n_t), 1).otherwise(0)).alias("open"),
-            F.max(F.greatest(*[F.when(F.col(f"hit{t}").isNull(), F.col(f"cnt{t}"))
-                               for t in range(n_t)], F.lit(0))).alias("widest"),
-        ).first()
-        if not summary["open"]:
-            final = resolved
-            break
-        if summary["widest"] <= collect_limit:
-            final = _gather(base, resolved, keys, n_t)
-            break
-        state, per = _refine(base, resolved, keys, n_t, accuracy)
-        state = state.persist(StorageLevel.MEMORY_AND_DISK)
-        cached.append(state)
-
-    outputs = {}
-    for i, p in enumerate(probs):
-        lo = F.col(f"hit{targets.index((i, 'lo'))}")
-        hi = F.col(f"hit{targets.index((i, 'hi'))}")
-        pos = (F.col("n") - 1).cast("double") * F.lit(float(p))
-        frac = pos - F.floor(pos)
-        outputs[f"q{i}"] = F.when(hi == lo, lo).otherwise(lo + frac * (hi - lo))
-    result = final.select(*keys, "n",
-                          *[outputs[f"q{i}"].alias(f"q{i}") for i in range(len(probs))])
-    result = result.persist(StorageLevel.MEMORY_AND_DISK)
-    result.count()
-    for df in cached:
-        df.unpersist()
-    return result
-
-
-def _join_small(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    if not keys:
-        one = F.lit(0).alias("_qkey")
-        return left.select("*", one).join(right.select("*", one), "_qkey").drop("_qkey")
-    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
-                     *[c for c in right.columns if c not in keys])
-    cond = None
-    for k in keys:
-        part = left[k].eqNullSafe(r[f"_r_{k}"])
-        cond = part if cond is None else cond & part
-    return left.join(r, cond, "inner").drop(*[f"_r_{k}" for k in keys])
-
-
-def _resolve(df: DataFrame, n_t: int, per: int) -> DataFrame:
-    """Tighten every target's bracket with the counts of its own candidates."""
-    cols = {}
-    for t in range(n_t):
-        r = F.col(f"r{t}")
-        idx = range(t * per, (t + 1) * per)
-        cand = [F.col("cand")[j] for j in idx]
-        lt = [F.col("lt")[j] for j in idx]
-        le = [F.col("le")[j] for j in idx]
-        ok = [c.isNotNull() for c in cand]
-        hit = F.coalesce(F.col(f"hit{t}"),
-                         *[F.when(o & (a <= r) & (r < b), c)
-                           for o, a, b, c in zip(ok, lt, le, cand)])
-        low = F.greatest(F.col(f"low{t}"),
-                         *[F.when(o & (b <= r), c) for o, b, c in zip(ok, le, cand)])
-        low_le = F.greatest(F.col(f"lowle{t}"),
-                            *[F.when(o & (b <= r), b) for o, b in zip(ok, le)])
-        high = F.least(F.col(f"high{t}"),
-                       *[F.when(o & (a > r), c) for o, a, c in zip(ok, lt, cand)])
-        high_lt = F.least(F.col(f"highlt{t}"),
-                          *[F.when(o & (a > r), a) for o, a in zip(ok, lt)])
-        cols[f"hit{t}"] = hit
-        cols[f"low{t}"] = low
-        cols[f"lowle{t}"] = low_le
-        cols[f"high{t}"] = high
-        cols[f"highlt{t}"] = high_lt
-    out = df.withColumns(cols)
-    out = out.withColumns({f"cnt{t}": F.col(f"highlt{t}") - F.col(f"lowle{t}")
-                           for t in range(n_t)})
-    out = out.withColumns({f"k{t}": F.col(f"r{t}") - F.col(f"lowle{t}") for t in range(n_t)})
-    return out.drop("lt", "le", "cand")
-
-
-def _any_open(n_t: int) -> Column:
-    cond = F.lit(False)
-    for t in range(n_t):
-        cond = cond | F.col(f"hit{t}").isNull()
-    return cond
-
-
-def _in_bracket(t: int) -> Column:
-    v = F.col("_v")
-    low, high = F.col(f"low{t}"), F.col(f"high{t}")
-    return (F.col(f"hit{t}").isNull()
-            & (low.isNull() | (v > low)) & (high.isNull() | (v < high)))
-
-
-def _bracket_columns(n_t: int) -> list[str]:
-    return [f"{name}{t}" for t in range(n_t) for name in ("hit", "low", "high", "k")]
-
-
-def _gather(base: DataFrame, resolved: DataFrame, keys: list[str], n_t: int) -> DataFrame:
-    """Pick the k-th value inside every open bracket; each bracket is proven small."""
-    joined = _null_safe_join(base, resolved.select(*keys, *_bracket_columns(n_t)), keys)
-    gj = joined.groupBy(*keys) if keys else joined.groupBy()
-    picked = gj.agg(*[
-        F.sort_array(F.collect_list(F.when(_in_bracket(t), F.col("_v")))).alias(f"vals{t}")
-        for t in range(n_t)
-    ])
-    out = _join_small(resolved, picked, keys)
-    return out.withColumns({
-        f"hit{t}": F.coalesce(F.col(f"hit{t}"),
-                              F.element_at(F.col(f"vals{t}"), (F.col(f"k{t}") + 1).cast("int")))
-        for t in range(n_t)
-    })
-
-
-def _refine(base: DataFrame, resolved: DataFrame, keys: list[str], n_t: int,
-            accuracy: int) -> tuple[DataFrame, int]:
-    """Sketch each open bracket on a grid; the grid points around the wanted rank become the
-    next candidates.  Returns the new state and the number of candidates per target."""
-    grid = [i / GRID for i in range(GRID + 1)]
-    joined = _null_safe_join(base, resolved.select(*keys, *_bracket_columns(n_t)), keys)
-    gj = joined.groupBy(*keys) if keys else joined.groupBy()
-    sketches = gj.agg(*[
-        F.percentile_approx(F.when(_in_bracket(t), F.col("_v")), grid, accuracy).alias(f"g{t}")
-        for t in range(n_t)
-    ])
-    out = _join_small(resolved, sketches, keys)
-    offsets = (-1, 0, 1, 2)
-    cand = []
-    for t in range(n_t):
-        cnt = F.col(f"cnt{t}")
-        pos = F.col(f"k{t}").cast("double") / F.greatest(cnt - 1, F.lit(1)).cast("double") * GRID
-        base_idx = F.floor(pos).cast("int")
-        open_t = F.col(f"hit{t}").isNull()
-        for off in offsets:
-            idx = F.least(F.greatest(base_idx + off + 1, F.lit(1)), F.lit(GRID + 1))
-            cand.append(F.when(open_t, F.element_at(F.col(f"g{t}"), idx)))
-    drop = [f"g{t}" for t in range(n_t)] + [f"{x}{t}" for t in range(n_t) for x in ("cnt", "k")]
-    return out.withColumn("cand", F.array(*cand)).drop(*drop), len(offsets)
+    names = list(wanted)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = [tuple(np.empty(0, np.int64) for _ in range(4)) for _ in names]
+        for batch in batches:
+            for i, name in enumerate(names):
+                values = batch.column(i).to_numpy(zero_copy_only=False)
+                codes = ordered_codes(values[~np.isnan(values)])
+                if wanted[name] is not None:
+                    codes = codes[np.isin(codes >> known, wanted[name])]
+                own = codes >> shift, np.ones(len(codes), np.int64), codes, codes
+                seen[i] = merged(*(np.concatenate(pair) for pair in zip(seen[i], own)))
+        for i, own in enumerate(seen):
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own[0]), i)), *map(pa.array, own)],
+                                             ["column", "bits", "n", "low", "high"])
+
+    counted = (df.select(*[F.col(f"`{c}`").cast("double") for c in names])
+               .mapInArrow(run, "column long, bits long, n long, low long, high long")
+               .groupBy("column", "bits").agg(F.sum("n"), F.min("low"), F.max("high")).orderBy("column", "bits").toArrow())
+    column, *rest = (c.to_numpy() for c in counted.columns)
+    return {name: tuple(x[column == i] for x in rest) for i, name in enumerate(names)}
 
 
 def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float], *,
-                    accuracy: int = DEFAULT_ACCURACY,
-                    collect_limit: int = COLLECT_LIMIT,
-                    max_rows: int | None = None,
-                    buffer_limit: int = EXACT_BUFFER_LIMIT) -> dict[str, list[float | None]]:
-    """Exact quantiles of several numeric columns, computed together.
-
-    NULL and NaN are ignored.  Returns ``{column: [q for q in probs]}``, with ``None`` for a
-    column that has no present value.  ``max_rows``, when known, bounds every column's count
-    and saves the sizing pass.
+                    bits: int = NEXT_BITS) -> dict[str, list[float | None]]:
+    """Exact quantiles of several numeric columns, found together.
+
+    NULL and NaN are ignored.  Returns ``{column: [q for q in probs]}``, with ``None`` for a column that has no
+    present value.  Each pass reads only the columns still searched, and brings the driver at most ``2**bits`` counts
+    for each quantile.
     """
-    if not columns:
-        return {}
-    if max_rows is not None and max_rows <= buffer_limit:
-        # Every column holds at most max_rows values: one wide exact aggregate, no reshaping.
-        exprs = []
-        for c in columns:
-            val = F.col(c).cast("double")
-            present = F.when(val.isNotNull() & ~F.isnan(val), val)
-            exprs.append(F.percentile(present, [float(p) for p in probs]).alias(c))
-        row = df.agg(*exprs).first()
-        return {c: (list(row[c]) if row[c] is not None else [None] * len(probs))
-                for c in columns}
-    long = unpivot_present(df, columns)
-    res = grouped_exact_quantiles(long, ["column_name"], "value", probs, accuracy=accuracy,
-                                  collect_limit=collect_limit, max_group_size=max_rows,
-                                  buffer_limit=buffer_limit).collect()
-    out: dict[str, list[float | None]] = {c: [None] * len(probs) for c in columns}
-    for row in res:
-        out[row["column_name"]] = [row[f"q{i}"] for i in range(len(probs))]
-    return out
+    found: dict[tuple[str, int], int] = {}  # code of the value at a column's rank
+    search: dict[tuple[str, int], tuple[int | None, int]] = {}  # its known bits, and its rank among values with these
+    size: dict[str, int] = {}
+    known = 64
+    for shift in shifts(bits):
+        if size and not search:
+            break
+        open_ = {c for c, _ in search} if size else set(columns)
+        wanted = {c: np.array(sorted({bits_ for (name, _), (bits_, _) in search.items() if name == c})) if size else None
+                  for c in columns if c in open_}
+        counts = _digit_counts(df, wanted, known, shift) if wanted else {}
+        if not size:
+            size = {c: int(counts[c][1].sum()) for c in wanted}
+            search = {(c, rank): (None, rank) for c in wanted if size[c] for p in probs for rank in _ranks(size[c], p)[:2]}
+        todo, search = search, {}
+        for (c, rank), (above, left) in todo.items():
+            keys, n, low, high = counts[c]
+            inside = slice(None) if above is None else slice(*np.searchsorted(keys >> (known - shift), [above, above + 1]))
+            up_to = np.cumsum(n[inside])
+            at = int(np.searchsorted(up_to, left, side="right"))
+            if low[inside][at] == high[inside][at]:
+                found[c, rank] = low[inside][at]
+            else:
+                search[c, rank] = int(keys[inside][at]), left - int(up_to[at] - n[inside][at])
+        known = shift
+
+    def value(c: str, p: float) -> float:
+        down, up, part = _ranks(size[c], p)
+        low, high = decoded(np.array([found[c, down], found[c, up]], np.int64)).tolist()
+        return low if low == high else low + part * (high - low)
+    return {c: [value(c, p) if size[c] else None for p in probs] for c in columns}
+
+
+def _ranks(n: int, p: float) -> tuple[int, int, float]:
+    """Ranks around the position of the quantile ``p`` of ``n`` values, and how far it is from the lower one."""
+    place = (n - 1) * float(p)
+    return math.floor(place), math.ceil(place), place - math.floor(place)
+
+
+@F.arrow_udf(T.LongType())
+def _code(values: pa.Array) -> pa.Array:
+    return pa.array(ordered_codes(values.to_numpy(zero_copy_only=False)))
+
+
+@F.arrow_udf(T.DoubleType())
+def _value(codes: pa.Array) -> pa.Array:
+    return pa.array(decoded(codes.to_numpy(zero_copy_only=False)))
+
+
+def grouped_exact_quantiles(data: DataFrame, keys: list[str], value: str, probs: list[float], *,
+                            bits: int = GROUP_BITS) -> DataFrame:
+    """Exact quantiles of ``value`` per group of ``keys``, by the search of :func:`exact_quantiles` in every group at once.
+
+    ``data`` must hold only present values (no NULL, no NaN) in ``value``.  Returns one row per
+    group: the keys, ``n`` and one double column ``q{i}`` per entry of ``probs``.  NULL keys
+    form groups of their own.  ``data`` is read once.
+    """
+    group = F.struct(*[F.col(k) for k in keys]) if keys else F.struct(F.lit(0))
+    coded = cut_lineage(data.select(group.alias("of"), _code(F.col(value).cast("double")).alias("code")))
+    place = lambda p: (F.col("size") - 1).cast("double") * F.lit(float(p))
+    search, found, known = None, [], 64
+    for shift in shifts(bits):
+        digit = F.shiftright("code", shift).alias("bits")
+        if search is None:
+            rows = coded.select("of", F.lit(0).cast("bigint").alias("above"), "code", digit)
+        else:
+            wanted = search.select("of", "above").distinct()
+            rows = coded.select("of", F.shiftright("code", known).alias("above"), "code", digit).join(
+                wanted, ["of", "above"], "left_semi")
+        counts = rows.groupBy("of", "above", "bits").agg(
+            F.count("*").alias("n"), F.min("code").alias("low"), F.max("code").alias("high"))
+        if search is None:
+            sizes = counts.groupBy("of").agg(F.sum("n").alias("size"))
+            ranks = [F.struct(F.lit(i).alias("i"), F.lit(up).alias("up"), F.lit(0).cast("bigint").alias("above"),
+                              (F.ceil if up else F.floor)(place(p)).cast("bigint").alias("left"))
+                     for i, p in enumerate(probs) for up in (False, True)]
+            search = sizes.select("of", "size", F.explode(F.array(*ranks)).alias("r")).select("of", "size", "r.*")
+        # At most 2**bits counts share their leading bits in a group.
+        up_to = F.sum("n").over(Window.partitionBy("of", "above").orderBy("bits"))
+        hit = search.join(counts.withColumn("up_to", up_to), ["of", "above"]).where(
+            (F.col("left") < F.col("up_to")) & (F.col("left") >= F.col("up_to") - F.col("n")))
+        hit = cut_lineage(hit.select("of", "size", "i", "up", F.col("bits").alias("above"),
+                                     (F.col("left") - F.col("up_to") + F.col("n")).alias("left"), "low", "high"))
+        found.append(hit.where("low = high"))
+        search, known = hit.where("low <> high").drop("low", "high"), shift
+        if not shift or search.isEmpty():
+            break
+    values = found[0]
+    for more in found[1:]:
+        values = values.union(more)
+    pick = lambda i, up: F.max(F.when((F.col("i") == i) & (F.col("up") == up), F.col("value")))
+    wide = values.select("of", "size", "i", "up", _value("low").alias("value")).groupBy("of", "size").agg(
+        *[pick(i, up).alias(f"{side}{i}") for i in range(len(probs)) for side, up in (("low", False), ("high", True))])
+    between = lambda i, p: F.when(F.col(f"low{i}") == F.col(f"high{i}"), F.col(f"low{i}")).otherwise(
+        F.col(f"low{i}") + (place(p) - F.floor(place(p))) * (F.col(f"high{i}") - F.col(f"low{i}")))
+    return wide.select(*[F.col("of")[k].alias(k) for k in keys], F.col("size").alias("n"),
+                       *[between(i, p).alias(f"q{i}") for i, p in enumerate(probs)])
 
 
 def unpivot_present(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -313,18 +200,34 @@ def unpivot_present(df: DataFrame, columns: list[str]) -> DataFrame:
     return stacked.where(F.col("value").isNotNull() & ~F.isnan("value"))
 
 
+def present(column: str):
+    """``column`` as a double, NULL where it is missing or NaN."""
+    value = F.col(column).cast("double")
+    return F.when(~F.isnan(value), value)
+
+
 def approx_quantiles(df: DataFrame, columns: list[str], probs: list[float], *,
                      rank_error: float = 0.001) -> dict[str, list[float | None]]:
-    """Approximate quantiles of several columns in one pass of mergeable sketches.
+    """Approximate quantiles of several columns from mergeable sketches.
 
-    Each returned value has a rank within ``rank_error * n`` of the exact rank; the sketch
-    accuracy is set to twice what that bound needs.
+    Each returned value has a rank within ``rank_error * n`` of the exact position (n - 1) q.  A sketch names single
+    values.  Where a column has so few that one rank matters, those on both sides of the position are taken and
+    interpolated.
     """
-    accuracy = max(100, int(math.ceil(2.0 / rank_error)))
-    exprs = []
-    for c in columns:
-        val = F.col(c).cast("double")
-        present = F.when(val.isNotNull() & ~F.isnan(val), val)
-        exprs.append(F.percentile_approx(present, list(probs), accuracy).alias(c))
-    row = df.agg(*exprs).first()
-    return {c: (list(row[c]) if row[c] is not None else [None] * len(probs)) for c in columns}
+    accuracy = max(100, math.ceil(2.0 / rank_error))
+    sketches = [F.struct(F.count(present(c)).alias("n"), F.percentile_approx(present(c), [float(p) for p in probs], accuracy)
+                         .alias("q")).alias(c) for c in columns]
+    seen = df.agg(*sketches).first() if columns else {}
+    out = {c: list(seen[c].q) if seen[c].n else [None] * len(probs) for c in columns}
+    # Half the allowed error is the sketch's; one rank more fits into the rest unless a column has few values.
+    few = [c for c in columns if 0 < seen[c].n * rank_error < 2]
+    if not few:
+        return out
+    # The value at rank r is the sketch's answer for every share above r / n up to (r + 1) / n.
+    shares = lambda c: [(rank + 0.5) / seen[c].n for p in probs for rank in _ranks(seen[c].n, p)[:2]]
+    row = df.agg(*[F.percentile_approx(present(c), shares(c), accuracy).alias(c) for c in few]).first()
+    for c in few:
+        for i, p in enumerate(probs):
+            low, high = row[c][2 * i:2 * i + 2]
+            out[c][i] = low + _ranks(seen[c].n, p)[2] * (high - low)
+    return out

@@ -12,6 +12,7 @@ from parcelflow.functions.ranking import previous_in_key
 from parcelflow.operators.profile import duplicate_summary
 from parcelflow.operators.relational import lookup_join
 from parcelflow.plans.acquire import dated_sales, distinct_sales
+from parcelflow.sources.storage import cut_lineage
 from parcelflow.sources.tables import read_properties, read_sales, read_table
 from parcelflow.plans.sqlparts import DISTINCT_SALES, SALE_DATE, county_case
 
@@ -96,8 +97,9 @@ LARGE_MISS = 0.1
 def zip_error_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ZIP code (NULL is a group): sales, mean and exact median absolute log error, and the
     share of sales whose absolute error exceeds 0.1 - where the valuation misses most."""
-    sold = _sales_with_parcel(spark, data_dir, "regionidzip").withColumn(
-        "abs_err", F.abs("logerror"))
+    # Joined once for both the averages and the medians.
+    sold = cut_lineage(_sales_with_parcel(spark, data_dir, "regionidzip").select(
+        "regionidzip", F.abs("logerror").alias("abs_err")))
     stats = sold.groupBy("regionidzip").agg(
         F.count(F.lit(1)).alias("n_sales"), F.avg("abs_err").alias("mean_abs_logerror"),
         F.avg(F.when(F.col("abs_err") > LARGE_MISS, 1.0).otherwise(0.0)).alias(

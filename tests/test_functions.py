@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from parcelflow.functions import derived
-from parcelflow.functions.quantiles import exact_quantiles, grouped_exact_quantiles
+from parcelflow.functions.quantiles import approx_quantiles, exact_quantiles, grouped_exact_quantiles
 from parcelflow.functions.tdist import t_two_sided_p, t_one_sided_p
 
 
@@ -63,8 +63,8 @@ def _numpy_quantiles(values, probs):
     return list(np.quantile(np.array(values, dtype=float), probs))
 
 
-@pytest.mark.parametrize("buffer_limit,collect_limit", [(10**6, 10**6), (0, 10**6), (0, 40)])
-def test_grouped_quantiles_match_numpy(spark, buffer_limit, collect_limit):
+@pytest.mark.parametrize("bits", [12, 20, 7])
+def test_grouped_quantiles_match_numpy(spark, bits):
     rng = np.random.default_rng(7)
     rows = []
     # Made-up groups: one tiny, one with a hot value holding most rows, one wide, one NULL key.
@@ -74,8 +74,7 @@ def test_grouped_quantiles_match_numpy(spark, buffer_limit, collect_limit):
         rows += [(key, float(round(v, 4))) for v in vals]
     df = spark.createDataFrame(rows, "g int, v double")
     probs = [0.0, 0.25, 0.5, 0.75, 1.0]
-    out = grouped_exact_quantiles(df, ["g"], "v", probs, accuracy=200,
-                                  buffer_limit=buffer_limit, collect_limit=collect_limit)
+    out = grouped_exact_quantiles(df, ["g"], "v", probs, bits=bits)
     got = {r["g"]: [r[f"q{i}"] for i in range(len(probs))] for r in out.collect()}
     for key, vals in groups.items():
         want = _numpy_quantiles([round(v, 4) for v in vals], probs)
@@ -85,10 +84,39 @@ def test_grouped_quantiles_match_numpy(spark, buffer_limit, collect_limit):
 def test_exact_quantiles_fixture(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,), (None,), (float("nan"),)],
                                "x double")
-    q = exact_quantiles(df, ["x"], [0.25, 0.5, 0.75], buffer_limit=0)
+    q = exact_quantiles(df, ["x"], [0.25, 0.5, 0.75])
     assert q["x"] == [1.75, 2.5, 4.75]
 
 
+@pytest.mark.parametrize("bits", [12, 5])
+def test_quantiles_of_several_columns_match_numpy(spark, bits):
+    rng = np.random.default_rng(11)
+    spread = rng.choice([-1, 1], 4000) * 10.0 ** rng.uniform(-300, 300, 4000)
+    near = 1.0 + rng.integers(0, 50, 4000) * 2.0 ** -52  # differ in their last bits only
+    zeros = rng.choice([0.0, -0.0, 5e-324, -5e-324], 4000)
+    rows = [(float(a), float(b), float(c), None, int(a > 0)) for a, b, c in zip(spread, near, zeros)]
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double, e int").repartition(5)
+    probs = [0.0, 0.1, 0.5, 0.77, 1.0]
+    got = exact_quantiles(df, ["a", "b", "c", "d", "e"], probs, bits=bits)
+    place = [p * 3999 for p in probs]
+    for name, values in (("a", spread), ("b", near), ("c", zeros), ("e", (spread > 0).astype(float))):
+        ordered = np.sort(values)
+        want = [lo if lo == hi else lo + (x % 1) * (hi - lo)
+                for x, lo, hi in ((x, ordered[math.floor(x)], ordered[math.ceil(x)]) for x in place)]
+        assert got[name] == want, name
+    assert got["d"] == [None] * 5
+
+
+@pytest.mark.parametrize("rows", [1, 2, 96, 5000])
+def test_approximate_quantiles_keep_their_rank_bound(spark, rows):
+    values = np.random.default_rng(rows).permutation(rows) * 2.0
+    df = spark.createDataFrame([(float(v), None) for v in values], "x double, y double")
+    got = approx_quantiles(df, ["x", "y"], [0.25, 0.5, 0.9])
+    for p, q in zip([0.25, 0.5, 0.9], got["x"]):
+        assert abs(q / 2 - (rows - 1) * p) <= 0.001 * rows + 1e-9  # the value is twice its rank
+    assert got["y"] == [None] * 3
+
+
 def test_t_distribution_tails():
     # Welch fixture: 1..5 against 2..10.
     assert math.isclose(t_two_sided_p(-1.897367, 5.882353), 0.107531, abs_tol=2e-6)
@@ -97,18 +125,17 @@ def test_t_distribution_tails():
     assert t_two_sided_p(0.0, 10.0) == pytest.approx(1.0)
 
 
-def test_bracketing_path_matches_single_buffer_on_real_groups(spark, data_dir):
+def test_grouped_quantiles_match_one_buffer_on_real_groups(spark, data_dir):
     import os
     from parcelflow.sources.tables import read_properties
     parcels = read_properties(spark, os.path.join(data_dir, "odd"))
     values = parcels.select("regionidcity", F.col("taxvaluedollarcnt").alias("v")).where(
         F.col("v").isNotNull() & ~F.isnan("v"))
     probs = [0.1, 0.5, 0.9]
-    exact = {r["regionidcity"]: [r[f"q{i}"] for i in range(3)] for r in
-             grouped_exact_quantiles(values, ["regionidcity"], "v", probs).collect()}
-    bracketed = {r["regionidcity"]: [r[f"q{i}"] for i in range(3)] for r in
-                 grouped_exact_quantiles(values, ["regionidcity"], "v", probs, buffer_limit=0,
-                                         collect_limit=50, accuracy=500).collect()}
-    assert exact.keys() == bracketed.keys()
-    for key in exact:
-        assert np.allclose(exact[key], bracketed[key]), key
+    buffered = {r["regionidcity"]: r["q"] for r in
+                values.groupBy("regionidcity").agg(F.percentile("v", probs).alias("q")).collect()}
+    searched = {r["regionidcity"]: [r[f"q{i}"] for i in range(3)] for r in
+                grouped_exact_quantiles(values, ["regionidcity"], "v", probs).collect()}
+    assert buffered.keys() == searched.keys()
+    for key in buffered:
+        assert np.allclose(buffered[key], searched[key]), key
