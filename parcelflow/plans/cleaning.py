@@ -5,12 +5,12 @@ from __future__ import annotations
 
 from parcelflow.plans.acquire import LATEST_2017_SALES_WITH_LOOKUPS
 from parcelflow.plans import sqlparts as q
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelflow.functions import derived
 from parcelflow.operators import clean
-from parcelflow.operators.relational import drop_rare_levels
+from parcelflow.operators.relational import drop_columns, drop_keys, drop_rare_levels, rename_columns
 from parcelflow.plans.acquire import build_latest_sales, dated_sales, distinct_sales
 from parcelflow.plans.profiling import FENCE_COLUMNS
 from parcelflow.sources.csv import read_csv_folder, write_csv_folder
@@ -160,6 +160,30 @@ def clean_analysis_table(spark: SparkSession, data_dir: str) -> DataFrame:
                        output_path(spark, "clean_analysis_table", data_dir))
 
 
+def preview_analysis_table(spark: SparkSession, data_dir: str, seen: tuple[int, ...] = (), rows: int = 5) -> DataFrame:
+    """The homes that the valuation misses most, one column per sale, for reading on a screen.
+
+    Sales whose ``sale_id`` is in ``seen`` are left out, so a reader who has gone through one page gets the next.
+    """
+    table = drop_columns(build_analysis_table(spark, data_dir), ["parcelid"])
+    table = rename_columns(table, {"num_bedroom": "num_bedrooms", "num_bathroom": "num_bathrooms"})
+    table = drop_keys(table, spark.createDataFrame([(i,) for i in seen], "sale_id bigint"), "sale_id")
+    worst = table.orderBy(F.col("abs_logerr").desc_nulls_last(), "sale_id").limit(rows)
+    number = F.row_number().over(Window.orderBy(F.col("abs_logerr").desc_nulls_last(), "sale_id"))  # of these few rows
+    # Adding 0.0 takes the sign off a zero, also of one that rounding makes.
+    text = lambda name, kind: (F.format_string("%.6f", F.round(name, 6) + F.lit(0.0)) if kind == "double"
+                               else F.col(name).cast("string"))
+    cells = F.array(*[F.struct(F.lit(place).alias("position"), F.lit(name).alias("column_name"),
+                               F.when(F.col(name).isNotNull(), text(name, kind)).alias("value"))
+                      for place, (name, kind) in enumerate(table.dtypes, 1)])
+    names = spark.createDataFrame(list(enumerate(table.columns, 1)), "position int, column_name string")
+    cells_by_row = worst.select(number.alias("row"), cells.alias("cells"))
+    long = cells_by_row.select("row", F.explode("cells").alias("c")).select("row", "c.position", "c.value")
+    wide = long.groupBy("position").agg(*[F.max(F.when(F.col("row") == i, F.col("value"))).alias(f"row_{i}")
+                                          for i in range(1, rows + 1)])
+    return names.join(wide, "position", "left")
+
+
 def csv_export_analysis(spark: SparkSession, data_dir: str, folder: str | None = None
                         ) -> DataFrame:
     """Write the analysis table as a CSV folder with a header and return it read back."""

@@ -289,3 +289,15 @@ def test_silhouette_matches_brute_force(spark):
         b = min(d[i, labels == c].mean() for c in set(labels) if c != labels[i])
         sil.append((b - a) / max(a, b))
     assert k == 3 and math.isclose(got, float(np.mean(sil)), rel_tol=1e-6)
+
+
+def test_one_against_the_rest_keeps_digits_far_from_zero(spark):
+    rng = np.random.default_rng(3)
+    values = 1e9 + rng.normal(size=3000)
+    levels = rng.integers(0, 3, 3000)
+    df = spark.createDataFrame([(int(g), float(v)) for g, v in zip(levels, values)], "g int, v double")
+    got = stats.one_vs_rest_tests(df, "v", F.col("g"))
+    for level in range(3):
+        a, b = values[levels == level], values[levels != level]
+        t = (a.mean() - b.mean()) / np.sqrt(a.var(ddof=1) / len(a) + b.var(ddof=1) / len(b))
+        assert abs(got[level].t - t) < 1e-4 and abs(got[level].var2 - b.var(ddof=1)) < 1e-6

@@ -96,3 +96,25 @@ def test_csv_cache_hits_without_the_sources_and_refuses_other_columns(spark, scr
     assert again.count() == 1
     with pytest.raises(ValueError):
         cached_csv(spark, os.path.join(scratch_dir, "other"), schema, lambda: spark.createDataFrame(rows, "k int, s string, d double"))
+
+
+def test_preview_shows_the_worst_misses_and_then_the_next(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    table = cleaning.build_analysis_table(spark, folder).toPandas().sort_values(
+        ["abs_logerr", "sale_id"], ascending=[False, True]).drop(columns="parcelid")
+
+    def shown(seen=()):
+        rows = sorted(cleaning.preview_analysis_table(spark, folder, seen).collect())
+        assert [r.position for r in rows] == list(range(1, len(table.columns) + 1))
+        assert rows[1].column_name == "num_bedrooms" and rows[2].column_name == "num_bathrooms"
+        return [[r[f"row_{i}"] for r in rows] for i in range(1, 6)]
+
+    def text(name, value):
+        if value is None or value != value:
+            return None
+        if name in ("sale_id", "quadrimester"):  # pandas holds integers with gaps as floats
+            return str(int(value))
+        return f"{value:.6f}".replace("-0.000000", "0.000000") if isinstance(value, float) else str(value)
+    want = [[text(c, v) for c, v in zip(table, row)] for row in table.head(10).itertuples(index=False)]
+    assert shown() == want[:5]
+    assert shown(tuple(int(i) for i in table.sale_id.head(5))) == want[5:]
