@@ -19,6 +19,14 @@ Packages
                 statistics, distributions, k-means, regression)
 ``plans``       the parcel and sales jobs, each a function of ``(spark, data_dir)``
 ``streaming``   Structured Streaming jobs over the sales feed
+
+Functions that run in Python workers are pickled by value, so executors need no installed copy of the package.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["sources", "functions", "operators", "plans", "streaming"]
