@@ -91,10 +91,3 @@ def drop_rare_levels(df: DataFrame, column: str, min_count: int,
     levels = (counted.groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
               .where(F.col("_n") >= min_count).select(F.col(column).alias("_level")))
     return df.join(levels, df[column].eqNullSafe(levels["_level"]), "left_semi")
-
-
-def any_of(*conds: Column) -> Column:
-    out = F.lit(False)
-    for c in conds:
-        out = out | c
-    return out

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from parcelflow.functions import derived
 from parcelflow.operators import clean
 from parcelflow.operators.relational import drop_columns, drop_keys, drop_rare_levels, rename_columns
-from parcelflow.plans.acquire import build_latest_sales, dated_sales, distinct_sales
+from parcelflow.plans.acquire import build_latest_sales, distinct_sales
 from parcelflow.plans.profiling import FENCE_COLUMNS
 from parcelflow.sources.csv import read_csv_folder, write_csv_folder
 from parcelflow.sources.storage import output_path, write_table
@@ -192,9 +192,6 @@ def csv_export_analysis(spark: SparkSession, data_dir: str, folder: str | None =
     return read_csv_folder(spark, target, ANALYSIS_SCHEMA)
 
 
-def sales_with_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dated_sales(read_sales(spark, data_dir))
-
 
 # --------------------------------------------------------------------------- reference SQL
 # DuckDB statements of what the jobs above return, over views named like the tables.
