@@ -35,6 +35,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Files and folders that a Hadoop glob pattern names; none if its folder does not exist."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [status.getPath().toString() for status in fs.globStatus(hadoop_path) or []]
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a finished folder to ``target``, which must not exist yet."""
     new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path

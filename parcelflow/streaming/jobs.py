@@ -20,7 +20,7 @@ from parcelflow.sources.storage import move, output_path, path_exists, write_tab
 from parcelflow.sources.tables import read_properties, read_sales
 from parcelflow.streaming import sales as S
 
-STATE_VERSION = "v2"
+STATE_VERSION = "v3"
 
 
 def _paths(spark: SparkSession, job: str, data_dir: str) -> dict[str, str]:

@@ -6,12 +6,12 @@ source offsets and any operator state, so a stopped query restarts where it left
 Sinks are ``foreachBatch`` writers that put micro-batch ``b`` in ``<table>/batch=<b>`` with
 ``mode("overwrite")``.  Spark replays an uncommitted batch with the same id and the same input
 after a restart, so a replay rewrites the same folder: every record is written exactly once.
-Readers of such a table see the union of the batch folders, or, for tables that evolve, the
-newest version of each key.
+Readers of such a table see the union of the batch folders, or, for monthly figures, the newest
+version of each month.  The latest-sale table is keyed: a batch rewrites the buckets of its parcels.
 
 * :func:`ingest_stream` - validated, de-duplicated sales plus a quarantine (dedupe state keyed by
   sale id).
-* :func:`latest_sale_stream` - each parcel's latest sale records of every batch, merged on read.
+* :func:`latest_sale_stream` - each parcel's latest sale records, upserted into buckets by parcel.
 * :func:`monthly_stream` - running monthly counts and sums; late records update their month.
 * :func:`score_stream` - predictions of a stored model for every arriving sale.
 """
@@ -25,10 +25,12 @@ from pyspark.sql import functions as F
 from parcelflow.functions.derived import sale_date
 from parcelflow.operators.relational import latest_per_key
 from parcelflow.plans.ingest import checked_sales, rejected_sales, valid_sales
+from parcelflow.sources.storage import matching_paths
 from parcelflow.sources.tables import SCHEMAS
 
 SALES_FILE = "predictions_2017.parquet"
 LATEST_SCHEMA = "parcelid bigint, sale_id bigint, sale_date date, logerror double"
+BUCKETS = 64  # of the latest-sale table; a table keeps the number that it began with
 
 
 def sales_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
@@ -92,27 +94,57 @@ QUARANTINE_SCHEMA = ("id bigint, parcelid bigint, logerror double, transactionda
 
 def latest_sale_stream(spark: SparkSession, source: DataFrame, output: str,
                        checkpoint: str) -> None:
-    """Add each batch's latest valid sale records of every parcel to the table at ``output``.
+    """Upsert each batch's valid sale records into the latest-sale table at ``output``.
 
-    The stream keeps no state: :func:`read_latest_table` merges the batches.
+    The table lies in ``BUCKETS`` buckets by parcel.  A batch merges its records with the newest rows of the
+    buckets that it touches and writes these buckets anew, as ``version=<batch>/bucket=<n>``; the others
+    stay as they are.  A version counts once Spark has marked its folder as complete.  A replayed batch
+    starts from the versions before it and replaces its own, so it changes nothing.  The stream keeps
+    no state, and older versions stay for those who still read them.
     """
     valid = checked_sales(source).where(F.col("reason").isNull()).select(
         "parcelid", F.col("id").alias("sale_id"), "sale_date", "logerror")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.distinct().persist()
-        latest_per_key(rows, "parcelid", "sale_date").write.mode("overwrite").parquet(
-            f"{output}/batch={batch_id}")
+        session = batch.sparkSession
+        rows = batch.withColumn("bucket", F.pmod(F.xxhash64("parcelid"), F.lit(BUCKETS)).cast("int")).persist()
+        touched = {r.bucket for r in rows.select("bucket").distinct().collect()}  # at most BUCKETS
+        newest = newest_buckets(session, output, before=batch_id)
+        stored = read_buckets(session, output, [newest[b] for b in sorted(touched & newest.keys())])
+        merged = latest_per_key(stored.unionByName(rows).distinct(), "parcelid", "sale_date")
+        # Ranges keep a bucket in few files and still split one that is large.
+        (merged.repartitionByRange("bucket", "parcelid", "sale_id").write.mode("overwrite")
+         .partitionBy("bucket").parquet(f"{output}/version={batch_id}"))
         rows.unpersist()
 
     _run(valid.writeStream.foreachBatch(write), checkpoint)
 
 
+def newest_buckets(spark: SparkSession, output: str, before: int | None = None) -> dict[int, str]:
+    """Folder of each bucket's newest complete version, of those ``before`` a batch if given."""
+    number = lambda path: int(path.rsplit("=", 1)[1])
+    complete = {path.rsplit("/", 1)[0] for path in matching_paths(spark, f"{output}/version=*/_SUCCESS")}
+    newest: dict[int, str] = {}
+    for folder in sorted(matching_paths(spark, f"{output}/version=*/bucket=*"),
+                         key=lambda path: number(path.rsplit("/", 1)[0])):
+        version = folder.rsplit("/", 1)[0]
+        if version in complete and (before is None or number(version) < before):
+            newest[number(folder)] = folder
+    return newest
+
+
+def read_buckets(spark: SparkSession, output: str, folders: list[str]) -> DataFrame:
+    """Rows of some buckets, with the number of their ``bucket``."""
+    schema = f"{LATEST_SCHEMA}, bucket int"
+    if not folders:
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(schema).option("basePath", output).parquet(*folders)
+    return rows.select("parcelid", "sale_id", "sale_date", "logerror", "bucket")
+
+
 def read_latest_table(spark: SparkSession, output: str) -> DataFrame:
-    """Latest sale records of each parcel over all batches; copies of a record count once."""
-    rows = read_batches(spark, output, LATEST_SCHEMA).select(
-        "parcelid", "sale_id", "sale_date", "logerror").distinct()  # without the batch that holds them
-    return latest_per_key(rows, "parcelid", "sale_date")
+    """Latest sale records of each parcel; copies of a record count once."""
+    return read_buckets(spark, output, list(newest_buckets(spark, output).values())).drop("bucket")
 
 
 # ---------------------------------------------------------------------- batch upsert

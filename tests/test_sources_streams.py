@@ -139,6 +139,38 @@ def test_stream_latest_and_monthly_match_batch(spark, data_dir, scratch_dir):
         assert got[k][0] == expect[k][0] and math.isclose(got[k][1], expect[k][1], rel_tol=1e-9)
 
 
+def test_latest_table_rewrites_only_touched_buckets_and_survives_a_replay(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(S, "BUCKETS", 8)
+    feed, out = os.path.join(scratch_dir, "feed"), os.path.join(scratch_dir, "out")
+    checkpoint = os.path.join(scratch_dir, "checkpoint")
+    read = lambda: sorted(map(tuple, S.read_latest_table(spark, out).select("parcelid", "sale_id").collect()))
+
+    def arrive(rows: list[tuple]) -> None:
+        spark.createDataFrame(rows, SALES_SCHEMA).coalesce(1).write.mode("append").parquet(feed)
+        S.latest_sale_stream(spark, S.sales_stream(spark, feed), out, checkpoint)
+
+    arrive([(i, i, 0.5, "2017-05-01") for i in range(40)])
+    before = S.newest_buckets(spark, out)
+    assert read() == [(i, i) for i in range(40)] and len(before) > 4
+    # A newer, an equal, a late and an invalid record, all for two parcels.
+    arrive([(100, 3, 0.1, "2017-06-01"), (101, 4, 0.1, "2017-05-01"), (102, 4, 0.1, "2017-01-01"), (103, 4, 0.1, "soon")])
+    want = sorted([(i, i) for i in range(40) if i != 3] + [(3, 100), (4, 101)])
+    after = S.newest_buckets(spark, out)
+    assert read() == want
+    assert 1 <= sum(after[b] != before[b] for b in before) <= 2
+
+    # A stop after the write and before its commit: Spark sends the same batch again.
+    commits = os.path.join(checkpoint, "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    os.remove(os.path.join(out, f"version={last}", "_SUCCESS"))  # as if the write itself had been cut off
+    assert read() == [(i, i) for i in range(40)]
+    S.latest_sale_stream(spark, S.sales_stream(spark, feed), out, checkpoint)
+    assert read() == want and S.newest_buckets(spark, out) == after
+
+
 def test_merge_is_idempotent_and_independent_of_cutoff(spark, data_dir):
     odd = os.path.join(data_dir, "odd")
     sales = read_sales(spark, odd)
