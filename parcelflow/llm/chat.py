@@ -60,8 +60,11 @@ def format_conversations(messages: DataFrame, branches: int = 1) -> DataFrame:
 
     Returns ``conv_id``, ``leaf``, ``score``, ``n_turns``, ``formatted`` and ``loss``: for each assistant
     text its first character (from 0) and its length in ``formatted``.  Null texts and roles are empty, null
-    scores 0.  A message whose parent is missing starts a path of its own.
+    scores 0.  A message whose parent is missing starts a path of its own.  Messages without ``conv_id`` are
+    one conversation.  Other columns are ignored.
     """
+    # Joined on a struct, which is never null, so messages without conv_id form a conversation too.
+    messages = messages.withColumn("conv_id", F.struct("conv_id"))
     own = messages.select("conv_id", "id", F.coalesce("role", F.lit("")).alias("role"),
                           F.coalesce("text", F.lit("")).alias("text"), F.coalesce("score", F.lit(0.0)).alias("score"))
     paths = reply_paths(messages)
@@ -78,11 +81,12 @@ def format_conversations(messages: DataFrame, branches: int = 1) -> DataFrame:
     placed = turns.withColumn("first", F.sum(length).over(path) - len(END) - F.length("body"))
     spoken = F.when(F.col("role") == "assistant", F.struct(
         F.col("first").cast("int").alias("start"), F.length("body").alias("length")))
-    return placed.groupBy("conv_id", "leaf", "score").agg(
+    done = placed.groupBy("conv_id", "leaf", "score").agg(
         F.count("*").alias("n_turns"),
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("turn", F.concat("head", "body", F.lit(END)).alias("part")))),
                                  lambda x: x["part"]), "").alias("formatted"),
         F.array_sort(F.collect_list(spoken)).alias("loss"))
+    return done.withColumn("conv_id", F.col("conv_id.conv_id"))
 
 
 def read_turns(formatted: Column) -> Column:

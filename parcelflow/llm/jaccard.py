@@ -180,7 +180,8 @@ def similar_groups(docs: DataFrame, ngram: int = 5, percent: int = 80) -> DataFr
     Returns one row per input row: ``doc_id``, ``n_shingles`` (size of the set) and ``component_id``,
     the smallest ``doc_id`` that links lead to, itself included.  A null or empty text has no n-grams
     and is linked with nothing.  Repeated rows are linked like other equal texts.  A row without
-    ``doc_id`` takes part through its text but never names a group.
+    ``doc_id`` links others like any row but never names a group; it gets the group's name, or null if no
+    row of the group has an id.
     """
     if not 50 < percent <= 100:
         raise ValueError("percent must be over 50 and at most 100")
@@ -217,16 +218,16 @@ def similar_groups(docs: DataFrame, ngram: int = 5, percent: int = 80) -> DataFr
         f"doc_id {corpus.id_type}, n_shingles bigint, set_a bigint, set_b bigint, row bigint, "
         "like array<bigint>, tokens binary"))
 
-    # Equal texts and other equal sets count as one from here on, named by their smallest doc_id.
+    # Equal texts and other equal sets count as one from here on, named by one of their rows.
     same = ["set_a", "set_b"]
     maybe = rows.where("tokens is not null")
-    sets = cut_lineage(maybe.where("doc_id is not null").groupBy(*same, "n_shingles")
-                       .agg(F.min(F.struct("doc_id", "row")).alias("one"))
-                       .select(*same, "n_shingles", F.col("one.doc_id").alias("name"), "one.row"))
-    grouped = sets.join(maybe.select("row", F.explode("like").alias("group")), "row").select("name", "row", "group")
+    sets = cut_lineage(maybe.groupBy(*same).agg(F.min("row").alias("row"), F.min("doc_id").alias("least")))
+    grouped = sets.join(maybe.select("row", F.explode("like").alias("group")), "row").select(
+        F.col("row").alias("name"), "row", "group")
     found = connected_components(group_links(grouped, maybe.select("row", "tokens"), percent))
-    named = (sets.select("name", *same).join(found, sets.name == found.node, "left")
-             .select(*same, F.coalesce("component", "name").alias("component")))
+    placed = sets.join(found, sets.row == found.node, "left").select(*same, "least", F.coalesce("component", "row").alias("of"))
+    smallest = placed.groupBy("of").agg(F.min("least").alias("component"))
+    named = placed.join(smallest, "of").select(*same, "component")
     return (rows.select("doc_id", "n_shingles", *same).join(named, same, "left")
             .select("doc_id", "n_shingles", F.when(F.col("n_shingles") == 0, F.col("doc_id"))
                     .otherwise(F.coalesce("component", "doc_id")).alias("component_id")))

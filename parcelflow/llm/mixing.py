@@ -49,11 +49,17 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int =
     the target.  Results depend on the rows only, so reruns agree.
 
     Adds to the columns of ``docs``: ``size`` (words), ``source_size``, ``target`` and ``copies``.
-    Columns of these names are replaced, one named ``draw`` is left out.  A null text has size 0; a null source is a source of its own.
+    Columns of these names are replaced, all others stay.  A null text has size 0; a null source is a source of its own.
     Repeated rows are taken alike.
     """
-    own = [c for c in docs.columns if c not in ("size", "source_size", "target", "copies", "draw")]
-    sized = docs.select(*own, word_count(F.col("text")).alias("size"), F.xxhash64("text").alias("draw"))
+    own = [F.col("doc")[c].alias(c) for c in docs.columns if c not in ("size", "source_size", "target", "copies")]
+    return planned_mix(docs, weights, most).select(*own, "size", "source_size", "target", "copies")
+
+
+def planned_mix(docs: DataFrame, weights: tuple[int, ...], most: int) -> DataFrame:
+    """Each row of ``docs`` as the struct ``doc``, with what :func:`mix_sources` adds."""
+    sized = docs.select(F.struct(*docs.columns).alias("doc"), "source", "doc_id", word_count(F.col("text")).alias("size"),
+                        F.xxhash64("text").alias("draw"))
     chance = lambda seed: F.pmod(F.xxhash64(F.lit(seed), "doc_id", "draw"), F.lit(1 << 30)) / (1 << 30)
     # Texts are hashed once; the seeds only stir that hash.
     narrow = sized.select("source", "doc_id", "size", "draw")
@@ -71,10 +77,10 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int =
     seeded = F.pmod(F.xxhash64("seed", "doc_id", "draw"), F.lit(1 << 30)) / (1 << 30)
     copies = F.floor("rate") + F.when(seeded < rest, 1).otherwise(0)
     return (sized.join(best, F.col("source").eqNullSafe(F.col("of")))
-            .select(*own, "size", "source_size", "target", copies.cast("int").alias("copies")))
+            .select("doc", "size", "source_size", "target", copies.cast("int").alias("copies")))
 
 
 def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST) -> DataFrame:
     """The mix itself: each document as often as :func:`mix_sources` takes it, with its own columns."""
-    taken = mix_sources(docs, weights, most).where("copies > 0")
-    return taken.select(*docs.columns, F.explode(F.sequence(F.lit(1), "copies")).alias("_copy")).drop("_copy")
+    taken = planned_mix(docs, weights, most).where("copies > 0")
+    return taken.select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")

@@ -57,11 +57,11 @@ def shard_documents(docs: DataFrame, limit: int = LIMIT) -> DataFrame:
     text, and split on one more bit only where they are too large.  So when the corpus grows, only full
     shards split.
 
-    Adds ``n_bytes``, ``shard`` and ``shard_bytes`` (columns of these names are replaced).  A null text has no
+    Adds ``n_bytes``, ``shard`` and ``shard_bytes`` (columns of these names are replaced; all others stay).  A null text has no
     bytes.  A single text over the limit, or rows alike in id and text, cannot be split and may exceed it.
     """
-    own = [c for c in docs.columns if c not in ("n_bytes", "shard", "shard_bytes", "cell", "code")]
-    coded = docs.select(*own, F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
+    own = [c for c in docs.columns if c not in ("n_bytes", "shard", "shard_bytes")]
+    coded = docs.select(F.struct(*own).alias("doc"), F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
                         F.xxhash64("doc_id", "text").alias("code"))
     sizes = cut_lineage(coded.select("code", F.col("n_bytes").alias("bytes")))
     cells = directory(sizes, limit)
@@ -72,7 +72,7 @@ def shard_documents(docs: DataFrame, limit: int = LIMIT) -> DataFrame:
         placed = part if placed is None else placed.union(part)
     if placed is None:
         placed = coded.withColumns({"shard": F.lit(""), "shard_bytes": F.lit(0).cast("bigint")})
-    return placed.select(*own, "n_bytes", "shard", "shard_bytes")
+    return placed.select("doc.*", "n_bytes", "shard", "shard_bytes")
 
 
 def write_shards(docs: DataFrame, path: str, limit: int = LIMIT) -> None:

@@ -18,10 +18,11 @@ def test_turns_come_back_exactly(spark):
     text = lambda: "".join(rng.choice(bits) for _ in range(rng.randint(0, 9)))
     rows = [(c, t, rng.choice(["user", "assistant", "system", "<|end|>\n"]), text()) for c in range(60) for t in range(rng.randint(1, 11))]
     rows += [(100, None, None, None), (100, 1, "user", None), (100, 1, "user", None), (100, 1, "assistant", "b"), (100, 1, "assistant", "a")]
+    rows += [(None, 1, "user", "whose?"), (None, 2, "assistant", "nobody's")]
     frame = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
     got = {r.conv_id: r for r in conversation_digests(frame).collect()}
     digest = lambda s: hashlib.sha256(s.encode()).hexdigest()
-    assert len(got) == 61
+    assert len(got) == 62
     for c, r in got.items():
         turns = sorted((x for x in rows if x[0] == c), key=lambda x: (x[1] is not None, x[1] or 0, x[2] or "", x[3] or ""))
         said = "".join(x[3] or "" for x in turns if x[2] == "assistant")
@@ -63,5 +64,9 @@ def test_shards_fit_and_split_only_where_needed(spark, scratch_dir):
         assert other not in sums or sums[s] + sums[other] > 5000
     assert {r.shard for r in shard_documents(docs, limit=1 << 30).collect()} == {""}
     assert shard_documents(docs.limit(0)).collect() == []
+    clash = docs.select("doc_id", "text", *[F.col("doc_id").alias(c) for c in ("code", "cell", "bytes", "doc")])
+    kept = shard_documents(clash, limit=5000)
+    assert kept.columns == [*clash.columns, "n_bytes", "shard", "shard_bytes"]
+    assert all(r.doc_id == r.code == r.cell == r.bytes == r.doc for r in kept.collect())
     write_shards(docs, scratch_dir + "/out", limit=100000)
     assert spark.read.parquet(scratch_dir + "/out").count() == len(rows)

@@ -59,6 +59,15 @@ def test_groups_equal_all_pairs(spark, monkeypatch, ngram, percent, group):
     assert len(set(label)) < len(rows) - 50
 
 
+def test_rows_without_an_id_still_link_others(spark):
+    # Made-up texts: the one without an id is near both others, which are not near each other.
+    words = [f"w{i}" for i in range(60)]
+    near = lambda first, last: " ".join(["x"] * first + words[first:60 - last] + ["y"] * last)
+    rows = [(7, near(5, 0)), (None, near(0, 0)), (3, near(0, 5)), (None, "alone here"), (None, None), (5, "other text")]
+    got = jaccard.similar_groups(spark.createDataFrame(rows, "doc_id long, text string"), 3, 90 - 8).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0) for r in got) == [(0, 0), (0, 0), (0, 3), (3, 3), (5, 5), (7, 3)]
+
+
 def test_large_group_is_settled_by_its_centre_and_by_parts(spark, monkeypatch):
     monkeypatch.setattr(jaccard, "GROUP", 3)
     # Made-up sets of one group: 0-19 are alike, 20-27 are alike but unlike the others, 28 and 29 are alone.

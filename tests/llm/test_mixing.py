@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 from parcelflow.llm.mixing import mix_sources, mixed_documents, source_targets
 
 
@@ -46,4 +48,10 @@ def test_sources_come_near_their_targets_and_reruns_agree(spark):
     assert max(r.copies for r in got) <= 3
     assert mixed_documents(docs).count() == sum(r.copies for r in got)
     assert mixed_documents(docs).columns == docs.columns
+    clash = docs.select("doc_id", "text", "source", *[F.lit("own").alias(c) for c in (
+        "draw", "rate", "seed", "of", "size", "target", "copies", "source_size", "doc", "s1")])
+    mixed = mixed_documents(clash)
+    assert mixed.columns == clash.columns and mixed.count() == mixed_documents(docs).count()
+    assert mixed.distinct().select("draw", "rate", "seed", "of", "size", "target", "copies", "doc").distinct().collect() == [("own",) * 8]
+    assert {"draw", "rate", "doc"} < set(mix_sources(clash).columns) and mix_sources(clash).count() == len(rows)
     assert mix_sources(docs.limit(0)).collect() == []
