@@ -1,10 +1,13 @@
 """Scores of texts under a hierarchical Pitman-Yor language model of the corpus.
 
-Every context has a restaurant in which the words that follow it are seated at tables, and each table
-sends one customer to the parent restaurant, which all contexts share.  Contexts and dishes are the frequent words,
-one dish stands for all other words, and one for the end of a text; so the seating that has to be
-sampled has a bounded size, whatever the corpus.  The other words have a restaurant of their own over
-the whole vocabulary, with a count for each word of the corpus and room for words never seen.
+Every word of the corpus is a context with a restaurant of its own, in which the words that follow it are
+seated at tables.  Each table sends one customer to the parent restaurant, which all contexts share and
+whose own parent is an even choice among all words.  How many tables there are is sampled by Gibbs sweeps,
+and the probabilities are averaged over the samples.
+
+All of this lives in Spark tables that grow with the corpus: one row for each pair of neighbouring words that occurs
+more than once, and one for each word.  Customers who are alone with their dish in a restaurant always have
+one table, so pairs that occur once are only counted.
 """
 
 from __future__ import annotations
@@ -14,16 +17,22 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.storage import cut_lineage
-from .questions import Corpus, answered, questions, totals
+from .questions import ANSWER, Corpus, opened, questions, replies
 from .textarrays import Words, lower_ascii, not_space, text_bytes
 
-FREQUENT = 1 / 2000  # share of all tokens from which a word is a context; so there are at most 2000
 STRENGTH = 1.0  # concentration of every restaurant
-BATCH = 1000
+BURN_IN = 2  # sweeps before the first sample
+SAMPLES = 3
+BLOCK = 4096, 8 << 20  # rows and bytes of text that are scored together
+END = np.uint64(0x9E3779B97F4A7C15)  # stands for the end of a text, and as a context for the start
+SPREAD = 0xD1342543DE82EF95  # odd, so multiplying by it modulo 2**64 can be undone
+#: What a block learns about a word: its count, and for each sample its tables as a context and its chance in the parent.
+ABOUT_WORD = np.dtype([("n", "<i8"), ("tables", "<f4", SAMPLES), ("parent", "<f4", SAMPLES)])
 
 
 def words_of(column: pa.Array | pa.ChunkedArray) -> Words:
@@ -31,40 +40,25 @@ def words_of(column: pa.Array | pa.ChunkedArray) -> Words:
     return Words(lower_ascii(data), offsets, not_space())
 
 
-@dataclass
-class Model:
-    """What scoring needs; at most (2000 + 3) squared numbers."""
-
-    frequent: np.ndarray  # hashes in order; class i is the i-th, then others, end, and start as context
-    follow: np.ndarray  # log10 probability of each class after each context
-    tokens: int
-    types: int
-    texts: int
-    others: int  # tokens that are other words
-    other_types: int
-    discount: float  # of the restaurant of other words
-
-
-def classes(words: Words, frequent: np.ndarray) -> np.ndarray:
-    """Class of each word: its place among the frequent ones, or their number for all others."""
-    if not len(frequent):
-        return np.zeros(len(words), np.int64)
-    at = np.minimum(np.searchsorted(frequent, words.hash), len(frequent) - 1)
-    return np.where(frequent[at] == words.hash, at, len(frequent))
-
-
-def transitions(words: Words, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(context, class, text)`` of each token, the end of each text included."""
-    k, texts = len(frequent), len(words.first) - 1
-    place = np.arange(len(words)) + words.text_of()  # leaves room for one end in each text
-    ends = words.first[1:] + np.arange(texts)
-    dish = np.full(len(words) + texts, k + 1)
-    dish[place] = classes(words, frequent)
-    context = np.concatenate([[k + 2], dish[:-1]])[:len(dish)]
-    context[context == k + 1] = k + 2  # after an end a new text starts
-    text = np.empty(len(dish), np.int64)
-    text[place], text[ends] = words.text_of(), np.arange(texts)
-    return context, dish, text
+def tokens_of(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, context's hash and text of each token, the end of each text included."""
+    words = words_of(column)
+    texts = len(words.first) - 1
+    text = np.repeat(np.arange(texts), np.diff(words.first) + 1)
+    token = np.full(len(text), END)
+    token[np.arange(len(words)) + words.text_of()] = words.hash  # leaves room for one end in each text
+    return token, np.concatenate([[END], token[:-1]])[:len(token)], text
+
+
+def pair_keys(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """One key for two names of 32 bits, spread evenly so that no context fills a range of keys."""
+    return ((context.astype(np.uint64) << np.uint64(32)) | word.astype(np.uint64)) * np.uint64(SPREAD)
+
+
+def names_of(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Context and word of :func:`pair_keys`."""
+    pair = keys * np.uint64(pow(SPREAD, -1, 1 << 64))
+    return (pair >> np.uint64(32)).astype(np.uint32), pair.astype(np.uint32)
 
 
 def seat(customers: np.ndarray, tables_beside: np.ndarray, parent: np.ndarray, discount: float,
@@ -87,70 +81,151 @@ def seat(customers: np.ndarray, tables_beside: np.ndarray, parent: np.ndarray, d
     return tables
 
 
-def sample_restaurants(counts: np.ndarray, sweeps: int = 12, burn_in: int = 4, seed: int = 1) -> np.ndarray:
-    """Probability of each dish in each context, averaged over Gibbs samples of the seating.
+def seated(rows: DataFrame, discount: float, seed: int) -> DataFrame:
+    """``rows`` with ``tables`` drawn anew, given ``customers``, tables ``beside`` and the ``chance`` from above.
 
-    ``counts`` has a row for each context and a column for each dish.
-    """
-    rng = np.random.default_rng(seed)
-    contexts, dishes = counts.shape
-    row, column = np.nonzero(counts)
-    customers = counts[row, column].astype(float)
-    once, twice = (customers == 1).sum(), (customers == 2).sum()
-    discount = min(0.9, max(0.1, once / (once + 2 * twice))) if once + twice else 0.5
-    tables = np.minimum(customers, 1)
-    total, mean, upper = counts.sum(axis=1), np.zeros(counts.shape), np.ones(dishes)
-    for sweep in range(sweeps):
-        sent = np.bincount(column, tables, dishes)  # customers of the shared parent
-        upper = seat(sent, upper.sum() - upper, np.full(dishes, 1 / dishes), discount, rng)
-        parent = (sent - discount * upper + (STRENGTH + discount * upper.sum()) / dishes) / (STRENGTH + sent.sum())
-        in_context = np.bincount(row, tables, contexts)
-        tables = seat(customers, in_context[row] - tables, parent[column], discount, rng)
-        if sweep >= burn_in:
-            in_context = np.bincount(row, tables, contexts)
-            own = np.outer(STRENGTH + discount * in_context, parent)
-            own[row, column] += customers - discount * tables
-            mean += own / (STRENGTH + total)[:, None]
-    return mean / (sweeps - burn_in)
-
-
-def fit_language_model(texts: DataFrame) -> Model:
-    """Model of the texts in the column ``text``; null texts are empty.
-
-    Spark counts every word and every pair of neighbouring classes; the driver gets the frequent words
-    and the pairs of classes, both bounded by ``FREQUENT``.
+    These three columns are left out of the result, which is written.
     """
-    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for low in range(0, batch.num_rows, 4 * BATCH):
-                part = batch.slice(low, 4 * BATCH)
-                word, n = np.unique(words_of(part.column(0)).hash, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n)], ["word", "n"])
-
-    counts = cut_lineage(texts.select("text").mapInArrow(count_words, "word bigint, n bigint")
-                         .groupBy("word").agg(F.sum("n").alias("n")))
-    documents, words = texts.count(), counts.agg(F.sum("n")).first()[0] or 0
-    least = max(2.0, (words + documents) * FREQUENT)
-    frequent = np.sort(np.array([r.word for r in counts.where(F.col("n") >= least).collect()], np.int64).view(np.uint64))
-    rare = counts.agg(F.count("*").alias("types"), *[F.sum(F.when(c, v).otherwise(0)).alias(k) for k, c, v in (
-        ("once", F.col("n") == 1, F.lit(1)), ("twice", F.col("n") == 2, F.lit(1)), ("others", F.col("n") < least, F.col("n")))]).first()
-    size = len(frequent) + 3
-
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    kept = [c for c in rows.columns if c not in ("customers", "beside", "chance")]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rng = np.random.default_rng([seed, TaskContext.get().partitionId()])
         for batch in batches:
-            for low in range(0, batch.num_rows, 4 * BATCH):
-                context, dish, _ = transitions(words_of(batch.slice(low, 4 * BATCH).column(0)), frequent)
-                pair, n = np.unique(context * size + dish, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(n)], ["pair", "n"])
+            customers, beside, chance = (batch.column(c).to_numpy() for c in ("customers", "beside", "chance"))
+            tables = pa.array(seat(customers, beside, chance, discount, rng).astype(np.int64))
+            yield pa.RecordBatch.from_arrays([tables if c == "tables" else batch.column(c) for c in kept], kept)
 
-    pairs = (texts.select("text").mapInArrow(count_pairs, "pair bigint, n bigint")
-             .groupBy("pair").agg(F.sum("n").alias("n")).toArrow())
-    table = np.zeros(size * size)
-    table[pairs.column("pair").to_numpy()] = pairs.column("n").to_numpy()
-    once, twice = rare.once or 0, rare.twice or 0
-    return Model(frequent, np.log10(sample_restaurants(table.reshape(size, size)[:, :-1])).astype(np.float32),
-                 words + documents, rare.types + (documents > 0), documents, rare.others or 0, rare.types - len(frequent),
-                 min(0.95, max(0.05, once / (once + 2 * twice))) if once + twice else 0.5)
+    return cut_lineage(rows.mapInArrow(run, rows.select(*kept).schema))
+
+
+def discount_of(rows: DataFrame, count: Column) -> float:
+    """Discount that suits the numbers of things counted once and twice."""
+    once, twice = rows.agg(F.count_if(count == 1), F.count_if(count == 2)).first()
+    return min(0.95, max(0.05, once / (once + 2 * twice))) if once + twice else 0.5
+
+
+@dataclass
+class Model:
+    """``words``: ``name``, ``tables`` and ``parent`` (a value for each sample).  ``pairs``: ``context``, ``word`` and mean
+    ``tables`` of pairs that occur more than once."""
+
+    words: DataFrame
+    pairs: DataFrame
+    discount: float
+    unseen: list[float]  # chance of a new word in the parent, for each sample
+
+
+def sample_restaurants(counts: DataFrame, seed: int = 1) -> Model:
+    """Gibbs samples of the seating for pairs of neighbours (``context``, ``word``, ``n``), each pair once."""
+    alone = F.count_if(F.col("n") == 1)
+    words = cut_lineage(
+        counts.groupBy(F.col("word").alias("name")).agg(alone.alias("alone"), F.count("*").alias("contexts"))
+        .join(counts.groupBy(F.col("context").alias("name")).agg(alone.alias("alone_after")), "name", "left")
+        .select("name", "alone", "contexts", F.coalesce("alone_after", F.lit(0)).alias("alone_after")))
+    discount, upper = discount_of(counts, F.col("n")), discount_of(words, F.col("contexts"))
+    types = words.count()
+    # A crowd of n has about n ** discount tables, a start from which few sweeps are needed.
+    pairs = counts.where("n > 1").select("context", "word", "n", F.floor(F.pow("n", F.lit(discount))).alias("tables"),
+                                         F.lit(0).cast("bigint").alias("sampled"))
+    state = words.select("name", "alone", "alone_after", F.lit(1).cast("bigint").alias("tables"),
+                         *[F.array().cast("array<float>").alias(c) for c in ("opened", "parent")])
+    above, unseen = types, []  # tables of the parent
+    for sweep in range(BURN_IN + SAMPLES):
+        # The parent's customers are the tables of all contexts.
+        sent = pairs.groupBy(F.col("word").alias("name")).agg(F.sum("tables").alias("sent"))
+        own = pairs.groupBy(F.col("context").alias("name")).agg(F.sum("tables").alias("own"))
+        come = (state.join(sent, "name", "left").join(own, "name", "left")
+                .withColumn("sent", F.col("alone") + F.coalesce("sent", F.lit(0)))
+                .withColumn("own", F.col("alone_after") + F.coalesce("own", F.lit(0))))
+        state = seated(come.withColumns({
+            "customers": F.col("sent").cast("double"), "beside": (F.lit(above) - F.col("tables")).cast("double"),
+            "chance": F.lit(1 / (types + 1))}), upper, seed + 2 * sweep)
+        above, customers = state.agg(F.coalesce(F.sum("tables"), F.lit(0)), F.coalesce(F.sum("sent"), F.lit(0))).first()
+        new = (STRENGTH + upper * above) / (types + 1) / (STRENGTH + customers)
+        chance = (F.col("sent") - upper * F.col("tables")) / (STRENGTH + customers) + new
+        if sweep >= BURN_IN:
+            unseen.append(new)
+            pairs = pairs.withColumn("sampled", F.col("sampled") + F.col("tables"))
+            state = state.withColumns({"opened": F.concat("opened", F.array(F.col("own").cast("float"))),
+                                       "parent": F.concat("parent", F.array(chance.cast("float")))})
+        if sweep < BURN_IN + SAMPLES - 1:
+            dish = state.select(F.col("name").alias("word"), chance.alias("chance"))
+            room = state.select(F.col("name").alias("context"), "own")
+            pairs = seated(pairs.join(dish, "word").join(room, "context").select(
+                "context", "word", "n", "tables", "sampled", F.col("n").cast("double").alias("customers"),
+                (F.col("own") - F.col("tables")).cast("double").alias("beside"), "chance"), discount, seed + 2 * sweep + 1)
+        state = state.drop("sent", "own")
+    return Model(state.select("name", F.col("opened").alias("tables"), "parent"),
+                 pairs.select("context", "word", (F.col("sampled") / SAMPLES).alias("tables")), discount, unseen)
+
+
+def count_neighbours(asked: DataFrame, ranges: int) -> DataFrame:
+    """Training counts behind questions about words (the first ``ranges``) and pairs (as many again).
+
+    Returns ``context``, ``word`` and ``n`` for each pair, and for each range of words a row with the number
+    of its ``types`` and their tokens ``n``.
+    """
+    def run(rows: pa.Table) -> pa.Table:
+        _, keys, weights = opened(rows, "<u8", "<u4")
+        keys, inverse = np.unique(keys, return_inverse=True)
+        n = np.bincount(inverse, weights, len(keys)).astype(np.int64)
+        keys, n = keys[n > 0], n[n > 0]
+        if rows.column("range")[0].as_py() < ranges:
+            return pa.table({"context": pa.array([None], pa.int32()), "word": pa.array([None], pa.int32()),
+                             "n": [int(n.sum())], "types": [len(n)]})
+        context, word = names_of(keys)
+        return pa.table({"context": context.view(np.int32), "word": word.view(np.int32), "n": n,
+                         "types": pa.nulls(len(n), pa.int64())})
+
+    return (asked.select("range", "block", "keys", "weights").groupBy("range")
+            .applyInArrow(run, "context int, word int, n bigint, types bigint"))
+
+
+def look_up(asked: DataFrame, model: Model, ranges: int) -> DataFrame:
+    """Answers to the questions of :func:`count_neighbours`: ``ABOUT_WORD`` for words, discounted counts for pairs."""
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            name = batch.column("word").to_numpy().view(np.uint32)
+            if "context" in batch.schema.names:
+                key = pair_keys(batch.column("context").to_numpy().view(np.uint32), name)
+                at = ranges + (((key >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)).astype(np.int64)
+            else:
+                key = name.astype(np.uint64)
+                at = ((key * np.uint64(ranges)) >> np.uint64(32)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(at.astype(np.int32)), pa.array(key.view(np.int64)), batch.column("known")],
+                                             ["range", "key", "known"])
+
+    schema, discount = "range int, key bigint, known array<float>", model.discount
+    known = (model.words.select(F.col("name").alias("word"), F.concat("tables", "parent").alias("known")).mapInArrow(place, schema)
+             .union(model.pairs.select("context", "word", F.array(F.col("tables").cast("float")).alias("known")).mapInArrow(place, schema)))
+
+    def run(rows: pa.Table, known: pa.Table) -> pa.Table:
+        if not len(rows):
+            return pa.table({"block": pa.array([], pa.int32()), "range": pa.array([], pa.int32()),
+                             "found": pa.array([], pa.binary()), "carry": pa.array([], pa.binary())})
+        rows, keys, weights = opened(rows, "<u8", "<u4")
+        distinct, inverse = np.unique(keys, return_inverse=True)
+        n = np.bincount(inverse, weights, len(distinct)).astype(np.int64)
+        about_words = rows.column("range")[0].as_py() < ranges
+        wanted = distinct >> np.uint64(32) if about_words else distinct
+        stored = known.column("key").to_numpy().view(np.uint64)
+        values = known.column("known").combine_chunks().flatten().to_numpy().reshape(len(stored), -1) if len(stored) else None
+        order = np.argsort(stored)
+        at = np.minimum(np.searchsorted(stored[order], wanted), max(0, len(stored) - 1))
+        there = (stored[order[at]] == wanted) & (n > 0) if len(stored) else np.zeros(len(wanted), bool)
+        if about_words:
+            found = np.zeros(len(distinct), ABOUT_WORD)
+            found["n"] = n
+            if there.any():
+                found["tables"][there], found["parent"][there] = np.split(values[order[at[there]]], 2, axis=1)
+        else:
+            tables = np.minimum(n, 1).astype(float)
+            if there.any():
+                tables[there] = values[order[at[there]], 0]
+            found = (n - discount * tables).astype("<f4")
+        return replies(rows, found[inverse], "<u8")
+
+    return asked.groupBy("range").cogroup(known.groupBy("range")).applyInArrow(run, ANSWER)
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -158,45 +233,60 @@ def score_texts(docs: DataFrame) -> DataFrame:
 
     Tokens are the words between ASCII white space with A-Z in lower case, and one end for each text.  All
     words that the model has never seen are one event, as in the simple additive model beside it
-    (``base_score``: each count plus 0.1).
+    (``base_score``: each count plus 0.1).  Restaurants know words by 32 bits of their hash, so of ten million
+    words about one in a thousand shares its restaurant with another; counts of words use all 64 bits.
 
     Returns one row per input row: ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in training),
     ``train_tokens``, ``base_score`` and ``score``.  A null or empty text is its end only.  Repeated rows count each
-    time.  A null ``held_out`` counts as false.
+    time.  A null ``held_out`` counts as false.  Other columns are ignored.
     """
     docs = docs.select("doc_id", "text", F.coalesce("held_out", F.lit(False)).alias("held_out"))
-    model = fit_language_model(docs.where(~F.col("held_out")))
-    corpus = Corpus(docs, keep=("held_out",))
-    ranges = corpus.ranges
+    corpus = Corpus(docs, BLOCK[0], ("held_out",), BLOCK[1])
+    ranges = max(64, corpus.blocks)
+
+    def keys_of(rows: pa.Table):
+        token, context, text = tokens_of(rows.column("text"))
+        names = lambda hashes: hashes >> np.uint64(32)
+        return token, context, text, pair_keys(names(context), names(token))
 
     def ask(rows: pa.Table) -> pa.Table:
-        words = words_of(rows.column("text"))
-        keys, inverse = np.unique(words.hash, return_inverse=True)
-        training = ~rows.column("held_out").to_numpy()
-        count = np.bincount(inverse, training[words.text_of()], len(keys))
-        return questions(rows.column("block")[0].as_py(), keys, count, ranges, weight_type="<u4")
+        token, _, text, pair = keys_of(rows)
+        training = (~rows.column("held_out").to_numpy())[text]
+        block, out = rows.column("block")[0].as_py(), []
+        for keys in (token, pair):
+            keys, inverse = np.unique(keys, return_inverse=True)
+            out.append(questions(block, keys, np.bincount(inverse, training, len(keys)), ranges, weight_type="<u4"))
+        further = pa.array(out[1].column("range").to_numpy() + np.int32(ranges))
+        return pa.concat_tables([out[0], out[1].set_column(0, "range", further)])
+
+    asked = cut_lineage(corpus.first(ask))
+    counts = cut_lineage(count_neighbours(asked, ranges))
+    types, tokens = counts.where("types is not null").agg(
+        F.coalesce(F.sum("types"), F.lit(0)), F.coalesce(F.sum("n"), F.lit(0))).first()
+    model = sample_restaurants(counts.where("types is null").select("context", "word", "n"))
+    discount, unseen = model.discount, np.array(model.unseen)
 
     def score(rows: pa.Table, found: bytes, carry: bytes) -> pa.Table:
-        words = words_of(rows.column("text"))
-        _, inverse = np.unique(words.hash, return_inverse=True)
-        count = np.frombuffer(found, "<i8")[inverse]
-        context, dish, text = transitions(words, model.frequent)
-        other, end = len(model.frequent), dish == len(model.frequent) + 1
-        seen = np.full(len(dish), model.texts)
-        seen[~end] = count
-        chance = model.follow[context, dish].astype(float)
-        new = STRENGTH + model.discount * model.other_types  # all words never seen together
-        among = np.where(seen > 0, seen - model.discount, new) / (STRENGTH + model.others)
-        chance += np.where(dish == other, np.log10(among), 0)
-        base = np.log10((seen + 0.1) / (model.tokens + 0.1 * (model.types + 1)))
+        token, context, text, pair = keys_of(rows)
+        distinct, word = np.unique(token, return_inverse=True)
+        _, both = np.unique(pair, return_inverse=True)
+        about = np.frombuffer(found, ABOUT_WORD, len(distinct))
+        own = np.frombuffer(found, "<f4", offset=about.nbytes)[both]
+        before = np.concatenate([[np.searchsorted(distinct, END)], word[:-1]])
+        seen, crowd = about["n"][word], about["n"][before]
+        parent = np.where(about["n"][:, None] > 0, about["parent"], unseen)
+        # Discounted customers of the word itself, and the share of new tables times its chance in the parent.
+        chance = own + sum((STRENGTH + discount * about["tables"][before, s]) * parent[word, s] for s in range(SAMPLES)) / SAMPLES
+        chance = np.log10(chance / (STRENGTH + crowd))
+        base = np.log10((seen + 0.1) / (tokens + 0.1 * (types + 1)))
         total = lambda values: np.bincount(text, values, len(rows))
         return pa.table({
             "doc_id": rows.column("doc_id"), "held_out": rows.column("held_out"),
-            "n_tokens": pa.array(np.diff(words.first) + 1, pa.int64()),
+            "n_tokens": pa.array(total(np.ones(len(text))).astype(np.int64)),
             "n_known": pa.array(total(seen > 0).astype(np.int64)),
-            "train_tokens": pa.array(np.full(len(rows), model.tokens), pa.int64()),
+            "train_tokens": pa.array(np.full(len(rows), tokens), pa.int64()),
             "base_score": pa.array(total(base)), "score": pa.array(total(chance))})
 
-    return corpus.then(answered(corpus.first(ask), totals, weight_type="<u4"), score,
+    return corpus.then(look_up(asked, model, ranges), score,
                        f"doc_id {corpus.id_type}, held_out boolean, n_tokens bigint, n_known bigint, "
                        "train_tokens bigint, base_score double, score double")

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BLOCK_ROWS = 512
+BLOCK_BYTES = 4 << 20  # of text in a block, on average
 QUESTION = "range int, block int, keys binary, weights binary, carry binary"
 ANSWER = "block int, range int, found binary, carry binary"
 
@@ -31,11 +32,16 @@ ANSWER = "block int, range int, found binary, carry binary"
 class Corpus:
     """Documents dealt into blocks, and the number of key ranges that fits their number.
 
+    A block has about ``rows_per_block`` rows, or fewer where texts are long, so that it holds about
+    ``bytes_per_block`` of text at most.
+
     ``docs`` needs the columns ``doc_id`` and ``text``; of the others only those in ``keep`` stay.
     """
 
-    def __init__(self, docs: DataFrame, rows_per_block: int = BLOCK_ROWS, keep: tuple[str, ...] = ()):
-        self.blocks = max(1, math.ceil(docs.count() / rows_per_block))
+    def __init__(self, docs: DataFrame, rows_per_block: int = BLOCK_ROWS, keep: tuple[str, ...] = (),
+                 bytes_per_block: int = BLOCK_BYTES):
+        rows, size = docs.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+        self.blocks = max(1, math.ceil(rows / rows_per_block), math.ceil((size or 0) / bytes_per_block))
         self.ranges = max(64, self.blocks // 16)
         number = F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.blocks)).cast("int")
         self.docs = docs.select(number.alias("block"), "doc_id", "text", *keep)
@@ -92,10 +98,7 @@ def answered(asked: DataFrame, answer: Callable[..., np.ndarray], *,
     each group, that of the lowest block, and ``block`` tells who asked.
     """
     def run(rows: pa.Table) -> pa.Table:
-        rows = rows.take(pc.sort_indices(rows, sort_keys=[("block", "ascending")]))
-        blobs = rows.column("keys").to_pylist()
-        keys = np.frombuffer(b"".join(blobs), key_type)
-        weights = np.frombuffer(b"".join(rows.column("weights").to_pylist()), weight_type)
+        rows, keys, weights = opened(rows, key_type, weight_type)
         order = np.argsort(keys, kind="stable")
         ordered = keys[order]
         fresh = np.ones(len(keys), dtype=bool)
@@ -104,19 +107,31 @@ def answered(asked: DataFrame, answer: Callable[..., np.ndarray], *,
         group[order] = np.cumsum(fresh, dtype=np.int32) - 1
         first = np.zeros(len(keys), dtype=bool)
         first[order[fresh]] = True
-        asked_by = np.repeat(rows.column("block").to_numpy(), [len(b) // np.dtype(key_type).itemsize for b in blobs])
-        found = answer(group, weights, first, asked_by)
-        size = found.dtype.itemsize
-        data, at, out = found.tobytes(), 0, []
-        for blob in blobs:
-            n = len(blob) // np.dtype(key_type).itemsize * size
-            out.append(data[at:at + n])
-            at += n
-        return pa.table({"block": rows.column("block"), "range": rows.column("range"),
-                         "found": pa.array(out, pa.binary()), "carry": rows.column("carry")})
+        asked_by = np.repeat(rows.column("block").to_numpy(), keys_sent(rows, key_type))
+        return replies(rows, answer(group, weights, first, asked_by), key_type)
     return asked.groupBy("range").applyInArrow(run, ANSWER)
 
 
+def opened(rows: pa.Table, key_type: str, weight_type: str) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+    """The questions to a range in the order of their blocks, with all their keys and weights."""
+    rows = rows.take(pc.sort_indices(rows, sort_keys=[("block", "ascending")]))
+    join = lambda name, kind: np.frombuffer(b"".join(rows.column(name).to_pylist()), kind)
+    return rows, join("keys", key_type), join("weights", weight_type)
+
+
+def keys_sent(rows: pa.Table, key_type: str) -> np.ndarray:
+    return pc.binary_length(rows.column("keys")).to_numpy() // np.dtype(key_type).itemsize
+
+
+def replies(rows: pa.Table, found: np.ndarray, key_type: str) -> pa.Table:
+    """What was ``found`` for each key of :func:`opened` questions, as rows that go back to the blocks."""
+    ends = np.cumsum(keys_sent(rows, key_type)) * found.dtype.itemsize
+    data = found.tobytes()
+    out = [data[low:high] for low, high in zip([0, *ends[:-1]], ends)]
+    return pa.table({"block": rows.column("block"), "range": rows.column("range"),
+                     "found": pa.array(out, pa.binary()), "carry": rows.column("carry")})
+
+
 def totals(group: np.ndarray, weights: np.ndarray, first: np.ndarray, block: np.ndarray) -> np.ndarray:
     """Sum of the weights of each question's key."""
     if not len(group):

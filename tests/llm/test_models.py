@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
+from parcelflow.llm import language_model
 from parcelflow.llm.language_model import sample_restaurants, score_texts
 from parcelflow.llm.toxicity import draw_labels, fit_toxicity, score_toxicity
 
@@ -77,10 +78,80 @@ def test_base_score_is_exact_and_the_model_beats_it_on_held_out_rows(spark):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
-def test_restaurants_give_probabilities(spark):
-    counts = np.array([[1000000, 3, 0, 1], [0, 0, 0, 0], [5, 5, 5, 5]])
-    got = sample_restaurants(counts)
-    assert np.allclose(got.sum(axis=1), 1, atol=1e-6) and (got > 0).all()
-    assert got[0, 0] > 0.99 and got[1].argmax() in (0, 1, 3)
+def seat_one_by_one(pairs: Counter, discount: float, upper: float, sweeps: int) -> dict:
+    """Mean probability of each word after each context: customers are seated singly, all dishes in turn."""
+    rng, theta = random.Random(3), 1.0
+    words, contexts = sorted({w for _, w in pairs}), sorted({c for c, _ in pairs})
+    tables = {p: 1 for p in pairs}
+    above, mean = {w: 1 for w in words}, Counter()
+
+    def reseat(n: int, beside: int, chance: float, d: float) -> int:
+        t = 1
+        for sitting in range(1, n):
+            new = (theta + d * (beside + t)) * chance
+            t += rng.random() < new / (new + sitting - d * t)
+        return t
+
+    for sweep in range(sweeps):
+        sent = Counter()
+        for (_, w), t in tables.items():
+            sent[w] += t
+        for w in words:
+            above[w] = reseat(sent[w], sum(above.values()) - above[w], 1 / (len(words) + 1), upper)
+        total = theta + sum(sent.values())
+        new = (theta + upper * sum(above.values())) / (len(words) + 1)
+        parent = {w: (sent[w] - upper * above[w] + new) / total for w in words} | {"?": new / total}
+        for c in contexts:
+            own = {w: (n, tables[c, w]) for (x, w), n in pairs.items() if x == c}
+            for w in parent:
+                n, t = own.get(w, (0, 0))
+                mean[c, w] += (n - discount * t + (theta + discount * sum(t for _, t in own.values())) * parent[w]) / (
+                    theta + sum(n for n, _ in own.values())) / sweeps
+        for c, w in pairs:
+            beside = sum(t for (x, _), t in tables.items() if x == c) - tables[c, w]
+            tables[c, w] = reseat(pairs[c, w], beside, parent[w], discount)
+    return mean
+
+
+def test_restaurants_agree_with_customers_seated_one_by_one(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "BURN_IN", 6)
+    monkeypatch.setattr(language_model, "SAMPLES", 6)
+    rng = random.Random(5)
+    pairs = Counter((int(rng.paretovariate(1)) % 12, int(rng.paretovariate(.8)) % 12) for _ in range(900))
+    pairs.update({(c, c): 1 for c in range(12)})
+    model = sample_restaurants(spark.createDataFrame([(c, w, n) for (c, w), n in pairs.items()], "context int, word int, n long"))
+    sizes = list(pairs.values())
+    inside = Counter(w for _, w in pairs)
+    share = lambda counts: min(.95, max(.05, counts.count(1) / max(1, counts.count(1) + 2 * counts.count(2)))) if {1, 2} & set(counts) else .5
+    assert math.isclose(model.discount, share(sizes))
+    want = seat_one_by_one(pairs, model.discount, share(list(inside.values())), sweeps=300)
+    words = {r.name: r for r in model.words.collect()}
+    tables = {(r.context, r.word): r.tables for r in model.pairs.collect()}
+    for c in range(12):
+        crowd = sum(n for (x, _), n in pairs.items() if x == c)
+        got = {}
+        for w in [*range(12), "?"]:
+            parent = model.unseen if w == "?" else words[w].parent
+            n = pairs.get((c, w), 0)
+            new = np.mean([(1 + model.discount * t) * p for t, p in zip(words[c].tables, parent)])
+            got[w] = (n - model.discount * tables.get((c, w), min(n, 1)) + new) / (1 + crowd)
+        assert math.isclose(sum(got.values()), 1, abs_tol=1e-5)  # dishes and one new word
+        assert all(abs(got[w] - want[c, w]) < 0.03 for w in got), (c, got)
+
+
+def test_every_word_is_a_context(spark):
+    # Made-up pairs of rare words: each first word is always followed by its own second word.
+    rng = random.Random(9)
+    text = lambda: " ".join(f"a{i} b{i}" for i in (rng.randrange(300) for _ in range(40)))
+    rows = [(i, text(), i % 10 == 0) for i in range(400)]
+    held = [r for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")).collect() if r.held_out]
+    # Knowing the pairs saves nearly all of the second word's surprise, and the first word's is log10(300).
+    assert sum(r.score for r in held) / sum(r.n_tokens for r in held) > -1.45
+    assert sum(r.base_score for r in held) / sum(r.n_tokens for r in held) < -2.6
+
+
+def test_no_texts(spark):
     none = spark.createDataFrame([], "doc_id long, text string, held_out boolean")
     assert score_texts(none).collect() == []
+    unread = spark.createDataFrame([(1, "all held out", True)], none.schema)
+    assert [(r.n_known, r.train_tokens) for r in score_texts(unread).collect()] == [(0, 0)]
