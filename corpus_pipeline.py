@@ -79,4 +79,4 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
 
 if __name__ == "__main__":
     session = SparkSession.builder.appName("corpus").getOrCreate()
-    run(session, sys.argv[1]).write.partitionBy("shard").parquet(sys.argv[2])
+    run(session, sys.argv[1]).repartition("shard").write.partitionBy("shard").parquet(sys.argv[2])
