@@ -15,15 +15,18 @@ from ..sources.storage import cut_lineage
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
 ACCURACY = 0.01  # relative error of a quantile
-FEW = 200  # documents below which a source is judged by its whole language
+LANGUAGE_WEIGHT = 200  # documents of its language that every source's sketch is mixed with
 
-#: Measures with limits: the least spread that a limit allows for, and whether low values fail too.
-MEASURES = {
+#: Measures spread around a middle: the least spread that a limit allows for, and whether low values fail too.
+SPREADS = {
     "symbols": (0.01, False),  # symbols for each character in a word
-    "dup_lines": (0.15, False),  # share of lines that repeat an earlier one
-    "repeats": (0.16, False),  # share of words in repeated three-word windows
     "word_length": (0.4, True),  # characters for each word
 }
+#: Measures that are 0 in most texts: how far above the 99th percentile a text may lie.
+TAILS = {
+    "dup_lines": 0.3,  # share of lines that repeat an earlier one
+    "repeats": 0.2,  # share of words in repeated three-word windows
+}
 
 
 def text_measures(docs: DataFrame) -> DataFrame:
@@ -84,14 +87,29 @@ def sketch_quantiles(sketch: DataFrame, keys: list[str], shares: dict[str, float
         F.min(F.when(F.col("up_to") >= F.col("all") * share, F.col("value"))).alias(name) for name, share in shares.items()])
 
 
+def with_language(by_source: DataFrame) -> DataFrame:
+    """Each source's sketch with its language's sketch added at the weight of ``LANGUAGE_WEIGHT`` documents.
+
+    A new source thus starts with the limits of its language and moves to its own as it grows.
+    """
+    whole = by_source.groupBy("lang", "measure", "bin").agg(F.sum("n").alias("n"))
+    share = F.col("n") / F.sum("n").over(Window.partitionBy("lang", "measure"))
+    whole = whole.select(F.col("lang").alias("of_lang"), F.col("measure").alias("of_measure"), "bin",
+                         (share * LANGUAGE_WEIGHT).alias("n"))
+    sources = by_source.select("lang", "source", "measure").distinct()
+    lent = sources.join(whole, F.col("lang").eqNullSafe(F.col("of_lang")) & (F.col("measure") == F.col("of_measure")))
+    return by_source.union(lent.select("lang", "source", "measure", "bin", "n")).groupBy(
+        "lang", "source", "measure", "bin").agg(F.sum("n").alias("n"))
+
+
 def judge_quality(docs: DataFrame) -> DataFrame:
     """Fixed base rules, then limits learned from each language and source.
 
     The base fails texts under 50 words and those with over half of their words in repeated three-word
-    windows.  For the others, each of :data:`MEASURES` may lie at most three times the spread between
-    the quartiles above the upper quartile of its language and source (for word length also below the
-    lower one).  Sources with few documents are judged by their whole language, whose sketch is the sum
-    of its sources' sketches.
+    windows.  For the others, each of :data:`SPREADS` may lie at most three times the spread between
+    the quartiles above the upper quartile of its source (for word length also below the lower one), and
+    each of :data:`TAILS` a fixed margin above the 99th percentile.  The quantiles are those of
+    :func:`with_language`.
 
     Returns one row per input row: ``doc_id``, ``lang``, ``source``, the counts of
     :func:`text_measures`, ``base_failed`` and ``kept``.  A null text has no words and fails the base; null
@@ -105,26 +123,20 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     values = rows.where(~F.col("base_failed")).select("lang", "source", F.explode(F.array(*[
         F.struct(F.lit(name).alias("measure"), ratio.alias("value")) for name, ratio in ratios.items()])).alias("m")
     ).select("lang", "source", "m.*")
-    by_source = quantile_sketch(values, ["lang", "source", "measure"])
-    by_lang = by_source.groupBy("lang", "measure", "bin").agg(F.sum("n").alias("n"))
-    shares = {"low": 0.25, "high": 0.75}
-    own = sketch_quantiles(by_source, ["lang", "source", "measure"], shares).alias("own")
-    whole = sketch_quantiles(by_lang, ["lang", "measure"], shares).alias("whole")
-    both = own.join(whole, F.col("own.lang").eqNullSafe(F.col("whole.lang"))
-                    & (F.col("own.measure") == F.col("whole.measure")))
-    pick = lambda name: F.when(F.col("own.n") >= FEW, F.col(f"own.{name}")).otherwise(F.col(f"whole.{name}"))
-    chosen = both.select(F.col("own.lang").alias("of_lang"), F.col("own.source").alias("of_source"),
-                         F.col("own.measure").alias("measure"), pick("low").alias("low"), pick("high").alias("high"))
+    sketch = with_language(quantile_sketch(values, ["lang", "source", "measure"]))
+    quantiles = sketch_quantiles(sketch, ["lang", "source", "measure"], {"low": 0.25, "high": 0.75, "top": 0.99})
     value = lambda name, column: F.max(F.when(F.col("measure") == name, F.col(column)))
-    limits = chosen.groupBy("of_lang", "of_source").agg(*[
-        value(name, column).alias(f"{name}_{column}") for name in MEASURES for column in ("low", "high")])
+    limits = quantiles.groupBy(F.col("lang").alias("of_lang"), F.col("source").alias("of_source")).agg(*[
+        value(name, column).alias(f"{name}_{column}") for name in ratios for column in ("low", "high", "top")])
     good = F.lit(True)
-    for name, (least, both_sides) in MEASURES.items():
+    for name, (least, both_sides) in SPREADS.items():
         low, high = F.col(f"{name}_low"), F.col(f"{name}_high")
         reach = 3 * F.greatest(high - low, F.lit(least))
         good = good & (ratios[name] <= high + reach)
         if both_sides:
             good = good & (ratios[name] >= low - reach)
+    for name, margin in TAILS.items():
+        good = good & (ratios[name] <= F.col(f"{name}_top") + margin)
     return (rows.join(limits, F.col("lang").eqNullSafe(F.col("of_lang"))
                       & F.col("source").eqNullSafe(F.col("of_source")), "left")
             .select(*rows.columns, (~F.col("base_failed") & F.coalesce(good, F.lit(True))).alias("kept")))

@@ -48,6 +48,21 @@ def test_counts_and_verdicts(spark):
     assert judge_quality(docs.limit(0)).collect() == []
 
 
+def test_limits_follow_a_source_and_start_from_its_language(spark):
+    """Texts are made up: repeats are common in the source "lists" and unknown in "clean" and "new"."""
+    rng = random.Random(5)
+    words = lambda n: " ".join("".join(rng.choice("abcdefghij") for _ in range(6)) for _ in range(n))
+    repeating = lambda: words(60) + " " + " ".join([words(8)] * 5)  # 40 of 100 words
+    lines = lambda: "\n".join([words(8)] * 5 + [words(8) for _ in range(5)])  # 4 of 10 lines
+    rows = [(i, words(100), "en", "clean") for i in range(2000)]
+    rows += [(3000 + i, repeating() if i % 2 else words(100), "en", "lists") for i in range(100)]
+    rows += [(4000, repeating(), "en", "clean"), (4001, lines(), "en", "clean"), (4002, words(100), "en", "new")]
+    kept = {r.doc_id: r.kept for r in judge_quality(
+        spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
+    assert not kept[4000] and not kept[4001] and kept[4002]
+    assert all(kept[i] for i in range(2000)) and all(kept[3000 + i] for i in range(100))
+
+
 def test_quantiles_are_close_and_merge(spark):
     frame = spark.range(20000).select((F.col("id") % 3).alias("g"), (F.pow(F.col("id") / 20000, 4) * 1000).alias("value"))
     got = sketch_quantiles(quantile_sketch(frame, ["g"]), ["g"], {"q": 0.5, "top": 1.0}).collect()
