@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import sys
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelflow.llm.jaccard import similar_groups
@@ -22,6 +22,8 @@ from parcelflow.llm.shards import shard_documents
 from parcelflow.llm.toxicity import score_toxicity
 from parcelflow.sources.storage import cut_lineage
 
+KEY = "_document_key"
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity model does not reject; documents without text stay."""
@@ -30,22 +32,32 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return scored.where(F.col("score") < TOXIC).drop("score").withColumnRenamed("_score", "score").select(*docs.columns)
 
 
+def row_key() -> Column:
+    """Text that tells documents apart by id and text, so that rows without an id or with equal ids are judged singly.
+
+    Keys sort by id, shorter ids first as numbers do, and those without an id come last.
+    """
+    number = F.col("doc_id").cast("string")
+    return F.concat_ws(" ", F.coalesce(F.concat(F.lpad(F.length(number).cast("string"), 9, "0"), number), F.lit("~")),
+                       F.coalesce(F.md5("text"), F.lit("-")))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group linked by 80 percent of their five-word shingles: the smallest id.
 
-    Of rows with the same id one stays; rows without an id all stay, since nothing tells them apart.
+    Rows equal in id and text are one document, also where the id is null.
     """
-    groups = similar_groups(docs, ngram=5, percent=80)
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    named = docs.where("doc_id is not null").join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return named.select(*docs.columns).union(docs.where("doc_id is null"))
+    groups = similar_groups(docs.select(row_key().alias("doc_id"), "text"), ngram=5, percent=80)
+    copies = groups.where("doc_id <> component_id").select(F.col("doc_id").alias(KEY)).distinct()
+    return docs.withColumn(KEY, row_key()).join(copies, KEY, "left_anti").dropDuplicates([KEY]).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in which no ten-word passage of a benchmark item stands."""
-    found = find_phrases(build_index(docs), table(spark, folder, "benchmark"))
-    leaks = found.where("n_hit > 0").select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    index = build_index(docs.select(row_key().alias("doc_id"), "text"))
+    leaks = find_phrases(index, table(spark, folder, "benchmark")).where("n_hit > 0")
+    leaks = leaks.select(F.col("doc_id").alias(KEY)).distinct()
+    return docs.withColumn(KEY, row_key()).join(leaks, KEY, "left_anti").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
