@@ -39,3 +39,17 @@ def test_stages_take_empty_tables_and_other_columns(spark, data_dir):
     for _, stage in pipeline.STAGES:
         assert stage(spark, docs.limit(0), folder).collect() == []
     assert pipeline.drop_toxic(spark, docs, folder).columns == docs.columns
+
+
+def test_rows_without_ids_or_with_equal_ids_are_judged_by_their_text(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    leak = next(r.text for r in spark.read.parquet(f"{folder}/benchmark.parquet").collect() if len(r.text.split()) > 12)
+    one, two, three = (" ".join(f"{name}{i}" for i in range(60)) for name in ("one", "two", "three"))
+    rows = [(1, one), (1, two), (1, two), (10, three), (9, three), (None, one), (None, "four " + leak), (None, "five"),
+            (1, "six " + leak), (None, None), (2, None), (3, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    docs = pipeline.cut_lineage(pipeline.drop_near_duplicates(spark, docs, folder))
+    left = [(1, one), (1, two), (9, three), (None, "five"), (None, None), (2, None), (3, "")]
+    order = lambda found: sorted(map(tuple, found), key=repr)
+    assert order(r for r in docs.collect() if leak not in (r.text or "")) == order(left)
+    assert order(pipeline.drop_benchmark_leaks(spark, docs, folder).collect()) == order(left)
