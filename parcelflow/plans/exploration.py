@@ -16,6 +16,7 @@ from parcelflow.operators.cluster import (KMeansModel, fit_kmeans, mllib_cost_cu
                                          silhouette_curve)
 from parcelflow.operators.distributions import bin_of, column_ranges, joint_bins
 from parcelflow.operators.features import MinMaxScaler
+from parcelflow.operators.zones import divide, zone_of
 from parcelflow.plans.acquire import distinct_sales
 from parcelflow.plans.features import parcel_mod_split
 from parcelflow.plans.preparation import prepare_splits_train_fit
@@ -26,6 +27,8 @@ from parcelflow.sources.tables import read_properties, read_sales, table_path
 TARGET_MEASURES = ["bedroomcnt", "bathroomcnt", "calculatedfinishedsquarefeet",
                    "lotsizesquarefeet", "latitude", "longitude", "structuretaxvaluedollarcnt",
                    "taxvaluedollarcnt", "taxamount", "home_age", "logerror", "abs_logerr"]
+# Measures whose ranks are compared with those of the absolute log error.
+RANKED_MEASURES = [*TARGET_MEASURES[:-2], "tax_rate"]
 # Measures of the pairwise correlation matrix, in order.
 MATRIX_COLUMNS = ["bedroomcnt", "bathroomcnt", "calculatedfinishedsquarefeet",
                   "lotsizesquarefeet", "yearbuilt", "structuretaxvaluedollarcnt",
@@ -60,6 +63,31 @@ def target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
                                      "abs_logerr")
 
 
+def driver_rank_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the absolute log error rises or falls with size, age, rooms, location and tax values, by rank."""
+    sold = sold_parcels(spark, data_dir).withColumn("tax_rate", derived.tax_rate())
+    return stats.rank_tests(sold, RANKED_MEASURES, "abs_logerr", ALPHA)
+
+
+def error_zones(spark: SparkSession, data_dir: str, cuts: int = 7, least_share: float = 0.05) -> DataFrame:
+    """Zones of the map that differ most in absolute log error, and whether they still do on unseen sales.
+
+    Zones are cut by latitude and longitude on the train sales; the validate sales show what of the differences holds.
+    """
+    axes = ("latitude", "longitude")
+    sold = sold_parcels(spark, data_dir).where(finite(F.col("logerror")) & finite(F.col(axes[0])) & finite(F.col(axes[1])))
+    sold = sold.select(*axes, "abs_logerr", parcel_mod_split().alias("split")).where("split <> 'test'").persist()
+    zones = divide(sold.where("split = 'train'"), axes, "abs_logerr", cuts, least_share)
+    of = lambda split: F.when(F.col("split") == split, F.col("abs_logerr"))
+    found = {r[0]: tuple(r[1:]) for r in sold.groupBy(zone_of(zones, axes)).agg(*[
+        f(of(split)) for split in ("train", "validate") for f in (F.count, F.avg)]).collect()}
+    sold.unpersist()
+    return spark.createDataFrame(
+        [(zone.above[0], zone.upto[0], zone.above[1], zone.upto[1], *found.get(i, (0, None, 0, None))) for i, zone in enumerate(zones)],
+        "lat_above double, lat_upto double, lon_above double, lon_upto double, n_train bigint, mean_train double, "
+        "n_validate bigint, mean_validate double")
+
+
 def cohort_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     sold = sold_parcels(spark, data_dir).where(finite(F.col("bedroomcnt")))
     out = stats.cohort_moments(sold, "abs_logerr", {"lt4": F.col("bedroomcnt") < 4,

@@ -20,7 +20,7 @@ from parcelflow.functions import derived
 from parcelflow.functions.missing import finite
 from parcelflow.operators.distributions import binned_means, histograms
 from parcelflow.operators.features import MinMaxScaler
-from parcelflow.operators.regression import (LinearModel, MeanBaseline, fit_lasso,
+from parcelflow.operators.regression import (LinearModel, MeanBaseline, coefficient_table, fit_lasso,
                                              fit_least_squares, rmse_by_split)
 from parcelflow.plans.acquire import distinct_sales
 from parcelflow.plans.features import parcel_mod_split
@@ -105,6 +105,14 @@ def linear_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scores(model.transform(rows), "prediction", SPLITS).select("split", "n", "rmse")
 
 
+def linear_model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each term of the linear model: its coefficient, uncertainty, weight, and overlap with the other features."""
+    train = _train(model_rows(spark, data_dir)).where(finite(F.col(LABEL))).persist(StorageLevel.MEMORY_AND_DISK)
+    table = coefficient_table(train, FEATURES, LABEL)
+    train.unpersist()
+    return table
+
+
 def lasso_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _persisted_rows(spark, data_dir)
     model = fit_candidate(rows, "lasso")
