@@ -8,6 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from parcelflow.plans import ingest
 from parcelflow.plans.ingest import ingest_sales
 from parcelflow.sources.cache import cached
 from parcelflow.sources.csv import read_csv_folder, write_csv_folder
@@ -206,3 +207,18 @@ def test_stream_scores_equal_batch_predictions(spark, data_dir, scratch_dir):
     merged = streamed.merge(batch[["sale_id", "p"]], on="sale_id")
     assert len(merged) == len(batch) == len(streamed)
     assert ((merged.predicted_logerror - merged.p).abs() < 1e-9).all()
+
+
+def test_parcels_stay_in_place_when_few_keys_repeat(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(ingest, "write_table", lambda df, path: written.append(df) or df)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    parcels = spark.range(50_000).select(F.when(F.col("id") > 1, F.col("id")).otherwise(2).alias("parcelid"), F.lit(0.5).alias("size"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")
+    try:
+        good = ingest.ingest_parcels(parcels, "parcels", "quarantine")
+        plan = good._jdf.queryExecution().executedPlan().toString()
+        assert good.count() == 49_997 and written[0].count() == 3
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin" not in plan
