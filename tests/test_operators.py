@@ -86,6 +86,17 @@ def test_value_positions_break_ties_by_value(spark):
     assert got == [(1, "a", 2), (2, "b", 2), (3, "c", 1), (4, "É", 1)]
 
 
+def test_values_of_one_column_never_gather_for_their_positions(spark):
+    df = spark.range(100).select((F.col("id") % 7).alias("a"), F.col("id").cast("string").alias("b"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = profile.value_counts(df)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin" not in plan
+
+
 def test_ordered_positions_are_a_permutation(spark):
     df = spark.range(0, 5000).withColumn("k", (F.col("id") * 7919) % 5000)
     pos = ordered_positions(df, [F.col("k").asc()], partitions=7)
