@@ -7,11 +7,12 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import functions as F
 
 from parcelflow.functions.ranking import ordered_positions
 from parcelflow.operators import clean, profile, stats
-from parcelflow.operators.cluster import fit_kmeans
+from parcelflow.operators.cluster import fit_kmeans, mllib_cost_curve
 from parcelflow.operators.distributions import histograms, joint_bins
 from parcelflow.operators.features import (MinMaxScaler, OneHot, exact_split, polynomial_terms,
                                            split_sizes)
@@ -204,6 +205,15 @@ def test_kmeans_recovers_planted_groups(spark):
     assert np.allclose(cents, [[0.0, 0.5], [10.0, 10.5]])
 
 
+def test_kmeans_ends_when_centres_differ_by_rounding_only(spark, monkeypatch):
+    limits, fit = [], KMeans.fit
+    monkeypatch.setattr(KMeans, "fit", lambda self, *args: limits.append(self.getTol()) or fit(self, *args))
+    df = spark.createDataFrame([(0.1, 0.0), (0.2, 1.0), (10.0, 10.0), (10.3, 11.0)], "x double, y double")
+    fit_kmeans(df, ["x", "y"], 2)
+    mllib_cost_curve(df, ["x", "y"], [2])
+    assert len(limits) == 2 and all(1e-15 < limit <= 1e-12 for limit in limits)
+
+
 def test_kmeans_solution_is_a_fixed_point(spark):
     rng = np.random.default_rng(3)
     pts = np.concatenate([rng.normal(0, 1, (200, 2)), rng.normal(6, 1, (200, 2)),
