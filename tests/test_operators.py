@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from parcelflow.functions.ranking import ordered_positions
 from parcelflow.operators import clean, profile, stats
-from parcelflow.operators.cluster import fit_kmeans, mllib_cost_curve
+from parcelflow.operators.cluster import fit_kmeans, mllib_cost_curve, silhouette_curve
 from parcelflow.operators.distributions import histograms, joint_bins
 from parcelflow.operators.features import (MinMaxScaler, OneHot, exact_split, polynomial_terms,
                                            split_sizes)
@@ -211,7 +211,8 @@ def test_kmeans_ends_when_centres_differ_by_rounding_only(spark, monkeypatch):
     df = spark.createDataFrame([(0.1, 0.0), (0.2, 1.0), (10.0, 10.0), (10.3, 11.0)], "x double, y double")
     fit_kmeans(df, ["x", "y"], 2)
     mllib_cost_curve(df, ["x", "y"], [2])
-    assert len(limits) == 2 and all(1e-15 < limit <= 1e-12 for limit in limits)
+    silhouette_curve(df, ["x", "y"], [2])
+    assert len(limits) == 3 and all(1e-15 < limit <= 1e-12 for limit in limits)
 
 
 def test_kmeans_solution_is_a_fixed_point(spark):
