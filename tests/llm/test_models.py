@@ -155,3 +155,31 @@ def test_no_texts(spark):
     assert score_texts(none).collect() == []
     unread = spark.createDataFrame([(1, "all held out", True)], none.schema)
     assert [(r.n_known, r.train_tokens) for r in score_texts(unread).collect()] == [(0, 0)]
+
+
+def test_pair_keys_hold_both_names_and_fall_into_squares():
+    rng = np.random.default_rng(4)
+    context, word = rng.integers(0, 1 << 32, (2, 1000), dtype=np.uint32)
+    for ranges in (64, 1024):
+        keys = language_model.pair_keys(context, word, ranges)
+        assert all((a == b).all() for a, b in zip(language_model.names_of(keys, ranges), (context, word)))
+        side = int(ranges ** .5)
+        square = context.astype(np.int64) * side // 2 ** 32 * side + word.astype(np.int64) * side // 2 ** 32
+        assert ((keys >> np.uint64(32)).astype(np.int64) * ranges // 2 ** 32 == square).all()
+
+
+def test_copies_and_shuffle_files_stay_small(spark, monkeypatch):
+    # Made-up words; most pairs occur once, and they never become rows.
+    written, cut = [], language_model.cut_lineage
+
+    def count(frame, **how):
+        assert how == {"clean": True}
+        written.append(cut(frame, **how))
+        rows.append(written[-1].count())
+        return written[-1]
+
+    rng, rows = random.Random(2), []
+    monkeypatch.setattr(language_model, "cut_lineage", count)
+    texts = [(i, " ".join(f"w{rng.randrange(5000)}" for _ in range(400)), i % 10 == 0) for i in range(200)]
+    assert score_texts(spark.createDataFrame(texts, "doc_id long, text string, held_out boolean")).count() == 200
+    assert max(rows) < 10_000 < len({p for _, t, _ in texts for p in zip(t.split(), t.split()[1:])})
