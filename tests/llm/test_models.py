@@ -10,7 +10,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from parcelflow.llm import language_model
+from parcelflow.llm import language_model, toxicity
 from parcelflow.llm.language_model import sample_restaurants, score_texts
 from parcelflow.llm.toxicity import draw_labels, fit_toxicity, score_toxicity
 
@@ -57,6 +57,20 @@ def test_the_sample_is_bounded_and_copies_of_one_text_do_not_fill_it(spark):
     assert got[0].score > 0.7 > 0.3 > got[1].score
 
 
+def test_the_driver_gets_the_finished_model_and_no_texts(spark, monkeypatch):
+    # Made-up texts; "grumblat" stands for an insult.
+    rows = [(f"word{i} here and there", 0) for i in range(40)] + [(f"grumblat word{i} here", 1) for i in range(40)]
+    labelled = spark.createDataFrame(rows, "text string, toxic int")
+    fetched = []
+    for way in ("collect", "toArrow"):
+        def fetch(frame, own=getattr(type(labelled), way)):
+            fetched.extend(frame.columns)
+            return own(frame)
+        monkeypatch.setattr(type(labelled), way, fetch)
+    weights, bias = fit_toxicity(labelled)
+    assert "text" not in fetched and len(weights) == toxicity.BUCKETS and weights.any() and math.isfinite(bias)
+
+
 def test_base_score_is_exact_and_the_model_beats_it_on_held_out_rows(spark):
     rng = random.Random(7)
     often = ["the", "of", "And", "to"]
