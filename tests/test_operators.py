@@ -205,6 +205,14 @@ def test_kmeans_recovers_planted_groups(spark):
     assert np.allclose(cents, [[0.0, 0.5], [10.0, 10.5]])
 
 
+def test_kmeans_caches_only_the_columns_that_it_clusters(spark, monkeypatch):
+    df = spark.createDataFrame([(float(i % 2), float(i % 3), f"note {i}") for i in range(12)], "x double, y double, note string")
+    cached, persist = [], type(df).persist
+    monkeypatch.setattr(type(df), "persist", lambda frame, *level: cached.append(frame.columns) or persist(frame, *level))
+    fit_kmeans(df, ["x", "y"], 2)
+    assert cached == [["x", "y"]]
+
+
 def test_kmeans_ends_when_centres_differ_by_rounding_only(spark, monkeypatch):
     limits, fit = [], KMeans.fit
     monkeypatch.setattr(KMeans, "fit", lambda self, *args: limits.append(self.getTol()) or fit(self, *args))
