@@ -9,10 +9,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from parcelflow.operators import clean
 from parcelflow.plans import acquire, cleaning, preparation
 from parcelflow.plans.profiling import FENCE_COLUMNS
 from parcelflow.sources.cache import cached_csv
-from parcelflow.sources.storage import write_table
+from parcelflow.sources.storage import cut_lineage, write_table
 from parcelflow.sources.tables import read_properties
 
 COUNTIES = {6037: "Los Angeles", 6059: "Orange", 6111: "Ventura"}
@@ -76,6 +77,36 @@ def test_a_loaded_preparation_equals_the_learned_one(spark, data_dir, scratch_di
     assert set(rows(loaded, one)) <= set(rows(loaded, acquired))  # a row does not depend on the others
 
 
+def test_learning_writes_one_copy_of_what_it_learns_from(spark, data_dir, monkeypatch):
+    copies = []
+
+    def recorded(df, *rest):
+        copies.append(df.columns)
+        return cut_lineage(df, *rest)
+    for module in (preparation, clean):
+        monkeypatch.setattr(module, "cut_lineage", recorded)
+    acquired = acquire.acquire_latest_sales(spark, os.path.join(data_dir, "sf0.001"))
+    preparation.ParcelPreparer().fit(acquired)
+    assert [sorted(c) for c in copies] == [sorted({"parcelid", "fips", "propertylandusedesc", *FENCE_COLUMNS})]
+
+
+def test_counties_and_scales_are_those_of_the_rows_that_stay(spark, data_dir):
+    acquired = acquire.acquire_latest_sales(spark, os.path.join(data_dir, "sf0.01"))
+    # Made-up codes: homes without a county, and a county with too few rows but the widest range.
+    place = F.pmod("parcelid", F.lit(7))
+    rows = acquired.withColumn("fips", F.when(place == 0, None).when(place == 1, float("nan")).otherwise(6037.0))
+    lone = preparation.ParcelPreparer().fit(rows).measured(rows).orderBy("latitude").first()
+    rows = rows.withColumn("fips", F.when(F.col("parcelid") == lone.parcelid, 6111.0).otherwise(F.col("fips")))
+    learned = preparation.ParcelPreparer().fit(rows)
+    assert set(learned.getOrDefault("counties")) == {None, "Los Angeles"}
+    stay = learned.measured(rows).where("county is null or county = 'Los Angeles'").toPandas()
+    for c, (low, high) in learned.getOrDefault("ranges").items():
+        assert (low, high) == (stay[c].min(), stay[c].max()), c
+    empty = preparation.ParcelPreparer().fit(rows.limit(0))
+    assert empty.getOrDefault("counties") == [] and set(map(tuple, empty.getOrDefault("ranges").values())) == {(None, None)}
+    assert empty.transform(rows).count() == 0
+
+
 def test_earlier_results_outlive_a_rerun(spark, scratch_dir):
     path = os.path.join(scratch_dir, "table")
     first = write_table(spark.range(5), path)
