Train summary: find moments and correlations in one pass

Symptom: train_driver_summary read the prepared rows once for the correlations with the absolute error and again for counts, means, deviations and extremes.
Evidence: On 135,000 parcels (0.01 GB) the profiler's quick form counted 469,797 rows read and 26 hash aggregates. Spark's event log on 1.35 million parcels shows two aggregates over the same 136,565 rows.
Fix: The pass that ranks the correlations also finds the moments of each column, and the summary takes them from there.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 961 -> 724 s, shuffle 2.14 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 3.95 -> 3.29 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 222 -> 222 MB; at 6 GB of input CPU 2883 -> 2229 s, shuffle 12.66 -> 12.66 GB, spill 0.00 -> 0.00 GB, read 23.25 -> 18.34 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 880 -> 957 s, shuffle 2.16 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 3.95 -> 3.30 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 222 -> 222 MB.

@@ -318,8 +318,9 @@ def train_driver_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each numeric measure of the prepared train rows, room flags included: its summary and its
     correlation with the absolute log error, ranked."""
     rows, measures = train_measures(prepare_splits_train_fit(spark, data_dir))
-    ranked = stats.target_correlations(rows, measures, "abs_logerr").drop("n")
-    return profile.describe(rows, measures).join(ranked, "column_name")
+    ranked = stats.target_correlations(rows, measures, "abs_logerr", also=profile.MOMENTS)
+    return profile.describe(rows, measures, moments=ranked).join(
+        ranked.select("column_name", "r", "position"), "column_name")
 
 
 # --------------------------------------------------------------------------- reference SQL

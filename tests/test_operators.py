@@ -30,6 +30,20 @@ def test_latest_per_key_keeps_ties_and_drops_nulls(spark):
     assert got == ["b", "c"]
 
 
+@pytest.mark.parametrize("rows", [4, 0])
+def test_summary_and_correlation_share_a_pass(spark, scratch_dir, rows):
+    values = [(1.0, 2, None), (float("nan"), 3, None), (4.0, None, None), (7.5, 9, None)]
+    spark.createDataFrame(values[:rows], "y double, a int, b double").write.parquet(f"{scratch_dir}/t")
+    df = spark.read.parquet(f"{scratch_dir}/t")
+    ranked = stats.target_correlations(df, df.columns, "y", also=profile.MOMENTS)
+    shared = profile.describe(df, df.columns, moments=ranked)
+    assert df.inputFiles() and not shared.inputFiles()  # nothing is left to read
+    assert sorted(shared.collect()) == sorted(profile.describe(df).collect())
+    plain = stats.target_correlations(df, df.columns, "y")
+    assert plain.columns == ["column_name", "n", "r", "position"]
+    assert ranked.select(*plain.columns).collect() == plain.collect()
+
+
 def test_dedupe_columns_keeps_first(spark):
     df = spark.createDataFrame([(2, 1, 3)], "k int, id int, x int").toDF("k", "id", "id")
     out = dedupe_columns(df)
